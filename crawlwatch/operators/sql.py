@@ -57,7 +57,7 @@ flagged AS (
       CASE WHEN l.ip IS NOT NULL THEN 'blocklisted' END,
       CASE WHEN coalesce(regexp_matches(c.agent, 'yandex|msn|google|baidu|pingdom|Google|ahrefs'), false) THEN 'fake_agent' END,
       CASE WHEN m.ip IS NOT NULL THEN 'multi_agent' END,
-      CASE WHEN c.trap3 THEN 'trap3' END], x -> x IS NOT NULL) AS found
+      CASE WHEN c.trap3 THEN 'trap3' END], lambda x: x IS NOT NULL) AS found
   FROM candidates c
   LEFT JOIN owner o ON c.ip = o.ip
   LEFT JOIN listed l ON c.ip = l.ip
