@@ -240,3 +240,170 @@ SELECT l.label,
 FROM nonmonitor n JOIN labelled l
   ON n.ip = l.ip AND n.agent IS NOT DISTINCT FROM l.agent AND n.session_number = l.session_number
 GROUP BY 1, 2"""
+
+# Prefix resolution -----------------------------------------------------------------
+
+_IPV4 = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+_CIDR = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})/([0-9]{1,2})$"
+
+RESOLVED_CTE = f"""
+addr AS (
+  SELECT ip, CAST(split_part(ip, '.', 1) AS BIGINT) AS a, CAST(split_part(ip, '.', 2) AS BIGINT) AS b,
+         CAST(split_part(ip, '.', 3) AS BIGINT) AS c, CAST(split_part(ip, '.', 4) AS BIGINT) AS d
+  FROM (SELECT DISTINCT ip FROM requests WHERE regexp_matches(ip, '{_IPV4}'))
+),
+addr_ok AS (
+  SELECT ip, a * 16777216 + b * 65536 + c * 256 + d AS n FROM addr
+  WHERE a <= 255 AND b <= 255 AND c <= 255 AND d <= 255
+),
+pfx AS (
+  SELECT trim(cidr) AS cidr, asn, as_name, cc,
+    regexp_extract(trim(cidr), '{_CIDR}', ['a','b','c','d','len']) AS g
+  FROM prefixes WHERE regexp_matches(trim(cidr), '{_CIDR}')
+),
+pfx_ok AS (
+  SELECT cidr, asn, as_name, cc, TRY_CAST(g.len AS INTEGER) AS len,
+    (TRY_CAST(g.a AS BIGINT) * 16777216 + TRY_CAST(g.b AS BIGINT) * 65536 + TRY_CAST(g.c AS BIGINT) * 256 + TRY_CAST(g.d AS BIGINT)) AS n
+  FROM pfx
+  WHERE TRY_CAST(g.a AS INT) <= 255 AND TRY_CAST(g.b AS INT) <= 255 AND TRY_CAST(g.c AS INT) <= 255
+    AND TRY_CAST(g.d AS INT) <= 255 AND TRY_CAST(g.len AS INT) <= 32
+),
+covering AS (
+  SELECT a.ip, p.* FROM addr_ok a JOIN pfx_ok p
+    ON (a.n // CAST(pow(2, 32 - p.len) AS BIGINT)) = (p.n // CAST(pow(2, 32 - p.len) AS BIGINT))
+),
+resolved AS (
+  SELECT ip, cidr, CAST(len AS INTEGER) AS prefix_len, asn, as_name, cc FROM (
+    SELECT *, row_number() OVER (PARTITION BY ip ORDER BY len DESC, asn NULLS LAST, as_name NULLS LAST,
+      cc NULLS LAST, cidr) AS rn FROM covering) WHERE rn = 1
+)"""
+
+RESOLVE_OWNERS_SQL = "WITH " + RESOLVED_CTE + " SELECT * FROM resolved"
+
+AS_TRAFFIC_SQL = "WITH " + RESOLVED_CTE + """
+SELECT CAST(r.ts AS DATE) AS day, o.asn, o.as_name, count(*) AS hits, count(DISTINCT r.ip) AS ips
+FROM requests r LEFT JOIN resolved o ON r.ip = o.ip GROUP BY 1, 2, 3"""
+
+COUNTRY_CANDIDATES_SQL = "WITH " + SESSIONS_CTE + "," + RESOLVED_CTE + """
+SELECT upper(trim(o.cc)) AS cc, count(*) AS sessions, count(DISTINCT c.ip) AS ips
+FROM candidates c LEFT JOIN resolved o ON c.ip = o.ip GROUP BY 1"""
+
+DNSBL_QUERY_NAMES_SQL = f"""
+WITH ips AS (
+  SELECT DISTINCT ip FROM requests WHERE regexp_matches(ip, '{_IPV4}')
+    AND CAST(split_part(ip, '.', 1) AS INT) <= 255 AND CAST(split_part(ip, '.', 2) AS INT) <= 255
+    AND CAST(split_part(ip, '.', 3) AS INT) <= 255 AND CAST(split_part(ip, '.', 4) AS INT) <= 255
+), zones AS (SELECT unnest(['cbl.dnsbl.example', 'zen.dnsbl.example']) AS zone)
+SELECT ip, zone, split_part(ip, '.', 4) || '.' || split_part(ip, '.', 3) || '.' || split_part(ip, '.', 2)
+  || '.' || split_part(ip, '.', 1) || '.' || zone AS query_name
+FROM ips, zones"""
+
+# Table checks ----------------------------------------------------------------------
+
+PREFIX_VALIDATION_SQL = f"""
+WITH t AS (
+  SELECT cidr, count(*) AS rows, count(DISTINCT (asn, as_name, cc)) AS owners FROM prefixes GROUP BY cidr
+), p AS (
+  SELECT *, regexp_extract(trim(cidr), '{_CIDR}', ['a','b','c','d','len']) AS g,
+    regexp_matches(trim(cidr), '{_CIDR}') AS shaped FROM t
+), q AS (
+  SELECT *, CASE WHEN shaped THEN TRY_CAST(g.a AS BIGINT) * 16777216 + TRY_CAST(g.b AS BIGINT) * 65536
+      + TRY_CAST(g.c AS BIGINT) * 256 + TRY_CAST(g.d AS BIGINT) END AS n,
+    CASE WHEN shaped THEN TRY_CAST(g.len AS INT) END AS len,
+    shaped AND TRY_CAST(g.a AS INT) <= 255 AND TRY_CAST(g.b AS INT) <= 255 AND TRY_CAST(g.c AS INT) <= 255
+      AND TRY_CAST(g.d AS INT) <= 255 AND TRY_CAST(g.len AS INT) <= 32 AS ok
+  FROM p
+)
+SELECT cidr,
+  CASE WHEN contains(cidr, ':') THEN 'ipv6' WHEN NOT coalesce(ok, false) THEN 'invalid'
+       WHEN n % CAST(pow(2, 32 - len) AS BIGINT) = 0 THEN 'valid' ELSE 'host_bits' END AS status,
+  rows, owners
+FROM q"""
+
+OWNER_CONFLICTS_SQL = """
+SELECT ip, count(*) AS records, list_sort(list(DISTINCT as_name) FILTER (WHERE as_name IS NOT NULL)) AS names
+FROM owners GROUP BY ip HAVING count(DISTINCT (asn, as_name, cc)) > 1"""
+
+LISTING_ZONE_COUNTS_SQL = """
+SELECT regexp_replace(lower(trim(zone)), '\\.$', '') AS zone, count(*) AS rows, count(DISTINCT ip) AS ips,
+  count(DISTINCT zone) AS spellings
+FROM listings GROUP BY 1"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT ip, ident, remote_user, ts, utc_offset, request, status, bytes, referer, agent, received_at,
+  count(*) AS copies
+FROM requests GROUP BY ALL HAVING count(*) > 1"""
+
+# Profiles --------------------------------------------------------------------------
+
+SESSION_PROFILES_SQL = "WITH " + SESSIONIZED_CTE + """
+SELECT ip, agent, session_number, CAST(date_diff('second', min(ts), max(ts)) AS BIGINT) AS duration_s,
+  count(*) AS hits, count(DISTINCT request) AS distinct_requests,
+  count(*) FILTER (WHERE status >= 400) AS error_hits, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes
+FROM nonmonitor GROUP BY ip, agent, session_number"""
+
+SESSION_GAP_HISTOGRAM_SQL = """
+WITH r AS (
+  SELECT * FROM requests WHERE NOT coalesce(regexp_matches(agent, 'pingdom|panopta|nagios'), false)
+), g AS (
+  SELECT floor((epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY ip, agent ORDER BY ts)) / 1000000) AS s FROM r
+), b AS (
+  SELECT CASE WHEN s = 0 THEN '0' WHEN s < 10 THEN '1-9' WHEN s < 60 THEN '10-59' WHEN s < 300 THEN '60-299'
+    WHEN s < 1800 THEN '300-1799' WHEN s = 1800 THEN '1800' WHEN s < 3600 THEN '1801-3599' ELSE '3600+' END AS bucket
+  FROM g WHERE s IS NOT NULL
+), names AS (
+  SELECT unnest(['0', '1-9', '10-59', '60-299', '300-1799', '1800', '1801-3599', '3600+']) AS bucket
+)
+SELECT n.bucket, CAST(count(b.bucket) AS BIGINT) AS gaps FROM names n LEFT JOIN b ON n.bucket = b.bucket
+GROUP BY n.bucket"""
+
+UTC_SESSIONS_SQL = """
+WITH u AS (
+  SELECT *, ts - (CASE WHEN substr(utc_offset, 1, 1) = '-' THEN -1 ELSE 1 END)
+      * (CAST(substr(utc_offset, 2, 2) AS INT) * 60 + CAST(substr(utc_offset, 4, 2) AS INT)) * INTERVAL 1 MINUTE AS utc_ts
+  FROM requests WHERE regexp_matches(utc_offset, '^[+-][0-9]{4}$')
+), g AS (
+  SELECT *, epoch_us(utc_ts) - lag(epoch_us(utc_ts)) OVER (PARTITION BY ip, agent ORDER BY utc_ts) AS gap_us FROM u
+), s AS (
+  SELECT *, CAST(sum(CASE WHEN gap_us > 1800000000 THEN 1 ELSE 0 END) OVER (
+    PARTITION BY ip, agent ORDER BY utc_ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS session_number
+  FROM g
+)
+SELECT ip, agent, session_number, min(utc_ts) AS start_utc, max(utc_ts) AS end_utc, count(*) AS hits
+FROM s WHERE NOT coalesce(regexp_matches(agent, 'pingdom|panopta|nagios'), false)
+GROUP BY ip, agent, session_number"""
+
+REFERER_HOSTS_SQL = """
+WITH k AS (
+  SELECT ip, CASE WHEN referer IS NULL THEN 'missing' WHEN referer = '-' THEN 'blank' ELSE 'url' END AS kind,
+    CASE WHEN referer IS NOT NULL AND referer <> '-' AND contains(referer, '://')
+      THEN lower(regexp_extract(referer, '://([^/?#:]*)', 1)) END AS host
+  FROM requests
+)
+SELECT kind, host, count(*) AS hits, count(DISTINCT ip) AS ips FROM k GROUP BY kind, host"""
+
+ROBOTS_FETCH_VARIANTS_SQL = """
+SELECT request, count(*) AS hits, count(DISTINCT ip) AS ips, request = 'GET /robots.txt HTTP/1.1' AS exact
+FROM requests WHERE split_part(string_split(request, ' ')[2], '?', 1) = '/robots.txt'
+  AND len(string_split(request, ' ')) >= 2
+GROUP BY request"""
+
+AGENT_ROTATION_ALL_TRAFFIC_SQL = """
+SELECT ip, count(DISTINCT agent) AS agents, count(*) AS hits FROM requests
+WHERE NOT coalesce(regexp_matches(agent, 'pingdom|panopta|nagios'), false)
+GROUP BY ip HAVING count(DISTINCT agent) >= 2"""
+
+CRAWLER_REVISITS_SQL = "WITH " + SESSIONS_CTE + """
+SELECT ip, agent, count(*) AS sessions, min(start_ts) AS first_start, max(start_ts) AS last_start,
+  CASE WHEN count(*) > 1 THEN (epoch_us(max(start_ts)) - epoch_us(min(start_ts))) / 1000000.0 / (count(*) - 1) END AS mean_gap_s
+FROM candidates GROUP BY ip, agent"""
+
+NEW_CANDIDATE_IPS_DAILY_SQL = "WITH " + SESSIONS_CTE + """,
+f AS (SELECT ip, CAST(min(start_ts) AS DATE) AS day FROM candidates GROUP BY ip),
+d AS (SELECT day, count(*) AS new_ips FROM f GROUP BY day)
+SELECT day, new_ips, CAST(sum(new_ips) OVER (ORDER BY day) AS BIGINT) AS total_ips FROM d"""
+
+TOP_CANDIDATE_AGENTS_SQL = "WITH " + SESSIONS_CTE + """,
+a AS (SELECT agent, count(*) AS sessions, count(DISTINCT ip) AS ips FROM candidates WHERE agent IS NOT NULL GROUP BY agent),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY sessions DESC, agent) AS INTEGER) AS rank FROM a)
+SELECT agent, sessions, ips, rank FROM r WHERE rank <= 20"""

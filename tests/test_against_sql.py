@@ -59,3 +59,39 @@ def test_query_matches_sql(spark, name, scale):
         pytest.skip(f"no tables at {d}")
     df = getattr(Q, name)(spark, d)
     assert_same(df, duck(d), CASES[name])
+
+
+from crawlwatch.sources import sql as source_sql
+
+MORE = {
+    "parse_access_log": source_sql.PARSE_ACCESS_LOG_SQL,
+    "rejected_lines": source_sql.REJECTED_LINES_SQL,
+    "log_time": source_sql.LOG_TIME_SQL,
+    "late_log_lines": source_sql.LATE_LOG_LINES_SQL,
+    "resolve_owners": sql.RESOLVE_OWNERS_SQL,
+    "as_traffic": sql.AS_TRAFFIC_SQL,
+    "country_candidates": sql.COUNTRY_CANDIDATES_SQL,
+    "dnsbl_query_names": sql.DNSBL_QUERY_NAMES_SQL,
+    "prefix_validation": sql.PREFIX_VALIDATION_SQL,
+    "owner_conflicts": sql.OWNER_CONFLICTS_SQL,
+    "listing_zone_counts": sql.LISTING_ZONE_COUNTS_SQL,
+    "duplicate_deliveries": sql.DUPLICATE_DELIVERIES_SQL,
+    "session_profiles": sql.SESSION_PROFILES_SQL,
+    "session_gap_histogram": sql.SESSION_GAP_HISTOGRAM_SQL,
+    "utc_sessions": sql.UTC_SESSIONS_SQL,
+    "referer_hosts": sql.REFERER_HOSTS_SQL,
+    "robots_fetch_variants": sql.ROBOTS_FETCH_VARIANTS_SQL,
+    "agent_rotation_all_traffic": sql.AGENT_ROTATION_ALL_TRAFFIC_SQL,
+    "crawler_revisits": sql.CRAWLER_REVISITS_SQL,
+    "new_candidate_ips_daily": sql.NEW_CANDIDATE_IPS_DAILY_SQL,
+    "top_candidate_agents": sql.TOP_CANDIDATE_AGENTS_SQL,
+}
+CASES.update(MORE)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_queries_match_sql(spark, name, scale):
+    d = os.path.join(data_root(), scale)
+    df = getattr(Q, name)(spark, d)
+    assert_same(df, duck(d), MORE[name])
