@@ -19,6 +19,8 @@ from crawlwatch.operators import sessions as S
 from crawlwatch.operators import signals as G
 from crawlwatch.plans.tables import SHOP_RULES, requests_table, table
 from crawlwatch.sources import logs as L
+from crawlwatch.sources import lookups as LK
+from crawlwatch.spark import scratch_path
 
 R = SHOP_RULES
 
@@ -335,3 +337,43 @@ def bot_score_model(spark: SparkSession, d: str) -> DataFrame:
         *S.KEY, F.col("label").isin("suspicious", "known").cast("double").alias("is_bot")
     )
     return M.bot_score_model(M.session_features(req, R), targets)
+
+
+# Written outputs ------------------------------------------------------------------
+
+def crawler_reports(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the eleven reports (under ``out_dir``, else a fresh folder in the
+    checkpoint root) and return each report's line count read back."""
+    from crawlwatch.plans.reports import report_line_counts, write_crawler_reports
+
+    out = out_dir or scratch_path(spark, "crawler-reports")
+    req = requests_table(spark, d)
+    sessions = S.session_table(req, R)
+    labelled = C.label_sessions(
+        G.candidate_table(sessions, R), table(spark, d, "owners"), table(spark, d, "listings"), R
+    )
+    paths = write_crawler_reports(
+        sessions, labelled, S.session_ids(req, R), table(spark, d, "listings"), table(spark, d, "threats"), out, R
+    )
+    return report_line_counts(spark, paths)
+
+
+def write_report_roundtrip(
+    spark: SparkSession, d: str, sep: str = ",", quote_all: bool = False, out_dir: str | None = None
+) -> DataFrame:
+    """Write the per-address possible-crawler list as delimited text and read its lines back."""
+    out = out_dir or scratch_path(spark, "report-roundtrip")
+    rows = G.possible_crawler_ips(_candidates(spark, d))
+    LK.write_report(rows, out, sep=sep, quote_all=quote_all)
+    return LK.read_report_lines(spark, out)
+
+
+def daily_label_upsert(spark: SparkSession, d: str, table_dir: str | None = None) -> DataFrame:
+    """Replay the requests day by day into a standing label table and return it."""
+    from crawlwatch.plans.upsert import run_daily_upsert
+
+    out = table_dir or scratch_path(spark, "daily-labels")
+    req = requests_table(spark, d)
+    # The calendar of the batches: one row per day, so collecting it is small.
+    days = [r[0] for r in req.select(F.to_date("ts").alias("day")).distinct().orderBy("day").collect()]
+    return run_daily_upsert(spark, req, table(spark, d, "owners"), table(spark, d, "listings"), days, out, R)

@@ -67,8 +67,9 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``*.log`` file under ``path`` as (file_name, line_no, value) rows.
+def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Every ``*.log`` file under ``path`` (a folder or a list of files) as
+    (file_name, line_no, value) rows.
 
     Line numbers come from the scan itself: each file split is read in order
     by one task, so within a split the row ids of
@@ -79,7 +80,7 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("lineSep", "\n")
         .option("pathGlobFilter", "*.log")
-        .text(path)
+        .text(path if isinstance(path, str) else list(path))
         .select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_name").alias("file_name"),
