@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlwatch.functions import status_class
 from crawlwatch.functions.text import ntz_micros
-from crawlwatch.operators.sessions import KEY, drop_monitors, sessionized_requests, with_gaps
+from crawlwatch.operators.sessions import KEY, drop_monitors, join_sessions, sessionized_requests, with_gaps
 from crawlwatch.rules import DEFAULT_RULES, Rules
 
 
@@ -175,16 +175,8 @@ def status_mix_by_label(requests: DataFrame, labelled: DataFrame, rules: Rules =
         .groupBy(*KEY, "status_class")
         .agg(F.count(F.lit(1)).alias("hits"))
     )
-    labels = labelled.select(*KEY, "label")
-    cond = (
-        (per_session["ip"] == labels["ip"])
-        & per_session["agent"].eqNullSafe(labels["agent"])
-        & (per_session["session_number"] == labels["session_number"])
-    )
-    joined = per_session.join(labels, cond, "inner")
-    return joined.groupBy(labels["label"], per_session["status_class"]).agg(
-        F.sum(per_session["hits"]).cast("bigint").alias("hits")
-    ).select("label", "status_class", "hits")
+    joined = join_sessions(per_session, labelled.select(*KEY, "label"), "inner")
+    return joined.groupBy("label", "status_class").agg(F.sum("hits").cast("bigint").alias("hits"))
 
 
 def daily_label_traffic(labelled: DataFrame) -> DataFrame:

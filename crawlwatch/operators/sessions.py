@@ -188,3 +188,24 @@ def session_ids(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .join(F.broadcast(offsets), "_part")
         .select(*KEY, (F.col("_offset") + F.col("_rn")).cast("bigint").alias("session_id"))
     )
+
+
+def join_sessions(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on the session key, a null agent matching a null agent.
+
+    The right side's key columns are renamed first, so both sides may come
+    from the same requests without ambiguous columns; the result keeps the
+    left key columns (for semi and anti joins, only the left columns).
+    """
+    r = right.select(
+        *[F.col(k).alias(f"_r_{k}") for k in KEY], *[c for c in right.columns if c not in KEY]
+    )
+    cond = (
+        (F.col("ip") == F.col("_r_ip"))
+        & F.col("agent").eqNullSafe(F.col("_r_agent"))
+        & (F.col("session_number") == F.col("_r_session_number"))
+    )
+    out = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
+        return out
+    return out.drop(*[f"_r_{k}" for k in KEY])

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlwatch.functions import null_safe_key_equal
-from crawlwatch.operators.sessions import KEY, sessionized_requests, session_table
+from crawlwatch.operators.sessions import KEY, join_sessions, sessionized_requests, session_table
 from crawlwatch.rules import DEFAULT_RULES, Rules
 
 
@@ -82,9 +81,7 @@ def probe_session_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES) ->
     """Every request of each non-monitor session that touched the probe path."""
     reqs = sessionized_requests(requests, rules)
     probes = session_table(requests, rules).filter("probe").select(*KEY)
-    return reqs.join(probes, null_safe_key_equal(reqs, probes, KEY), "left_semi").select(
-        *KEY, "ts", "request"
-    )
+    return join_sessions(reqs, probes, "left_semi").select(*KEY, "ts", "request")
 
 
 def is_candidate(rules: Rules = DEFAULT_RULES) -> Column:

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlwatch.functions import null_safe_key_equal
 from crawlwatch.operators import classify as C
 from crawlwatch.operators import owners as O
 from crawlwatch.operators import sessions as S
@@ -55,10 +54,7 @@ def detect_crawlers(
 
     candidates = G.candidate_table(sessions, rules)
     labelled = C.label_sessions(candidates, O.owner_table(resolved), listings, rules)
-    cond = null_safe_key_equal(labelled, ids, S.KEY)
-    with_ids = labelled.join(ids, cond, "left").select(
-        *[labelled[c] for c in labelled.columns], ids["session_id"]
-    )
+    with_ids = S.join_sessions(labelled, ids, "left")
     with_ids.write.mode("overwrite").parquet(f"{out_dir}/classified")
     classified = spark.read.parquet(f"{out_dir}/classified")
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlwatch.functions import null_safe_key_equal
 from crawlwatch.operators import blocklists as B
 from crawlwatch.operators import signals as G
-from crawlwatch.operators.sessions import KEY
+from crawlwatch.operators.sessions import KEY, join_sessions
 from crawlwatch.rules import DEFAULT_RULES, Rules
 from crawlwatch.sources.lookups import read_report_lines, write_report
 
@@ -29,8 +28,9 @@ REPORTS = (
 
 
 def _with_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
-    cond = null_safe_key_equal(df, ids, KEY)
-    return df.join(ids, cond, "left").select(*[df[c] for c in df.columns], ids["session_id"])
+    if "session_id" in df.columns:
+        return df
+    return join_sessions(df, ids.select(*KEY, "session_id"), "left")
 
 
 def write_crawler_reports(

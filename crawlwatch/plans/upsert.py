@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlwatch.functions import null_safe_key_equal
 from crawlwatch.operators import classify as C
 from crawlwatch.operators import sessions as S
 from crawlwatch.operators import signals as G

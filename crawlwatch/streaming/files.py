@@ -20,6 +20,7 @@ def ingest_new_files(spark: SparkSession, inbox: str, tables_dir: str, files_per
     """Process every ``*.log`` file of ``inbox`` not yet ingested, then stop."""
     listing = (
         spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .option("pathGlobFilter", "*.log")
         .option("maxFilesPerTrigger", files_per_batch)
         .load(inbox)
