@@ -113,7 +113,7 @@ def only_log_files(lines: DataFrame) -> DataFrame:
 
 def _trimmed(c: str = "value") -> Column:
     # The line without trailing spaces, tabs and carriage returns.
-    return F.regexp_replace(F.col(c), "[ \t\r]+$", "")
+    return F.rtrim(F.col(c), F.lit(" \t\r"))
 
 
 def _month_number(mon: Column) -> Column:
@@ -134,28 +134,70 @@ def _wall_clock(day, mon, year, hh, mi, ss) -> Column:
     return F.when(sec < 60, ts)
 
 
+# The host, ident and user tokens and the bracketed time at the start of a line.
+_PREFIX_STAMP = (
+    r"^[^ ]++ [^ ]++ [^ ]++ \[([0-9]{2}/(?:" + "|".join(MONTHS) + r")/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}) [+-][0-9]{4}\]"
+)
+# (1-based position, length) of each part of 'dd/Mon/yyyy:HH:mm:ss'.
+_STAMP_PARTS = {"day": (1, 2), "mon": (4, 3), "year": (8, 4), "hh": (13, 2), "mi": (16, 2), "ss": (19, 2)}
+
+# Fields of a matched line joined by this control character, then split apart.
+_SEP = "\u0001"
+_JOINED = _SEP.join(f"${i}" for i in range(1, len(_G) + 1))
+
+
 def _parsed(lines: DataFrame) -> DataFrame:
-    v = _trimmed()
-    ok = v.rlike(COMBINED)
+    # One regex pass tests the layout; the time comes from a short match at
+    # the start of the line, so the filters on layout and date, which Spark
+    # pushes below this projection, stay cheap.  After the filter, one more
+    # pass rewrites the line into its fields; a line whose own text holds the
+    # separator falls back to one extraction per field, so the result stays exact.
+    staged = lines.select("*", _trimmed().alias("_v"))
+    # 'dd/Mon/yyyy:HH:mm:ss' has a fixed width: one match, then substrings.
+    when = F.regexp_extract(F.col("_v"), _PREFIX_STAMP, 1)
+    t = {n: F.substring(when, pos, size) for n, (pos, size) in _STAMP_PARTS.items()}
+    staged = staged.select(
+        "*",
+        F.col("_v").rlike(COMBINED).alias("_layout"),
+        _wall_clock(t["day"], t["mon"], t["year"], t["hh"], t["mi"], t["ss"]).alias("ts"),
+    )
+    parts = F.split(F.regexp_replace("_v", COMBINED, _JOINED), _SEP, -1)
+    staged = staged.select("*", F.when(F.col("_layout"), parts).alias("_parts"))
+    fast = F.size("_parts") == len(_G)
 
     def g(name: str) -> Column:
-        return F.regexp_extract(v, COMBINED, _G[name])
+        i = _G[name]
+        return F.when(
+            F.col("_layout"),
+            F.when(fast, F.get(F.col("_parts"), i - 1)).otherwise(F.regexp_extract(F.col("_v"), COMBINED, i)),
+        )
 
-    ts = _wall_clock(g("day"), g("mon"), g("year"), g("hh"), g("mi"), g("ss"))
-    bytes_text = g("bytes")
-    return lines.select(
-        "*",
-        ok.alias("_layout"),
-        F.when(ok, ts).alias("ts"),
-        F.when(ok, g("ip")).alias("ip"),
-        F.when(ok, g("ident")).alias("ident"),
-        F.when(ok, g("remote_user")).alias("remote_user"),
-        F.when(ok, g("offset")).alias("utc_offset"),
-        F.when(ok, g("request")).alias("request"),
-        F.when(ok, g("status").try_cast("int")).alias("status"),
-        F.when(ok & (bytes_text != "-"), bytes_text.try_cast("bigint")).alias("bytes"),
-        F.when(ok, g("referer")).alias("referer"),
-        F.when(ok, g("agent")).alias("agent"),
+    return staged.select(
+        *lines.columns,
+        "_layout",
+        "ts",
+        g("ip").alias("ip"),
+        g("ident").alias("ident"),
+        g("remote_user").alias("remote_user"),
+        g("offset").alias("utc_offset"),
+        g("request").alias("request"),
+        g("status").try_cast("int").alias("status"),
+        F.when(g("bytes") != "-", g("bytes").try_cast("bigint")).alias("bytes"),
+        g("referer").alias("referer"),
+        g("agent").alias("agent"),
+    )
+
+
+def _rows_where(df: DataFrame, cond: Column) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, without a Filter node.
+
+    A filter would be pushed below the parsing projection and re-run the
+    regular expressions once per reference; exploding a one-element array
+    keeps each expression computed once per row.
+    """
+    cols = df.columns
+    return df.select(F.explode(F.when(cond, F.array(F.struct(*cols)))).alias("_r")).select(
+        *[F.col("_r")[c].alias(c) for c in cols]
     )
 
 
@@ -165,19 +207,20 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     One row per line with the combined layout and a real date; ``ts`` is the
     wall-clock time as written and ``utc_offset`` its offset text.
     """
-    p = _parsed(only_log_files(lines))
-    return p.filter(F.col("_layout") & F.col("ts").isNotNull()).select(*REQUEST_COLUMNS)
+    p = _parsed(only_log_files(lines)).select(*REQUEST_COLUMNS, "_layout")
+    return _rows_where(p, F.col("_layout") & F.col("ts").isNotNull()).select(*REQUEST_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines of ``.log`` files that are not requests, with reason 'format' or 'time'."""
-    p = _parsed(only_log_files(lines))
-    return p.filter(~(F.col("_layout") & F.col("ts").isNotNull())).select(
+    p = _parsed(only_log_files(lines)).select(
         "file_name",
         "line_no",
         "value",
+        (F.col("_layout") & F.col("ts").isNotNull()).alias("_ok"),
         F.when(F.col("_layout"), F.lit("time")).otherwise(F.lit("format")).alias("reason"),
     )
+    return _rows_where(p, ~F.col("_ok")).select("file_name", "line_no", "value", "reason")
 
 
 # The bracketed time field at the first '[' of a line.
