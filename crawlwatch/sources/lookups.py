@@ -43,7 +43,9 @@ def read_lookup(spark: SparkSession, path: str, kind: str, sep: str = ",") -> Da
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
+        # An empty unquoted field is null, a quoted empty field is ''.  The
+        # null marker must differ from the empty value for the two to differ.
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("multiLine", True)
