@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from crawlwatch.functions import status_class
 from crawlwatch.functions.text import ntz_micros
-from crawlwatch.operators.sessions import KEY, drop_monitors, join_sessions, sessionized_requests, with_gaps
+from crawlwatch.operators.sessions import (
+    KEY,
+    bucketed,
+    drop_monitors,
+    join_sessions,
+    number_buckets,
+    sessionized_requests,
+    with_gaps,
+)
 from crawlwatch.rules import DEFAULT_RULES, Rules
 
 
@@ -74,15 +82,23 @@ def with_utc_time(requests: DataFrame) -> DataFrame:
 
 
 def utc_sessions(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Sessions ordered and split on UTC-normalised times, monitors removed."""
-    r = with_utc_time(requests)
-    s = with_gaps(r, rules, time_col="utc_ts")
-    s = drop_monitors(s, rules)
-    return s.groupBy(*KEY).agg(
+    """Sessions ordered and split on UTC-normalised times, monitors removed.
+
+    Rolled up per (client, bucket of UTC time), numbered, then per session.
+    """
+    r = drop_monitors(with_utc_time(requests), rules)
+    b = bucketed(r, rules, "utc_ts").groupBy("ip", "agent", "_bucket").agg(
+        F.min("_us").alias("_first_us"),
+        F.max("_us").alias("_last_us"),
         F.min("utc_ts").alias("start_utc"),
         F.max("utc_ts").alias("end_utc"),
         F.count(F.lit(1)).alias("hits"),
     )
+    return number_buckets(b, rules).groupBy(*KEY).agg(
+        F.min("start_utc").alias("start_utc"),
+        F.max("end_utc").alias("end_utc"),
+        F.sum("hits").cast("bigint").alias("hits"),
+    )
 
 
 def referer_hosts(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

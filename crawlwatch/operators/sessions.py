@@ -4,11 +4,13 @@ A request opens a new session when it comes more than ``Rules.session_gap_s``
 seconds after the previous request of the same (ip, agent); equal times share a
 session.  A null agent is its own client, distinct from '-'.
 
-The stream of one client is split into fixed time buckets, so a very busy client
-(a proxy carrying a large share of all traffic) is sorted by many tasks rather
-than one.  Gaps and session starts are found inside each bucket; a small
-per-bucket table then carries the session count and the last request time
-from bucket to bucket.
+Time is cut into buckets exactly one gap wide.  Two requests in the same
+bucket are less than a gap apart, so a session can only start at the first
+request of a bucket: when it comes more than a gap after the last request of
+the client's previous non-empty bucket.  Sessions are therefore numbered on a
+table with one row per (client, bucket), built by a partial aggregation, and
+no task ever sorts the requests of a client.  A client carrying a large share
+of all traffic adds one row per bucket to that table.
 """
 
 from __future__ import annotations
@@ -24,76 +26,97 @@ KEY = ["ip", "agent", "session_number"]
 # Null-free stand-ins for the agent, so that plain equality joins and hash
 # partitioning keep null agents apart from empty ones.
 _AK, _AN = "_agent_key", "_agent_null"
+CLIENT = ["ip", "agent"]
 
 
-def with_gaps(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str = "ts") -> DataFrame:
-    """Requests with ``session_number`` and ``_gap_us``.
+def _gap_us(rules: Rules) -> int:
+    return int(rules.session_gap_s) * 1_000_000
 
-    ``_gap_us`` is the time since the previous request of the same (ip, agent)
-    in microseconds, null for its first request.  Extra columns of
-    ``requests`` are kept.
-    """
-    gap_us = int(rules.session_gap_s) * 1_000_000
-    bucket_us = int(rules.session_bucket_s) * 1_000_000
-
-    t = (
-        requests.withColumn("_us", ntz_micros(time_col))
-        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(bucket_us)).cast("bigint"))
-        .withColumn(_AK, F.coalesce(F.col("agent"), F.lit("")))
-        .withColumn(_AN, F.col("agent").isNull())
+
+def bucketed(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str = "ts") -> DataFrame:
+    """Requests with ``_us`` (microseconds of ``time_col``) and ``_bucket`` (one gap wide)."""
+    return requests.withColumn("_us", ntz_micros(time_col)).withColumn(
+        "_bucket", F.floor(F.col("_us") / F.lit(_gap_us(rules))).cast("bigint")
     )
-    part = ["ip", _AK, _AN]
-    local = Window.partitionBy(*part, "_bucket").orderBy("_us")
-    prev = F.lag("_us").over(local)
-    t = t.withColumn("_local_gap", F.col("_us") - prev).withColumn(
-        "_start", F.when(F.col("_local_gap") > F.lit(gap_us), 1).otherwise(0)
+
+
+def number_buckets(buckets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``session_number`` to a table with one row per (ip, agent, _bucket).
+
+    ``buckets`` needs ``_first_us`` and ``_last_us``, the bucket's earliest and
+    latest request.  A bucket opens a session when its first request is more
+    than a gap after the previous bucket's last one.
+    """
+    w = Window.partitionBy(*CLIENT).orderBy("_bucket")
+    opened = buckets.withColumn(
+        "_opens",
+        F.when(F.col("_first_us") - F.lag("_last_us").over(w) > F.lit(_gap_us(rules)), 1).otherwise(0),
     )
-    # A range frame gives tied times the same running count.
-    t = t.withColumn(
-        "_local_n",
-        F.sum("_start").over(local.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+    return opened.withColumn(
+        "session_number",
+        F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("bigint"),
+    ).drop("_opens")
+
+
+def bucket_sessions(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str = "ts") -> DataFrame:
+    """(ip, agent, _bucket, _first_us, _last_us, session_number) for every non-empty bucket."""
+    b = bucketed(requests, rules, time_col).groupBy(*CLIENT, "_bucket").agg(
+        F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us")
     )
+    return number_buckets(b, rules)
 
-    buckets = t.groupBy(*part, "_bucket").agg(
-        F.min("_us").alias("_first_us"),
-        F.max("_us").alias("_last_us"),
-        F.sum("_start").alias("_starts"),
+
+def _with_client_keys(df: DataFrame) -> DataFrame:
+    return df.withColumn(_AK, F.coalesce(F.col("agent"), F.lit(""))).withColumn(_AN, F.col("agent").isNull())
+
+
+def sessionize(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str = "ts") -> DataFrame:
+    """Every request, monitors included, with its ``session_number`` (from 0 per client).
+
+    Each request joins the number of its (client, bucket); extra columns of
+    ``requests`` are kept.
+    """
+    rows = _with_client_keys(bucketed(requests, rules, time_col))
+    nums = _with_client_keys(bucket_sessions(requests, rules, time_col)).select(
+        F.col("ip").alias("_n_ip"), F.col(_AK).alias("_n_ak"), F.col(_AN).alias("_n_an"),
+        F.col("_bucket").alias("_n_bucket"), "session_number",
     )
-    across = Window.partitionBy(*part).orderBy("_bucket")
-    buckets = (
-        buckets.withColumn("_prev_last_us", F.lag("_last_us").over(across))
-        .withColumn(
-            "_opens",
-            F.when(F.col("_first_us") - F.col("_prev_last_us") > F.lit(gap_us), 1).otherwise(0),
-        )
-        .withColumn(
-            "_before",
-            F.coalesce(
-                F.sum(F.col("_opens") + F.col("_starts")).over(
-                    across.rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            )
-            + F.col("_opens"),
-        )
-        .select(*part, "_bucket", "_first_us", "_prev_last_us", "_before")
+    cond = (
+        (F.col("ip") == F.col("_n_ip"))
+        & (F.col(_AK) == F.col("_n_ak"))
+        & (F.col(_AN) == F.col("_n_an"))
+        & (F.col("_bucket") == F.col("_n_bucket"))
     )
+    return rows.join(nums, cond, "inner").drop("_n_ip", "_n_ak", "_n_an", "_n_bucket", "_us", "_bucket", _AK, _AN)
 
-    out = t.join(buckets, [*part, "_bucket"], "inner")
-    first_in_bucket = F.col("_local_gap").isNull()
-    return out.withColumn(
-        "session_number", (F.col("_before") + F.col("_local_n")).cast("bigint")
-    ).withColumn(
-        "_gap_us",
-        F.when(first_in_bucket, F.col("_us") - F.col("_prev_last_us")).otherwise(F.col("_local_gap")),
-    ).drop(
-        "_bucket", "_local_gap", "_start", "_local_n", "_first_us", "_prev_last_us", "_before", _AK, _AN
-    )
 
+def with_gaps(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str = "ts") -> DataFrame:
+    """Requests with ``_gap_us``: microseconds since the client's previous request (null for its first).
 
-def sessionize(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every request, monitors included, with its ``session_number`` (from 0 per client)."""
-    return with_gaps(requests, rules).drop("_us", "_gap_us")
+    Gaps inside a bucket come from a window over that bucket only; the gap of a
+    bucket's first request comes from the previous bucket's last request.
+    """
+    rows = _with_client_keys(bucketed(requests, rules, time_col))
+    local = Window.partitionBy("ip", _AK, _AN, "_bucket").orderBy("_us")
+    rows = rows.withColumn("_local_gap", F.col("_us") - F.lag("_us").over(local))
+    b = bucketed(requests, rules, time_col).groupBy(*CLIENT, "_bucket").agg(F.max("_us").alias("_last_us"))
+    b = _with_client_keys(
+        b.withColumn("_prev_last_us", F.lag("_last_us").over(Window.partitionBy(*CLIENT).orderBy("_bucket")))
+    ).select(
+        F.col("ip").alias("_n_ip"), F.col(_AK).alias("_n_ak"), F.col(_AN).alias("_n_an"),
+        F.col("_bucket").alias("_n_bucket"), "_prev_last_us",
+    )
+    cond = (
+        (F.col("ip") == F.col("_n_ip"))
+        & (F.col(_AK) == F.col("_n_ak"))
+        & (F.col(_AN) == F.col("_n_an"))
+        & (F.col("_bucket") == F.col("_n_bucket"))
+    )
+    out = rows.join(b, cond, "inner")
+    return out.withColumn(
+        "_gap_us",
+        F.when(F.col("_local_gap").isNull(), F.col("_us") - F.col("_prev_last_us")).otherwise(F.col("_local_gap")),
+    ).drop("_n_ip", "_n_ak", "_n_an", "_n_bucket", "_prev_last_us", "_local_gap", "_bucket", _AK, _AN)
 
 
 def is_monitor(rules: Rules = DEFAULT_RULES):
@@ -107,19 +130,21 @@ def drop_monitors(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def sessionized_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Non-monitor requests with session numbers computed over all requests."""
-    return drop_monitors(sessionize(requests, rules), rules)
+    """Non-monitor requests with their session numbers.
+
+    Monitors are whole clients, so dropping them before numbering gives the
+    same numbers as numbering all requests and dropping them after.
+    """
+    return sessionize(drop_monitors(requests, rules), rules)
 
 
-def _first_referer():
-    # Referer of the earliest request; ties go to the smallest referer, nulls last.
-    return F.min(
-        F.struct(
-            F.col("ts").alias("t"),
-            F.col("referer").isNull().alias("n"),
-            F.col("referer").alias("r"),
-        )
-    )["r"]
+def _referer_key():
+    # Orders a request for "first referer": earliest time, then smallest referer, nulls last.
+    return F.struct(
+        F.col("ts").alias("t"),
+        F.col("referer").isNull().alias("n"),
+        F.col("referer").alias("r"),
+    )
 
 
 def _any(cond):
@@ -129,26 +154,39 @@ def _any(cond):
 def session_table(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per non-monitor session with its times, counts, first referer and rule flags.
 
-    Built by a single aggregation on the session key; every rule of the
-    candidate stage is a column here, so later stages only filter and project.
+    Requests are first rolled up per (client, bucket) with every rule as a
+    column; buckets are numbered into sessions and rolled up again per
+    session.  Both steps aggregate partially before their shuffle, and the
+    second reuses the first's partitioning by client.  Monitors are whole
+    clients, so removing them first leaves every other session unchanged.
     """
-    s = sessionized_requests(requests, rules)
+    rows = bucketed(drop_monitors(requests, rules), rules)
     req = F.col("request")
-    traps = [
-        _any(matches_any(req, [pat])).alias(f"trap{n}") for n, pat in rules.trap_types
-    ]
-    return s.groupBy(*KEY).agg(
+    trap_cols = [(f"trap{n}", pat) for n, pat in rules.trap_types]
+    b = rows.groupBy(*CLIENT, "_bucket").agg(
+        F.min("_us").alias("_first_us"),
+        F.max("_us").alias("_last_us"),
         F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("referer") == F.lit(rules.blank)).alias("blank_hits"),
-        _first_referer().alias("first_referer"),
+        F.min(_referer_key()).alias("_first"),
         _any(req == F.lit(rules.robots_request)).alias("robots"),
         _any(matches_any(req, [rules.candidate_trap])).alias("trap"),
-        *traps,
+        *[_any(matches_any(req, [pat])).alias(name) for name, pat in trap_cols],
         F.count_if(req == F.lit(rules.robots_request)).alias("robots_hits"),
         _any(matches_any(req, [rules.probe_request])).alias("probe"),
     )
+    flags = ["robots", "trap", *[name for name, _ in trap_cols], "probe"]
+    return number_buckets(b, rules).groupBy(*KEY).agg(
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("hits").cast("bigint").alias("hits"),
+        F.sum("blank_hits").cast("bigint").alias("blank_hits"),
+        F.min("_first")["r"].alias("first_referer"),
+        *[F.max(c).alias(c) for c in flags],
+        F.sum("robots_hits").cast("bigint").alias("robots_hits"),
+    )
 
 
 SESSION_TABLE_COLUMNS = [
@@ -167,7 +205,7 @@ def session_ids(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     table of partition counts has one row per partition, so its size is
     bounded by the partition count.
     """
-    sessions = sessionize(requests, rules).select(*KEY).distinct()
+    sessions = bucket_sessions(requests, rules).select(*KEY).distinct()
     order = [F.col("ip").asc(), F.col("agent").asc_nulls_first(), F.col("session_number").asc()]
     parts = int(sessions.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = cut_lineage(

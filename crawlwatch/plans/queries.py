@@ -243,7 +243,7 @@ def classify_requests(spark: SparkSession, d: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, d: str) -> DataFrame:
     req = requests_table(spark, d)
-    all_sessions = S.sessionize(req, R).select(*S.KEY).distinct()
+    all_sessions = S.bucket_sessions(req, R).select(*S.KEY).distinct()
     return C.session_summary(all_sessions, _sessions(spark, d), _labelled(spark, d), R)
 
 

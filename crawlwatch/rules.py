@@ -14,10 +14,6 @@ class Rules:
     # A request more than this many seconds after the previous one of the same
     # (ip, agent) opens a new session; exactly this gap stays in the session.
     session_gap_s: int = 1800
-    # Width of the time buckets used to split one (ip, agent) stream across
-    # tasks while sessionizing, so that a single very busy client does not end
-    # up in one task.
-    session_bucket_s: int = 3600
     # Uptime monitors, removed after sessionizing.
     monitor_agents: tuple[str, ...] = ("pingdom", "panopta", "nagios")
     # The exact request line that counts as a robots.txt fetch.

@@ -67,22 +67,22 @@ def test_ties_and_repeats_share_a_session(spark):
     assert [r[3] for r in spark_sessions(spark, data)] == [0, 0, 0, 1, 1]
 
 
-@pytest.mark.parametrize("bucket_s", [1, 60, 3600, 86400])
-def test_bucket_width_never_changes_sessions(spark, bucket_s):
-    rnd = random.Random(bucket_s)
+@pytest.mark.parametrize("gap_s", [1, 60, 1800, 3600])
+def test_sessions_match_brute_force(spark, gap_s):
+    rnd = random.Random(gap_s)
     data = []
     for _ in range(400):
         ip = rnd.choice(["10.0.0.1", "10.0.0.2"])
         agent = rnd.choice(["a", None, "-"])
         s = rnd.choice([0, 1799, 1800, 1801, 3600, 7200]) + rnd.randint(0, 20000)
         data.append((ip, agent, T0 + dt.timedelta(seconds=s), "x", "-", 200))
-    assert spark_sessions(spark, data, Rules(session_bucket_s=bucket_s)) == brute_sessions(data)
+    assert spark_sessions(spark, data, Rules(session_gap_s=gap_s)) == brute_sessions(data, gap_s)
 
 
 def test_session_crossing_many_empty_buckets(spark):
-    # 29-minute steps cross hour buckets that hold no other request.
+    # 29-minute steps cross bucket edges, with a request in every other bucket.
     data = rows([("3.3.3.3", "c", i * 1740, "x", "-") for i in range(10)] + [("3.3.3.3", "c", 9 * 1740 + 1801, "x", "-")])
-    got = spark_sessions(spark, data, Rules(session_bucket_s=600))
+    got = spark_sessions(spark, data)
     assert [r[3] for r in got] == [0] * 10 + [1]
 
 
