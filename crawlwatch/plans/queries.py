@@ -20,7 +20,7 @@ from crawlwatch.operators import signals as G
 from crawlwatch.plans.tables import SHOP_RULES, requests_table, table
 from crawlwatch.sources import logs as L
 from crawlwatch.sources import lookups as LK
-from crawlwatch.spark import scratch_path
+from crawlwatch.spark import cut_lineage, scratch_path
 
 R = SHOP_RULES
 
@@ -34,7 +34,11 @@ def _candidates(spark, d):
 
 
 def _labelled(spark, d):
-    return C.label_sessions(_candidates(spark, d), table(spark, d, "owners"), table(spark, d, "listings"), R)
+    # Labels read the candidates in several branches (owners, multi-agent
+    # addresses, representatives); a checkpoint of this small table keeps the
+    # requests from being scanned and rolled up once per branch.
+    cands = cut_lineage(_candidates(spark, d))
+    return C.label_sessions(cands, table(spark, d, "owners"), table(spark, d, "listings"), R)
 
 
 def _not_known(spark, d):
