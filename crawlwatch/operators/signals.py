@@ -155,6 +155,15 @@ def blank_agent_sessions(candidates: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return candidates.filter(F.col("agent") == F.lit(rules.blank)).select(*KEY)
 
 
+def preview(df: DataFrame, order: Sequence[Column | str], limit: int = 25, offset: int = 0) -> DataFrame:
+    """A positional slice of a sorted result: rows offset+1 .. offset+limit.
+
+    Spark plans ``orderBy`` plus ``limit`` as a distributed top-k, so only
+    ``offset + limit`` rows per task reach the final merge.
+    """
+    return df.orderBy(*order).offset(offset).limit(limit)
+
+
 def candidate_ip_slice(candidates: DataFrame, offset: int = 50, limit: int = 30) -> DataFrame:
     """Positional preview: distinct candidate ips in sorted order, positions offset+1..offset+limit.
 
@@ -162,7 +171,7 @@ def candidate_ip_slice(candidates: DataFrame, offset: int = 50, limit: int = 30)
     stays.  The agent count is computed per ip before the sort.
     """
     per_ip = candidates.groupBy("ip").agg(F.count_distinct("agent").alias("agent_count"))
-    page = per_ip.orderBy("ip").offset(offset).limit(limit)
+    page = preview(per_ip, ["ip"], limit=limit, offset=offset)
     from pyspark.sql import Window
 
     return page.withColumn(
