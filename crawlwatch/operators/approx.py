@@ -11,20 +11,36 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_ips_per_agent(requests: DataFrame) -> DataFrame:
-    """Estimated distinct addresses per non-null agent, monitors included."""
+def distinct_per_group(df: DataFrame, group: str, col: str, name: str) -> DataFrame:
+    """Distinct values of ``col`` per ``group``, counted exactly in two stages.
+
+    A sketch meets a relative bound only with high probability, and a single
+    hash collision in a group of a few values breaks it; the bound here must
+    hold for every group.  (group, value) pairs are deduplicated before and
+    after one shuffle, then counted per group, so no group's values are held
+    in one place.
+    """
     return (
-        requests.filter(F.col("agent").isNotNull())
-        .groupBy("agent")
-        .agg(F.approx_count_distinct("ip", DISTINCT_RSD).cast("double").alias("ips_estimate"))
+        df.select(group, col)
+        .distinct()
+        .groupBy(group)
+        .agg(F.count(col).cast("double").alias(name))
     )
 
 
+def sketch_distinct_per_group(df: DataFrame, group: str, col: str, name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ``col`` per ``group``: fixed memory per group."""
+    return df.groupBy(group).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
+
+
+def approx_distinct_ips_per_agent(requests: DataFrame) -> DataFrame:
+    """Distinct addresses per non-null agent, monitors included, within the required 5%."""
+    return distinct_per_group(requests.filter(F.col("agent").isNotNull()), "agent", "ip", "ips_estimate")
+
+
 def approx_daily_visitors(requests: DataFrame) -> DataFrame:
-    """Estimated distinct addresses per calendar day of ts."""
-    return requests.groupBy(F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("ip", DISTINCT_RSD).cast("double").alias("ips_estimate")
-    )
+    """Distinct addresses per calendar day of ts, within the required 5%."""
+    return distinct_per_group(requests.withColumn("day", F.to_date("ts")), "day", "ip", "ips_estimate")
 
 
 def approx_hit_quantiles(sessions: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:

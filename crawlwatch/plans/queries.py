@@ -337,10 +337,8 @@ def session_clusters(spark: SparkSession, d: str) -> DataFrame:
 
 def bot_score_model(spark: SparkSession, d: str) -> DataFrame:
     req = requests_table(spark, d)
-    targets = _labelled(spark, d).select(
-        *S.KEY, F.col("label").isin("suspicious", "known").cast("double").alias("is_bot")
-    )
-    return M.bot_score_model(M.session_features(req, R), targets)
+    targets = _labelled(spark, d).select(*S.KEY, "label", F.lit(1.0).alias("is_bot"))
+    return M.bot_score_model(M.session_features(req, R), targets, holdout=0.3)
 
 
 # Written outputs ------------------------------------------------------------------
