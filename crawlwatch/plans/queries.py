@@ -81,8 +81,12 @@ def number_sessions(spark: SparkSession, d: str) -> DataFrame:
     return S.session_ids(requests_table(spark, d), R)
 
 
-def session_table(spark: SparkSession, d: str) -> DataFrame:
-    return _sessions(spark, d).select(*S.SESSION_TABLE_COLUMNS)
+def session_table(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the session table (under ``out_dir``, else a fresh folder in the
+    checkpoint root) and return it as stored."""
+    out = out_dir or scratch_path(spark, "session-table")
+    _sessions(spark, d).select(*S.SESSION_TABLE_COLUMNS).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def session_hits(spark: SparkSession, d: str) -> DataFrame:
@@ -229,8 +233,14 @@ def blocklisted_sessions(spark: SparkSession, d: str) -> DataFrame:
     return B.blocklisted_sessions(nk, B.dnsbl_hits(nk, table(spark, d, "listings"), R))
 
 
-def threat_listed(spark: SparkSession, d: str) -> DataFrame:
-    return B.threat_listed(_not_known(spark, d), table(spark, d, "threats"), R)
+def threat_listed(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """The threat report, written as headerless CSV even when empty, and returned."""
+    out = out_dir or scratch_path(spark, "threat-report")
+    listed = B.threat_listed(_not_known(spark, d), table(spark, d, "threats"), R)
+    listed.write.mode("overwrite").parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
+    LK.write_report(stored, f"{out}/report")
+    return stored
 
 
 def suspicious_crawlers(spark: SparkSession, d: str) -> DataFrame:
@@ -265,8 +275,16 @@ def dnsbl_query_names(spark: SparkSession, d: str) -> DataFrame:
 
 # Prefix resolution ----------------------------------------------------------------
 
-def resolve_owners(spark: SparkSession, d: str) -> DataFrame:
-    return O.resolve_owners(requests_table(spark, d), table(spark, d, "prefixes"))
+def resolve_owners(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve client addresses to owners, write the owner table (ip, asn,
+    as_name, cc) as headerless CSV and the full match as Parquet, return the match."""
+    out = out_dir or scratch_path(spark, "owners")
+    O.resolve_owners(requests_table(spark, d), table(spark, d, "prefixes")).write.mode("overwrite").parquet(
+        f"{out}/resolved"
+    )
+    resolved = spark.read.parquet(f"{out}/resolved")
+    LK.write_lookup(O.owner_table(resolved), f"{out}/owners")
+    return resolved
 
 
 def as_traffic(spark: SparkSession, d: str) -> DataFrame:
