@@ -43,24 +43,24 @@ def detect_crawlers(
     requests = ingest_logs(spark, log_dir, f"{out_dir}/ingest")
 
     resolved = O.resolve_owners(requests, prefixes)
-    resolved.write.mode("overwrite").parquet(f"{out_dir}/owners")
+    resolved.write.parquet(f"{out_dir}/owners")
     resolved = spark.read.parquet(f"{out_dir}/owners")
     write_lookup(O.owner_table(resolved), f"{out_dir}/owners_csv")
 
-    S.session_table(requests, rules).write.mode("overwrite").parquet(f"{out_dir}/sessions")
+    S.session_table(requests, rules).write.parquet(f"{out_dir}/sessions")
     sessions = spark.read.parquet(f"{out_dir}/sessions")
-    S.session_ids(requests, rules).write.mode("overwrite").parquet(f"{out_dir}/session_ids")
+    S.session_ids(requests, rules).write.parquet(f"{out_dir}/session_ids")
     ids = spark.read.parquet(f"{out_dir}/session_ids")
 
     candidates = G.candidate_table(sessions, rules)
     labelled = C.label_sessions(candidates, O.owner_table(resolved), listings, rules)
     with_ids = S.join_sessions(labelled, ids, "left")
-    with_ids.write.mode("overwrite").parquet(f"{out_dir}/classified")
+    with_ids.write.parquet(f"{out_dir}/classified")
     classified = spark.read.parquet(f"{out_dir}/classified")
 
     write_crawler_reports(sessions, classified, ids, listings, threats, f"{out_dir}/reports", rules)
     all_sessions = ids.select(*S.KEY)
     totals = C.session_summary(all_sessions, sessions, classified, rules)
-    totals.write.mode("overwrite").parquet(f"{out_dir}/session_totals")
+    totals.write.parquet(f"{out_dir}/session_totals")
     write_report(totals, f"{out_dir}/reports/session_totals")
     return classified.select(*OUTPUT_COLUMNS)

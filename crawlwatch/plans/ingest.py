@@ -29,7 +29,7 @@ def parse_and_split(lines: DataFrame) -> DataFrame:
 
 def write_ingest(lines: DataFrame, out_dir: str) -> None:
     """Parse ``lines`` and write both tables under ``out_dir`` in one pass."""
-    parse_and_split(lines).write.mode("overwrite").partitionBy("kind").parquet(f"{out_dir}/lines")
+    parse_and_split(lines).write.partitionBy("kind").parquet(f"{out_dir}/lines")
 
 
 def ingested_requests(spark: SparkSession, out_dir: str) -> DataFrame:

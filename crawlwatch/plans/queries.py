@@ -85,7 +85,7 @@ def session_table(spark: SparkSession, d: str, out_dir: str | None = None) -> Da
     """Write the session table (under ``out_dir``, else a fresh folder in the
     checkpoint root) and return it as stored."""
     out = out_dir or scratch_path(spark, "session-table")
-    _sessions(spark, d).select(*S.SESSION_TABLE_COLUMNS).write.mode("overwrite").parquet(out)
+    _sessions(spark, d).select(*S.SESSION_TABLE_COLUMNS).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -237,7 +237,7 @@ def threat_listed(spark: SparkSession, d: str, out_dir: str | None = None) -> Da
     """The threat report, written as headerless CSV even when empty, and returned."""
     out = out_dir or scratch_path(spark, "threat-report")
     listed = B.threat_listed(_not_known(spark, d), table(spark, d, "threats"), R)
-    listed.write.mode("overwrite").parquet(f"{out}/table")
+    listed.write.parquet(f"{out}/table")
     stored = spark.read.parquet(f"{out}/table")
     LK.write_report(stored, f"{out}/report")
     return stored
@@ -279,7 +279,7 @@ def resolve_owners(spark: SparkSession, d: str, out_dir: str | None = None) -> D
     """Resolve client addresses to owners, write the owner table (ip, asn,
     as_name, cc) as headerless CSV and the full match as Parquet, return the match."""
     out = out_dir or scratch_path(spark, "owners")
-    O.resolve_owners(requests_table(spark, d), table(spark, d, "prefixes")).write.mode("overwrite").parquet(
+    O.resolve_owners(requests_table(spark, d), table(spark, d, "prefixes")).write.parquet(
         f"{out}/resolved"
     )
     resolved = spark.read.parquet(f"{out}/resolved")

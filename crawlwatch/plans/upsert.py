@@ -61,7 +61,7 @@ def run_daily_upsert(
     for i, day in enumerate(days):
         updated = upsert(standing, label_day(requests, owners, listings, day, rules))
         path = f"{table_dir}/v{i:05d}"
-        updated.write.mode("overwrite").parquet(path)
+        updated.write.parquet(path)
         standing = spark.read.parquet(path)
     if standing is None:
         return spark.createDataFrame([], label_schema(spark, requests, owners, listings, rules))

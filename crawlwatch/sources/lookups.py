@@ -96,10 +96,8 @@ def write_report(
     quote_all: bool = False,
     quote_blanks: bool = False,
 ) -> None:
-    """Write ``df`` as headerless delimited text files under ``path`` (replaced if present)."""
-    delimited_lines(df, sep, quote_all, quote_blanks).write.mode("overwrite").option(
-        "lineSep", "\n"
-    ).text(path)
+    """Write ``df`` as headerless delimited text files under ``path``, which must not exist yet."""
+    delimited_lines(df, sep, quote_all, quote_blanks).write.option("lineSep", "\n").text(path)
 
 
 def write_lookup(df: DataFrame, path: str, sep: str = ",") -> None:

@@ -1,14 +1,18 @@
 """Incremental ingest: parse access-log files as they land in a folder.
 
 A file stream lists new ``*.log`` files (paths only) and each micro-batch
-parses its files with the batch ingest code.  A batch writes to its own
-folder, ``batch=<id>``, in overwrite mode, and the stream's checkpoint fixes
-which files belong to each batch id, so a batch replayed after a stop
-rewrites the same rows: every line lands exactly once.
+parses its files with the batch ingest code.  The stream's checkpoint fixes
+which files belong to each batch id.  A batch writes into a new attempt
+folder, ``batch=<id>/attempt=<uuid>``; the write becomes visible only when
+its job commits (with its ``_SUCCESS`` marker), and a replayed batch whose
+id already has a committed attempt writes nothing.  So every line lands
+exactly once, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +36,11 @@ def ingest_new_files(spark: SparkSession, inbox: str, tables_dir: str, files_per
         paths = [r.path for r in batch.collect()]
         if not paths:
             return
-        out = f"{tables_dir}/lines/batch={batch_id}"
-        parse_and_split(L.read_logs(spark, paths)).write.mode("overwrite").partitionBy("kind").parquet(out)
+        batch_dir = f"{tables_dir}/lines/batch={batch_id}"
+        if _committed(spark, batch_dir):
+            return
+        out = f"{batch_dir}/attempt={uuid.uuid4().hex}"
+        parse_and_split(L.read_logs(spark, paths)).write.partitionBy("kind").parquet(out)
 
     q = (
         listing.writeStream.foreachBatch(each)
@@ -44,6 +51,15 @@ def ingest_new_files(spark: SparkSession, inbox: str, tables_dir: str, files_per
     q.awaitTermination()
 
 
+def _committed(spark: SparkSession, batch_dir: str) -> bool:
+    """True when some attempt under ``batch_dir`` finished its write."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{batch_dir}/attempt=*/_SUCCESS")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/lines")
 
@@ -52,5 +68,6 @@ def ingested_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lines(spark, tables_dir).filter(F.col("kind") == "request").select(*L.REQUEST_COLUMNS)
 
 
+
 def ingested_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lines(spark, tables_dir).filter(F.col("kind") == "rejected").select(*REJECTED_COLUMNS)

@@ -15,6 +15,7 @@ already emitted.  The table of a job is the sink plus its flush folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -190,13 +191,13 @@ def flush(
     keys: list[str],
     flush_dir: str,
 ) -> DataFrame:
-    """Write the rows of ``finished`` that the stream has not emitted, replacing any earlier flush."""
+    """Write the rows of ``finished`` that the stream has not emitted to ``flush_dir`` (a new folder)."""
     cond = None
     for k in keys:
         term = finished[k].eqNullSafe(emitted[k])
         cond = term if cond is None else cond & term
     rest = finished.join(emitted, cond, "left_anti")
-    rest.write.mode("overwrite").parquet(flush_dir)
+    rest.write.parquet(flush_dir)
     return spark.read.parquet(flush_dir)
 
 
@@ -224,7 +225,10 @@ def run_job(
     ``batch(watermark_us)`` computes the same result over stored rows; it may
     restrict itself to groups at or after the watermark.
     """
-    sink, ckpt, fl = f"{out_dir}/sink", f"{out_dir}/_checkpoint", f"{out_dir}/flush"
+    # Each run flushes into its own folder; the table of this run is the sink
+    # plus this folder.
+    sink, ckpt = f"{out_dir}/sink", f"{out_dir}/_checkpoint"
+    fl = f"{out_dir}/flush-{uuid.uuid4().hex[:12]}"
     progress = run_available(stream.select(*columns), sink, ckpt)
     emitted = spark.read.parquet(sink) if _has_rows_folder(spark, sink) else None
     finished = batch(final_watermark_us(progress)).select(*columns)
