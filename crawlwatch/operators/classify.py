@@ -133,3 +133,31 @@ def session_summary(
         .unionByName(rows(flags, ["robots", "trap", "candidate"]))
         .unionByName(rows(labels, ["known", "suspicious", "other", "unresolved"]))
     )
+
+
+def crawler_address_profile(labelled: DataFrame, zones: DataFrame, scores: DataFrame) -> DataFrame:
+    """One row per candidate address: what an analyst needs to judge it at a glance.
+
+    ``labelled`` are the labelled candidates, ``zones`` one row per listed
+    address with its joined zones, ``scores`` one row per address with its
+    largest threat score.  Per address: candidate sessions and their hits,
+    distinct non-null agents, the distinct labels (sorted), the network name,
+    the first session start and the last session end.
+    """
+    per_ip = labelled.groupBy("ip").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("hits").cast("bigint").alias("hits"),
+        F.count_distinct("agent").alias("agents"),
+        F.array_sort(F.collect_set("label")).alias("labels"),
+        F.min("as_name").alias("as_name"),
+        F.min("start_ts").alias("first_start"),
+        F.max("end_ts").alias("last_end"),
+    )
+    return (
+        per_ip.join(zones.select("ip", "zones"), "ip", "left")
+        .join(scores.select("ip", "threat_score"), "ip", "left")
+        .select(
+            "ip", "sessions", "hits", "agents", "labels", "as_name", "zones",
+            F.col("threat_score").cast("int").alias("threat_score"), "first_start", "last_end",
+        )
+    )

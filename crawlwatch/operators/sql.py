@@ -407,3 +407,20 @@ TOP_CANDIDATE_AGENTS_SQL = "WITH " + SESSIONS_CTE + """,
 a AS (SELECT agent, count(*) AS sessions, count(DISTINCT ip) AS ips FROM candidates WHERE agent IS NOT NULL GROUP BY agent),
 r AS (SELECT *, CAST(row_number() OVER (ORDER BY sessions DESC, agent) AS INTEGER) AS rank FROM a)
 SELECT agent, sessions, ips, rank FROM r WHERE rank <= 20"""
+
+CRAWLER_ADDRESS_PROFILE_SQL = "WITH " + LABELLED_CTE + """,
+z AS (
+  SELECT ip, array_to_string(list_sort(list(DISTINCT regexp_replace(lower(trim(zone)), '\\.$', ''))), ', ') AS zones
+  FROM listings WHERE regexp_replace(lower(trim(zone)), '\\.$', '') IN ('cbl.dnsbl.example', 'zen.dnsbl.example')
+  GROUP BY ip
+),
+t AS (SELECT ip, max(threat_score) AS threat_score FROM threats GROUP BY ip),
+p AS (
+  SELECT ip, count(*) AS sessions, CAST(sum(hits) AS BIGINT) AS hits, count(DISTINCT agent) AS agents,
+    list_sort(list(DISTINCT label)) AS labels, min(as_name) AS as_name,
+    min(start_ts) AS first_start, max(end_ts) AS last_end
+  FROM labelled GROUP BY ip
+)
+SELECT p.ip, sessions, hits, agents, labels, as_name, z.zones, CAST(t.threat_score AS INTEGER) AS threat_score,
+  first_start, last_end
+FROM p LEFT JOIN z ON p.ip = z.ip LEFT JOIN t ON p.ip = t.ip"""

@@ -16,7 +16,6 @@ No network lookups are made: ownership, blocklists and reputation are tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crawlwatch.operators import classify as C
 from crawlwatch.operators import owners as O

@@ -397,3 +397,10 @@ def daily_label_upsert(spark: SparkSession, d: str, table_dir: str | None = None
     # The calendar of the batches: one row per day, so collecting it is small.
     days = [r[0] for r in req.select(F.to_date("ts").alias("day")).distinct().orderBy("day").collect()]
     return run_daily_upsert(spark, req, table(spark, d, "owners"), table(spark, d, "listings"), days, out, R)
+
+
+def crawler_address_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Per candidate address: sessions, hits, agents, labels, network, zones, threat score, span."""
+    lab = _labelled(spark, d)
+    zones = B.zones_per_ip(B.listed_pairs(table(spark, d, "listings"), R))
+    return C.crawler_address_profile(lab, zones, B.threat_scores(table(spark, d, "threats")))

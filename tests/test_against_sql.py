@@ -85,6 +85,7 @@ MORE = {
     "crawler_revisits": sql.CRAWLER_REVISITS_SQL,
     "new_candidate_ips_daily": sql.NEW_CANDIDATE_IPS_DAILY_SQL,
     "top_candidate_agents": sql.TOP_CANDIDATE_AGENTS_SQL,
+    "crawler_address_profile": sql.CRAWLER_ADDRESS_PROFILE_SQL,
 }
 CASES.update(MORE)
 

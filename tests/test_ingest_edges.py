@@ -5,7 +5,6 @@ import os
 import random
 import tempfile
 
-from pyspark.sql import functions as F
 
 from crawlwatch.operators import blocklists as B
 from crawlwatch.operators import groups as GR

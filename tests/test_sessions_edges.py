@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from crawlwatch.operators import sessions as S
 from crawlwatch.operators import signals as G
