@@ -13,6 +13,7 @@ from crawlwatch.operators.sessions import (
     drop_monitors,
     join_sessions,
     number_buckets,
+    session_rollup,
     sessionized_requests,
     with_gaps,
 )
@@ -182,14 +183,16 @@ def top_candidate_agents(candidates: DataFrame, k: int = 20) -> DataFrame:
 def status_mix_by_label(requests: DataFrame, labelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Hits per crawler label and response status class.
 
-    Requests are first counted per (session, status class) so that the join to
-    the labelled sessions carries a few rows per session, not every request.
+    Requests are counted per (client, bucket, status class), then per
+    (session, status class), so the join to the labelled sessions carries a
+    few rows per session, not every request.
     """
-    per_session = (
-        sessionized_requests(requests, rules)
-        .withColumn("status_class", status_class("status"))
-        .groupBy(*KEY, "status_class")
-        .agg(F.count(F.lit(1)).alias("hits"))
+    per_session = session_rollup(
+        drop_monitors(requests, rules).withColumn("status_class", status_class("status")),
+        ["status_class"],
+        [F.count(F.lit(1)).alias("_hits")],
+        [F.sum("_hits").cast("bigint").alias("hits")],
+        rules,
     )
     joined = join_sessions(per_session, labelled.select(*KEY, "label"), "inner")
     return joined.groupBy("label", "status_class").agg(F.sum("hits").cast("bigint").alias("hits"))

@@ -247,3 +247,25 @@ def join_sessions(left: DataFrame, right: DataFrame, how: str = "inner") -> Data
     if how in ("left_semi", "left_anti", "semi", "anti"):
         return out
     return out.drop(*[f"_r_{k}" for k in KEY])
+
+
+def session_rollup(requests: DataFrame, by: list[str], aggs: list, merges: list, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Aggregate requests per (session, *by) through a per-(client, bucket, *by) rollup.
+
+    ``aggs`` aggregate requests within a bucket; ``merges`` combine the bucket
+    results of one session.  Only the rollup is joined to the bucket numbers,
+    so requests themselves are never shuffled; the numbering reads the client
+    and time columns only.
+    """
+    b = _with_client_keys(bucketed(requests, rules).groupBy(*CLIENT, "_bucket", *by).agg(*aggs))
+    nums = _with_client_keys(bucket_sessions(requests, rules)).select(
+        F.col("ip").alias("_n_ip"), F.col(_AK).alias("_n_ak"), F.col(_AN).alias("_n_an"),
+        F.col("_bucket").alias("_n_bucket"), "session_number",
+    )
+    cond = (
+        (F.col("ip") == F.col("_n_ip"))
+        & (F.col(_AK) == F.col("_n_ak"))
+        & (F.col(_AN) == F.col("_n_an"))
+        & (F.col("_bucket") == F.col("_n_bucket"))
+    )
+    return b.join(nums, cond, "inner").groupBy(*KEY, *by).agg(*merges)

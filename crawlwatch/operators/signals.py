@@ -11,21 +11,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlwatch.operators.sessions import KEY, join_sessions, sessionized_requests, session_table
+from crawlwatch.operators.sessions import (
+    KEY,
+    drop_monitors,
+    join_sessions,
+    session_rollup,
+    session_table,
+    sessionized_requests,
+)
 from crawlwatch.rules import DEFAULT_RULES, Rules
 
 
 def request_counts(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Hits per non-monitor session and exact request line."""
-    return sessionized_requests(requests, rules).groupBy(*KEY, "request").agg(
-        F.count(F.lit(1)).alias("hits")
+    return session_rollup(
+        drop_monitors(requests, rules), ["request"],
+        [F.count(F.lit(1)).alias("_hits")], [F.sum("_hits").cast("bigint").alias("hits")], rules,
     )
 
 
 def referer_counts(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Hits per non-monitor session and referer value ('-' and null apart)."""
-    return sessionized_requests(requests, rules).groupBy(*KEY, "referer").agg(
-        F.count(F.lit(1)).alias("hits")
+    return session_rollup(
+        drop_monitors(requests, rules), ["referer"],
+        [F.count(F.lit(1)).alias("_hits")], [F.sum("_hits").cast("bigint").alias("hits")], rules,
     )
 
 
