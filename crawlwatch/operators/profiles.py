@@ -22,13 +22,47 @@ from crawlwatch.rules import DEFAULT_RULES, Rules
 
 def session_profiles(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Duration, hits, distinct requests, error hits and bytes of each non-monitor session."""
-    s = sessionized_requests(requests, rules)
-    return s.groupBy(*KEY).agg(
-        F.timestamp_diff("SECOND", F.min("ts"), F.max("ts")).alias("duration_s"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct("request").alias("distinct_requests"),
-        F.count_if(F.col("status") >= 400).alias("error_hits"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+    p = session_measures(requests, rules)
+    return p.select(
+        *KEY, "duration_s", "hits", "distinct_requests", "error_hits", "total_bytes"
+    )
+
+
+def session_measures(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per non-monitor session: duration, hits, blank-referer hits, error hits, bytes, distinct requests.
+
+    Additive measures come from one rollup per (client, bucket); distinct
+    requests from a rollup per (client, bucket, request) counted per session.
+    Both are joined on the session key, so requests are never shuffled one by one.
+    """
+    rows = drop_monitors(requests, rules)
+    base = session_rollup(
+        rows,
+        [],
+        [
+            F.min("ts").alias("_start"),
+            F.max("ts").alias("_end"),
+            F.count(F.lit(1)).alias("_hits"),
+            F.count_if(F.col("referer") == F.lit(rules.blank)).alias("_blank"),
+            F.count_if(F.col("status") >= 400).alias("_errors"),
+            F.sum("bytes").alias("_bytes"),
+        ],
+        [
+            F.timestamp_diff("SECOND", F.min("_start"), F.max("_end")).alias("duration_s"),
+            F.sum("_hits").cast("bigint").alias("hits"),
+            F.sum("_blank").cast("bigint").alias("blank_hits"),
+            F.sum("_errors").cast("bigint").alias("error_hits"),
+            F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        ],
+        rules,
+    )
+    # Numbering must see every request of a session, so null request lines
+    # stay in the rollup and are left out only when counting.
+    distinct = session_rollup(
+        rows, ["request"], [F.count(F.lit(1)).alias("_n")], [F.sum("_n").alias("_m")], rules
+    ).groupBy(*KEY).agg(F.count("request").alias("distinct_requests"))
+    return join_sessions(base, distinct, "left").withColumn(
+        "distinct_requests", F.coalesce(F.col("distinct_requests"), F.lit(0)).cast("bigint")
     )
 
 

@@ -255,7 +255,9 @@ def session_rollup(requests: DataFrame, by: list[str], aggs: list, merges: list,
     ``aggs`` aggregate requests within a bucket; ``merges`` combine the bucket
     results of one session.  Only the rollup is joined to the bucket numbers,
     so requests themselves are never shuffled; the numbering reads the client
-    and time columns only.
+    and time columns only.  ``requests`` must hold every request of each
+    client it holds at all (filter whole clients only, such as monitors),
+    because sessions are numbered over exactly these rows.
     """
     b = _with_client_keys(bucketed(requests, rules).groupBy(*CLIENT, "_bucket", *by).agg(*aggs))
     nums = _with_client_keys(bucket_sessions(requests, rules)).select(
