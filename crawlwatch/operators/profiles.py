@@ -87,22 +87,17 @@ def session_gap_histogram(requests: DataFrame, rules: Rules = DEFAULT_RULES) ->
     """
     g = with_gaps(drop_monitors(requests, rules), rules).filter(F.col("_gap_us").isNotNull())
     secs = F.floor(F.col("_gap_us") / 1_000_000)
-    counts = g.agg(
-        *[
-            F.count_if((secs >= lo) & (secs <= hi) if hi is not None else (secs >= lo)).alias(f"b{i}")
-            for i, (_, lo, hi) in enumerate(GAP_BUCKETS)
-        ]
+    label = None
+    for name, lo, hi in GAP_BUCKETS:
+        cond = (secs >= lo) & (secs <= hi) if hi is not None else (secs >= lo)
+        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
+    counts = g.groupBy(label.alias("bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    names = requests.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(name) for name, _, _ in GAP_BUCKETS])).alias("bucket")
+    )
+    return names.join(counts, "bucket", "left").select(
+        "bucket", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("gaps")
     )
-    return counts.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(label).alias("bucket"), F.col(f"b{i}").cast("bigint").alias("gaps"))
-                    for i, (label, _, _) in enumerate(GAP_BUCKETS)
-                ]
-            )
-        ).alias("b")
-    ).select("b.bucket", "b.gaps")
 
 
 def with_utc_time(requests: DataFrame) -> DataFrame:
