@@ -93,7 +93,7 @@ def resolve_owners(addresses: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Longest-prefix match of each distinct IPv4 address against routing prefixes.
 
     ``addresses`` needs an ``ip`` column.  Each address is masked once per
-    possible prefix length and equi-joined on (length, network), so the plan is
+    prefix length present in the table and equi-joined on (length, network), so the plan is
     a hash join, never a range or nested-loop join; the prefix table is small
     next to the addresses and the planner can broadcast it by its size.  Among
     rows with the same network and length the smallest asn, then as_name, then
@@ -106,10 +106,14 @@ def resolve_owners(addresses: DataFrame, prefixes: DataFrame) -> DataFrame:
         .withColumn("_addr", ipv4_to_long("ip"))
         .filter(F.col("_addr").isNotNull())
     )
-    masked = ips.select(
-        "ip", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("prefix_len"), "_addr"
-    ).withColumn("network", _network("_addr", "prefix_len"))
-    matched = masked.join(valid_prefixes(prefixes), ["prefix_len", "network"], "inner")
+    valid = valid_prefixes(prefixes)
+    # The distinct prefix lengths present (at most 33 values), as a scalar
+    # subquery: each address is masked only at lengths some prefix has.
+    lengths = valid.select(F.array_sort(F.collect_set("prefix_len"))).scalar()
+    masked = ips.select("ip", F.explode(lengths).alias("prefix_len"), "_addr").withColumn(
+        "network", _network("_addr", "prefix_len")
+    )
+    matched = masked.join(valid, ["prefix_len", "network"], "inner")
     best = matched.groupBy("ip").agg(
         F.min(
             F.struct(
