@@ -5,7 +5,6 @@ from crawlwatch.functions.text import (
     matches_any,
     normalise_zone,
     status_class,
-    null_safe_key_equal,
     ntz_micros,
 )
 from crawlwatch.functions.ipv4 import ipv4_octets, ipv4_to_long, is_ipv4
@@ -15,7 +14,6 @@ __all__ = [
     "matches_any",
     "normalise_zone",
     "status_class",
-    "null_safe_key_equal",
     "ntz_micros",
     "ipv4_octets",
     "ipv4_to_long",

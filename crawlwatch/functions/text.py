@@ -43,15 +43,6 @@ def status_class(c: Column | str) -> Column:
     )
 
 
-def null_safe_key_equal(left, right, keys: Iterable[str]) -> Column:
-    """Join condition on several keys where null equals null."""
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 # Epoch as a zone-less literal, so that no session time zone is involved.
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

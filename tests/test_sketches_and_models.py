@@ -64,3 +64,22 @@ def test_every_session_in_exactly_one_cluster(spark, d):
     assert clusters.select("ip", "agent", "session_number").distinct().count() == sessions.count()
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.max("cluster_size").alias("s"))
     assert sizes.filter("n != s").count() == 0
+
+
+def test_sketch_helper_on_a_large_group(spark, d):
+    from crawlwatch.operators.approx import sketch_distinct_per_group
+
+    req = table(spark, d, "requests").withColumn("whole", F.lit("all"))
+    exact = req.select("ip").distinct().count()
+    (row,) = sketch_distinct_per_group(req, "whole", "ip", "ips").collect()
+    assert exact >= 100 and abs(row.ips - exact) <= 0.05 * exact
+
+
+def test_scale_settings_grow_with_input():
+    from crawlwatch.spark import scale_settings
+
+    small = scale_settings(10 * 1024**3, 64)
+    large = scale_settings(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
