@@ -48,3 +48,20 @@ def test_parse_filters_nothing_below_the_projection(spark):
     plan = plan_of(Q.parse_access_log(spark, d))
     # Only the file-name test reaches the scan; the regexes run once per row.
     assert plan.count("RLIKE") == 1
+
+
+def test_session_table_never_sorts_requests_of_a_client(spark):
+    import re
+
+    d = os.path.join(data_root(), "sf0.001")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(Q._sessions(spark, d))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    assert windows, plan
+    for line in windows:
+        # Every window is over the per-bucket rollup, ordered by bucket.
+        order = re.search(r"windowspecdefinition\((.*?), specifiedwindowframe", line).group(1)
+        assert "_bucket" in order and "_us" not in order and "ts#" not in order, line
