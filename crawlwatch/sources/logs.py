@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from crawlwatch.spark import cut_lineage
+
 # English month abbreviations, in calendar order.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
@@ -67,7 +69,12 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
+# Largest split table (rows) that is broadcast to the line scan: about 200
+# bytes per row, so at most ~40 MB.  Beyond it the join shuffles instead.
+MAX_BROADCAST_SPLITS = 200_000
+
+
+def read_logs(spark: SparkSession, path: str | list[str], max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
     """Every ``*.log`` file under ``path`` (a folder or a list of files) as
     (file_name, line_no, value) rows.
 
@@ -75,7 +82,10 @@ def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     by one task, so within a split the row ids of
     ``monotonically_increasing_id`` are consecutive.  A small table with one
     row per split (its first id and its line count) gives each split's first
-    line number, and no shuffle of the lines is needed.
+    line number.  That table is written to the checkpoint folder and counted;
+    it grows with the number of files and splits, so it is broadcast only
+    when it has at most ``max_broadcast_splits`` rows, and no shuffle of the
+    lines is needed.  A larger one is joined by (file, split) with a shuffle.
     """
     raw = (
         spark.read.option("lineSep", "\n")
@@ -95,11 +105,13 @@ def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
     )
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn(
-        "_line0", F.coalesce(F.sum("_lines").over(before), F.lit(0))
-    ).select("_path", "_block", "_first_id", "_line0")
-    # One row per file split: bounded by the number of scan tasks.
-    return raw.join(F.broadcast(splits), ["_path", "_block"]).select(
+    splits = cut_lineage(
+        splits.withColumn("_line0", F.coalesce(F.sum("_lines").over(before), F.lit(0))).select(
+            "_path", "_block", "_first_id", "_line0"
+        )
+    )
+    small = splits.count() <= max_broadcast_splits
+    return raw.join(F.broadcast(splits) if small else splits, ["_path", "_block"]).select(
         "file_name",
         (F.col("_line0") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
         "value",

@@ -5,6 +5,7 @@ import os
 import random
 import tempfile
 
+import pytest
 
 from crawlwatch.operators import blocklists as B
 from crawlwatch.operators import groups as GR
@@ -61,7 +62,9 @@ def test_only_log_files_count(spark):
     assert L.parse_access_log(df).count() == 0 and L.rejected_lines(df).count() == 0
 
 
-def test_file_line_numbers_survive_many_splits(spark):
+@pytest.mark.parametrize("max_broadcast_splits", [L.MAX_BROADCAST_SPLITS, 0])
+def test_file_line_numbers_survive_many_splits(spark, max_broadcast_splits):
+    # 0 forces the shuffled join of the split table.
     folder = tempfile.mkdtemp(prefix="crawlwatch-logs-")
     rnd = random.Random(5)
     expected = []
@@ -76,7 +79,7 @@ def test_file_line_numbers_survive_many_splits(spark):
         out.write(GOOD + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
-        got = L.read_logs(spark, folder).collect()
+        got = L.read_logs(spark, folder, max_broadcast_splits).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(tuple(r) for r in got) == sorted(expected)
