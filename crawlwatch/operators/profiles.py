@@ -15,7 +15,7 @@ from crawlwatch.operators.sessions import (
     number_buckets,
     session_rollup,
     sessionized_requests,
-    with_gaps,
+    gap_counts,
 )
 from crawlwatch.rules import DEFAULT_RULES, Rules
 
@@ -85,13 +85,13 @@ def session_gap_histogram(requests: DataFrame, rules: Rules = DEFAULT_RULES) ->
     Gaps are whole seconds (floor of the microsecond difference).  Every
     bucket is reported, empty ones with 0.
     """
-    g = with_gaps(drop_monitors(requests, rules), rules).filter(F.col("_gap_us").isNotNull())
-    secs = F.floor(F.col("_gap_us") / 1_000_000)
+    g = gap_counts(drop_monitors(requests, rules), rules)
+    secs = F.floor(F.col("gap_us") / 1_000_000)
     label = None
     for name, lo, hi in GAP_BUCKETS:
         cond = (secs >= lo) & (secs <= hi) if hi is not None else (secs >= lo)
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    counts = g.groupBy(label.alias("bucket")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = g.groupBy(label.alias("bucket")).agg(F.sum("gaps").alias("_n"))
     names = requests.sparkSession.range(1).select(
         F.explode(F.array(*[F.lit(name) for name, _, _ in GAP_BUCKETS])).alias("bucket")
     )

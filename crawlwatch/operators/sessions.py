@@ -90,33 +90,40 @@ def sessionize(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str
     return rows.join(nums, cond, "inner").drop("_n_ip", "_n_ak", "_n_an", "_n_bucket", "_us", "_bucket", _AK, _AN)
 
 
-def with_gaps(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str = "ts") -> DataFrame:
-    """Requests with ``_gap_us``: microseconds since the client's previous request (null for its first).
-
-    Gaps inside a bucket come from a window over that bucket only; the gap of a
-    bucket's first request comes from the previous bucket's last request.
+def gap_counts(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str = "ts") -> DataFrame:
+    """(ip, agent, gap_us, gaps): how many consecutive request pairs of a client lie ``gap_us`` apart.
+
+    Requests are first counted per (client, bucket, time) in a partial
+    aggregation: k requests at one time give k - 1 gaps of 0.  Distinct times
+    are then ordered by a window over one (client, bucket) only, which holds
+    at most one row per distinct time in a gap-wide bucket (1,800 for
+    whole-second logs) however busy the client is.  A bucket's first time
+    takes its gap from the last time of the client's previous non-empty
+    bucket.  A client's first request has no gap.
     """
-    rows = _with_client_keys(bucketed(requests, rules, time_col))
-    local = Window.partitionBy("ip", _AK, _AN, "_bucket").orderBy("_us")
-    rows = rows.withColumn("_local_gap", F.col("_us") - F.lag("_us").over(local))
-    b = bucketed(requests, rules, time_col).groupBy(*CLIENT, "_bucket").agg(F.max("_us").alias("_last_us"))
-    b = _with_client_keys(
-        b.withColumn("_prev_last_us", F.lag("_last_us").over(Window.partitionBy(*CLIENT).orderBy("_bucket")))
-    ).select(
-        F.col("ip").alias("_n_ip"), F.col(_AK).alias("_n_ak"), F.col(_AN).alias("_n_an"),
-        F.col("_bucket").alias("_n_bucket"), "_prev_last_us",
+    times = _with_client_keys(
+        bucketed(requests, rules, time_col)
+        .groupBy(*CLIENT, "_bucket", "_us")
+        .agg(F.count(F.lit(1)).alias("_k"))
     )
-    cond = (
-        (F.col("ip") == F.col("_n_ip"))
-        & (F.col(_AK) == F.col("_n_ak"))
-        & (F.col(_AN) == F.col("_n_an"))
-        & (F.col("_bucket") == F.col("_n_bucket"))
+    local = Window.partitionBy("ip", _AK, _AN, "_bucket").orderBy("_us")
+    times = times.withColumn("_local_gap", F.col("_us") - F.lag("_us").over(local))
+    last = times.groupBy("ip", _AK, _AN, "_bucket").agg(F.max("_us").alias("_last_us"))
+    prev = last.withColumn(
+        "_prev_last_us", F.lag("_last_us").over(Window.partitionBy("ip", _AK, _AN).orderBy("_bucket"))
+    ).drop("_last_us")
+    gap = F.coalesce(F.col("_local_gap"), F.col("_us") - F.col("_prev_last_us"))
+    pairs = times.join(prev, ["ip", _AK, _AN, "_bucket"], "inner").select(
+        "ip",
+        "agent",
+        F.inline(
+            F.array(
+                F.struct(gap.alias("gap_us"), F.lit(1).cast("bigint").alias("gaps")),
+                F.struct(F.lit(0).cast("bigint").alias("gap_us"), (F.col("_k") - 1).alias("gaps")),
+            )
+        ),
     )
-    out = rows.join(b, cond, "inner")
-    return out.withColumn(
-        "_gap_us",
-        F.when(F.col("_local_gap").isNull(), F.col("_us") - F.col("_prev_last_us")).otherwise(F.col("_local_gap")),
-    ).drop("_n_ip", "_n_ak", "_n_an", "_n_bucket", "_prev_last_us", "_local_gap", "_bucket", _AK, _AN)
+    return pairs.filter(F.col("gap_us").isNotNull() & (F.col("gaps") > 0))
 
 
 def is_monitor(rules: Rules = DEFAULT_RULES):

@@ -135,3 +135,35 @@ def test_session_table_shuffles_once_per_stage_key(spark):
     plan = S.session_table(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def brute_gaps(data):
+    """Reference gap counter: sort each client's times, count each consecutive difference."""
+    by_client = {}
+    for ip, agent, ts, *_ in data:
+        by_client.setdefault((ip, agent), []).append(ts)
+    out = {}
+    for (ip, agent), times in by_client.items():
+        times.sort()
+        for a, b in zip(times, times[1:]):
+            key = (ip, agent, int((b - a).total_seconds() * 1_000_000))
+            out[key] = out.get(key, 0) + 1
+    return out
+
+
+@pytest.mark.parametrize("gap_s", [60, 1800])
+def test_gap_counts_match_brute_force(spark, gap_s):
+    rnd = random.Random(7 + gap_s)
+    data = []
+    for _ in range(500):
+        ip = rnd.choice(["10.0.0.1", "10.0.0.2"])
+        agent = rnd.choice(["a", None, "", "-"])
+        s = rnd.choice([0, 1799, 1800, 1801, 3600, 9000]) + rnd.randint(0, 300)
+        data.append((ip, agent, T0 + dt.timedelta(seconds=s), "x", "-", 200))
+    # Repeated rows at one time give gaps of 0.
+    data += data[:40]
+    df = spark.createDataFrame(data, SCHEMA)
+    got = {}
+    for r in S.gap_counts(df, Rules(session_gap_s=gap_s)).collect():
+        got[(r.ip, r.agent, r.gap_us)] = got.get((r.ip, r.agent, r.gap_us), 0) + r.gaps
+    assert got == brute_gaps(data)
