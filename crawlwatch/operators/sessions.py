@@ -158,19 +158,17 @@ def _any(cond):
     return F.max(F.coalesce(cond, F.lit(False)))
 
 
-def session_table(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per non-monitor session with its times, counts, first referer and rule flags.
+def bucket_rollup(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Non-monitor requests rolled up per (ip, agent, bucket) with every session rule as a column.
 
-    Requests are first rolled up per (client, bucket) with every rule as a
-    column; buckets are numbered into sessions and rolled up again per
-    session.  Both steps aggregate partially before their shuffle, and the
-    second reuses the first's partitioning by client.  Monitors are whole
-    clients, so removing them first leaves every other session unchanged.
+    All columns merge across buckets (min, max, sum, any), so rollups of
+    disjoint sets of buckets, such as one per day, can be stored and unioned.
+    Buckets are aligned to the epoch and a day is a whole number of them
+    whenever the gap divides a day (as 30 minutes does).
     """
     rows = bucketed(drop_monitors(requests, rules), rules)
     req = F.col("request")
-    trap_cols = [(f"trap{n}", pat) for n, pat in rules.trap_types]
-    b = rows.groupBy(*CLIENT, "_bucket").agg(
+    return rows.groupBy(*CLIENT, "_bucket").agg(
         F.min("_us").alias("_first_us"),
         F.max("_us").alias("_last_us"),
         F.min("ts").alias("start_ts"),
@@ -180,12 +178,19 @@ def session_table(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         F.min(_referer_key()).alias("_first"),
         _any(req == F.lit(rules.robots_request)).alias("robots"),
         _any(matches_any(req, [rules.candidate_trap])).alias("trap"),
-        *[_any(matches_any(req, [pat])).alias(name) for name, pat in trap_cols],
+        *[_any(matches_any(req, [pat])).alias(f"trap{n}") for n, pat in rules.trap_types],
         F.count_if(req == F.lit(rules.robots_request)).alias("robots_hits"),
         _any(matches_any(req, [rules.probe_request])).alias("probe"),
     )
-    flags = ["robots", "trap", *[name for name, _ in trap_cols], "probe"]
-    return number_buckets(b, rules).groupBy(*KEY).agg(
+
+
+def sessions_from_buckets(buckets: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The session table of a bucket rollup: buckets numbered into sessions, then merged per session.
+
+    ``buckets`` must hold every bucket of each client it holds at all.
+    """
+    flags = ["robots", "trap", *[f"trap{n}" for n, _ in rules.trap_types], "probe"]
+    return number_buckets(buckets, rules).groupBy(*KEY).agg(
         F.min("start_ts").alias("start_ts"),
         F.max("end_ts").alias("end_ts"),
         F.sum("hits").cast("bigint").alias("hits"),
@@ -196,6 +201,18 @@ def session_table(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def session_table(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per non-monitor session with its times, counts, first referer and rule flags.
+
+    Requests are first rolled up per (client, bucket) with every rule as a
+    column; buckets are numbered into sessions and rolled up again per
+    session.  Both steps aggregate partially before their shuffle, and the
+    second reuses the first's partitioning by client.  Monitors are whole
+    clients, so removing them first leaves every other session unchanged.
+    """
+    return sessions_from_buckets(bucket_rollup(requests, rules), rules)
+
+
 SESSION_TABLE_COLUMNS = [
     "ip", "agent", "session_number", "start_ts", "end_ts", "hits", "blank_hits",
     "first_referer", "robots", "trap", "trap1", "trap2", "trap3",

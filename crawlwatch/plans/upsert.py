@@ -1,11 +1,15 @@
 """Daily label upsert: keep a standing table of labelled sessions current day by day.
 
-Each day's batch relabels only the clients active that day: their requests up
-to the end of the day are sessionized and labelled again (every rule that
-crosses sessions is per address, so other addresses cannot change), and
-their rows replace the earlier rows for the same session key.  Each version
-of the table is written to its own folder; the newest complete folder is the
-table.
+Each day's requests are rolled up once per (client, 30-minute bucket) with
+every session rule as a column, and that rollup is stored next to the
+earlier days' rollups.  The day's batch then relabels only the addresses
+active that day, from their stored buckets up to the end of the day (every
+rule that crosses sessions is per address, so other addresses cannot
+change).  Raw requests are read once, on their own day, so a day's work is
+its own traffic plus at most one bucket row per client and half hour of the
+active addresses' history.  Relabelled rows replace the earlier rows of the
+same address.  Each version of the table is written to its own folder; the
+newest complete folder is the table.
 """
 
 from __future__ import annotations
@@ -23,12 +27,28 @@ from crawlwatch.rules import DEFAULT_RULES, Rules
 LABEL_COLUMNS = [*C.CLASSIFY_COLUMNS, "start_ts", "end_ts", "as_of"]
 
 
-def label_day(requests: DataFrame, owners: DataFrame, listings: DataFrame, day: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Labels, as of the end of ``day``, of every session of the addresses active that day."""
-    upto = requests.filter(F.to_date("ts") <= F.lit(day))
-    active = upto.filter(F.to_date("ts") == F.lit(day)).select("ip").distinct()
-    scoped = upto.join(active, "ip", "left_semi")
-    cands = G.candidate_table(S.session_table(scoped, rules), rules)
+def day_buckets(requests: DataFrame, day: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The bucket rollup of the requests whose wall-clock time falls on ``day``."""
+    if 86400 % int(rules.session_gap_s) != 0:
+        raise ValueError("the daily upsert needs a session gap that divides a day")
+    # A range on ts, so the scan can skip row groups and date partitions.
+    start = F.lit(day).cast("timestamp_ntz")
+    end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
+    return S.bucket_rollup(requests.filter((F.col("ts") >= start) & (F.col("ts") < end)), rules)
+
+
+def label_day(
+    buckets: DataFrame, today: DataFrame, owners: DataFrame, listings: DataFrame, day: dt.date,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Labels, as of the end of ``day``, of every session of the addresses active that day.
+
+    ``buckets`` is the stored rollup of every day up to and including
+    ``day``; ``today`` is that day's own rollup.
+    """
+    active = today.select("ip").distinct()
+    scoped = buckets.join(active, "ip", "left_semi")
+    cands = G.candidate_table(S.sessions_from_buckets(scoped, rules), rules)
     return C.label_sessions(cands, owners, listings, rules).select(
         *C.CLASSIFY_COLUMNS, "start_ts", "end_ts", F.lit(day).alias("as_of")
     )
@@ -56,17 +76,27 @@ def run_daily_upsert(
     table_dir: str,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Apply the batches of ``days`` in order and return the standing table."""
+    """Apply the batches of ``days`` in order and return the standing table.
+
+    Bucket rollups are kept under ``table_dir/buckets/day=<day>`` and table
+    versions under ``table_dir/v<n>``.
+    """
     standing = None
     for i, day in enumerate(days):
-        updated = upsert(standing, label_day(requests, owners, listings, day, rules))
+        day_dir = f"{table_dir}/buckets/day={day.isoformat()}"
+        day_buckets(requests, day, rules).write.parquet(day_dir)
+        today = spark.read.parquet(day_dir)
+        stored = spark.read.parquet(f"{table_dir}/buckets").filter(F.col("day") <= F.lit(day)).drop("day")
+        updated = upsert(standing, label_day(stored, today, owners, listings, day, rules))
         path = f"{table_dir}/v{i:05d}"
         updated.write.parquet(path)
         standing = spark.read.parquet(path)
     if standing is None:
-        return spark.createDataFrame([], label_schema(spark, requests, owners, listings, rules))
+        return spark.createDataFrame([], label_schema(requests, owners, listings, rules))
     return standing
 
 
-def label_schema(spark, requests, owners, listings, rules):
-    return label_day(requests.limit(0), owners.limit(0), listings.limit(0), dt.date(1970, 1, 1), rules).schema
+def label_schema(requests: DataFrame, owners: DataFrame, listings: DataFrame, rules: Rules = DEFAULT_RULES):
+    """Schema of the standing table."""
+    none = day_buckets(requests.limit(0), dt.date(1970, 1, 1), rules)
+    return label_day(none, none, owners.limit(0), listings.limit(0), dt.date(1970, 1, 1), rules).schema
