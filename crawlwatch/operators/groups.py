@@ -28,11 +28,20 @@ def agent_edges(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def connected_ips(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(ip, group_ip) for every ip of ``edges``: group_ip is the smallest ip of its component."""
+def connected_ips(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(ip, group_ip) for every ip of ``edges``: group_ip is the smallest ip of its component.
+
+    Rounds run until no label changes (at most the component diameter).  With
+    ``max_rounds`` set, a graph that has not settled by then raises instead of
+    returning partial groups.
+    """
     edges = cut_lineage(edges)
     labels = cut_lineage(edges.select("ip").distinct().withColumn("label", F.col("ip")))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"agent groups did not settle within {max_rounds} rounds")
+        rounds += 1
         agent_label = edges.join(labels, "ip").groupBy("agent").agg(F.min("label").alias("label"))
         new = (
             edges.join(agent_label, "agent")

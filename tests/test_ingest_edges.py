@@ -181,3 +181,16 @@ def test_agent_groups_match_union_find(spark):
         comps.setdefault(find(ip), set()).add(ip)
     want = {ip: (min(c), len(c)) for c in comps.values() if len(c) >= 2 for ip in c}
     assert got == want
+
+
+def test_agent_chain_settles_or_raises(spark):
+    # Address i shares agent i with address i - 1 and agent i + 1 with address i + 1: one long chain.
+    n = 12
+    edges = spark.createDataFrame(
+        [(f"10.0.0.{i:02d}", f"a{i}") for i in range(n)] + [(f"10.0.0.{i:02d}", f"a{i + 1}") for i in range(n)],
+        "ip string, agent string",
+    )
+    got = {r.ip: r.group_ip for r in GR.connected_ips(edges).collect()}
+    assert got == {f"10.0.0.{i:02d}": "10.0.0.00" for i in range(n)}
+    with pytest.raises(RuntimeError):
+        GR.connected_ips(edges, max_rounds=2)
