@@ -33,11 +33,15 @@ def _candidates(spark, d):
     return G.candidate_table(_sessions(spark, d), R)
 
 
-def _labelled(spark, d):
+def _labelled(spark, d, sessions=None):
     # Labels read the candidates in several branches (owners, multi-agent
     # addresses, representatives); a checkpoint of this small table keeps the
-    # requests from being scanned and rolled up once per branch.
-    cands = cut_lineage(_candidates(spark, d))
+    # requests from being scanned and rolled up once per branch.  A caller
+    # that has already stored the session table passes it instead.
+    if sessions is None:
+        cands = cut_lineage(_candidates(spark, d))
+    else:
+        cands = G.candidate_table(sessions, R)
     return C.label_sessions(cands, table(spark, d, "owners"), table(spark, d, "listings"), R)
 
 
@@ -258,7 +262,8 @@ def classify_requests(spark: SparkSession, d: str) -> DataFrame:
 def session_summary(spark: SparkSession, d: str) -> DataFrame:
     req = requests_table(spark, d)
     all_sessions = S.bucket_sessions(req, R).select(*S.KEY).distinct()
-    return C.session_summary(all_sessions, _sessions(spark, d), _labelled(spark, d), R)
+    sessions = cut_lineage(_sessions(spark, d))
+    return C.session_summary(all_sessions, sessions, _labelled(spark, d, sessions), R)
 
 
 def daily_label_traffic(spark: SparkSession, d: str) -> DataFrame:
@@ -368,12 +373,15 @@ def crawler_reports(spark: SparkSession, d: str, out_dir: str | None = None) ->
 
     out = out_dir or scratch_path(spark, "crawler-reports")
     req = requests_table(spark, d)
-    sessions = S.session_table(req, R)
-    labelled = C.label_sessions(
-        G.candidate_table(sessions, R), table(spark, d, "owners"), table(spark, d, "listings"), R
+    # Eleven reports read these session-grain tables; each is built from the
+    # requests once and checkpointed, not once per report.
+    sessions = cut_lineage(S.session_table(req, R))
+    labelled = cut_lineage(
+        C.label_sessions(G.candidate_table(sessions, R), table(spark, d, "owners"), table(spark, d, "listings"), R)
     )
+    ids = cut_lineage(S.session_ids(req, R))
     paths = write_crawler_reports(
-        sessions, labelled, S.session_ids(req, R), table(spark, d, "listings"), table(spark, d, "threats"), out, R
+        sessions, labelled, ids, table(spark, d, "listings"), table(spark, d, "threats"), out, R
     )
     return report_line_counts(spark, paths)
 
