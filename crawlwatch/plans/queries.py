@@ -20,7 +20,7 @@ from crawlwatch.operators import signals as G
 from crawlwatch.plans.tables import SHOP_RULES, requests_table, table
 from crawlwatch.sources import logs as L
 from crawlwatch.sources import lookups as LK
-from crawlwatch.spark import cut_lineage, scratch_path
+from crawlwatch.spark import cut_lineage, scratch_path, spread_small_scan
 
 R = SHOP_RULES
 
@@ -51,20 +51,26 @@ def _not_known(spark, d):
 
 # Log lines ------------------------------------------------------------------
 
+def _log_lines(spark, d):
+    # Parsing is CPU-bound per line: a small table stored as one row group is
+    # spread over all cores first (large tables are left as scanned).
+    return spread_small_scan(table(spark, d, "log_lines"))
+
+
 def parse_access_log(spark: SparkSession, d: str) -> DataFrame:
-    return L.parse_access_log(table(spark, d, "log_lines"))
+    return L.parse_access_log(_log_lines(spark, d))
 
 
 def rejected_lines(spark: SparkSession, d: str) -> DataFrame:
-    return L.rejected_lines(table(spark, d, "log_lines"))
+    return L.rejected_lines(_log_lines(spark, d))
 
 
 def log_time(spark: SparkSession, d: str) -> DataFrame:
-    return L.log_time(table(spark, d, "log_lines"))
+    return L.log_time(_log_lines(spark, d))
 
 
 def late_log_lines(spark: SparkSession, d: str) -> DataFrame:
-    return Q.late_log_lines(L.parse_access_log(table(spark, d, "log_lines")))
+    return Q.late_log_lines(L.parse_access_log(_log_lines(spark, d)))
 
 
 # Sessions ---------------------------------------------------------------------
