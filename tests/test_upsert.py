@@ -3,11 +3,14 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from crawlwatch.operators import classify as C
 from crawlwatch.operators import sessions as S
 from crawlwatch.operators import signals as G
-from crawlwatch.plans.upsert import run_daily_upsert
+from crawlwatch.plans.upsert import day_buckets, run_daily_upsert
 from crawlwatch.rules import DEFAULT_RULES as R
+from crawlwatch.rules import Rules
 
 SCHEMA = "ip string, agent string, ts timestamp_ntz, request string, referer string, status int"
 DAY1 = dt.datetime(2025, 3, 1)
@@ -55,3 +58,10 @@ def test_replayed_days_equal_one_labelling(spark):
     labels = {r.ip: (r.label, tuple(r.reasons)) for r in got.collect()}
     assert labels["10.0.0.2"] == ("suspicious", ("multi_agent",))
     assert got.filter("ip = '10.0.0.1'").count() == 1
+
+
+def test_gap_that_does_not_divide_a_day_is_refused(spark):
+    req = spark.createDataFrame(built_requests(), SCHEMA)
+    # 7 hours: buckets would straddle midnight, so daily rollups could not be unioned.
+    with pytest.raises(ValueError):
+        day_buckets(req, dt.date(2025, 3, 1), Rules(session_gap_s=7 * 3600))
