@@ -87,3 +87,14 @@ def spread_small_scan(df: DataFrame, max_bytes: int = 1 << 30) -> DataFrame:
         if total > max_bytes:
             return df
     return df.repartition(parallelism)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new folder under the checkpoint root and read it back.
+
+    Like :func:`cut_lineage`, but compressed and column by column, for results
+    that are large or read only in part.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
