@@ -25,7 +25,7 @@ from crawlwatch.spark import store
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 #: Previous words are classed by the power of two of their count.
 CLASSES = 40
-#: Ratios of the two estimates are binned by 32nds of a power of two to learn the weights; scores use them unrounded.
+#: Ratios of the two estimates are binned by 32nds of a power of two to learn the weights; scores use them to 24 bits.
 BINS, BIN_WIDTH, BIN_ZERO = 4096, 1 / 32, 2048
 
 
@@ -60,6 +60,16 @@ class _Group:
             yield kind, distinct, np.bincount(place, train, len(distinct)).astype("<u4"), place
 
 
+def _halves(ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first 24 bits of 32-bit floats, which are right to one part in 65,000."""
+    rounded = ratio + np.uint32(0x80)
+    return (rounded >> np.uint32(16)).astype("<u2"), (rounded >> np.uint32(8)).astype(np.uint8)
+
+
+def _whole(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return (high.astype("<u4") << np.uint32(16) | low.astype("<u4") << np.uint32(8)).view("<f4").astype(float)
+
+
 def _bin(ratio: np.ndarray) -> np.ndarray:
     """Bin 0 is for a ratio of nothing."""
     with np.errstate(divide="ignore"):
@@ -129,7 +139,9 @@ def score_texts(
         sizes = group.sizes - 1
         owner = np.repeat(np.arange(len(sizes)), sizes)
         kinds = np.where(previous > 0, np.log2(np.maximum(previous, 1)), 0).astype(np.uint8)
-        ratio = (pair / np.maximum(previous, 1) / (word + added)).astype("<f4")
+        ratio = (pair / np.maximum(previous, 1) / (word + added)).astype("<f4").view("<u4")
+        order = np.lexsort((ratio, owner))  # the order of a text's tokens no longer matters, and sorted ratios compress well
+        high, low = _halves(ratio[order])
         left_out = ~group.held_out[owner] & (previous > 1)
         rest = ((pair - 1) / np.maximum(previous - 1, 1) / (word - 1 + added))[left_out]
         cells, weights = np.unique(kinds[left_out].astype(np.int64) * BINS + _bin(rest), return_counts=True)
@@ -141,8 +153,7 @@ def score_texts(
             pa.array(sizes),
             pa.array(np.bincount(owner, word > 0, len(sizes)).astype(np.int64)),
             pa.array(np.bincount(owner, np.log10(word + added), len(sizes))),
-            pa.array([k.tobytes() for k in np.split(kinds, edges)], pa.binary()),
-            pa.array([r.tobytes() for r in np.split(ratio, edges)], pa.binary()),
+            *(pa.array([v.tobytes() for v in np.split(values, edges)], pa.binary()) for values in (kinds[order], high, low)),
             pa.array([known, *first], pa.int64()),
             pa.array([cells.tolist(), *first], pa.list_(pa.int64())),
             pa.array([weights.tolist(), *first], pa.list_(pa.int64())),
@@ -150,7 +161,7 @@ def score_texts(
         return pa.Table.from_arrays(columns, names=estimates)
 
     key = docs.schema[id_column].dataType
-    kinds = "held_out boolean, n_tokens long, n_known long, base double, kinds binary, ratios binary, known long, cells array<long>, weights array<long>"
+    kinds = "held_out boolean, n_tokens long, n_known long, base double, kinds binary, high binary, low binary, known long, cells array<long>, weights array<long>"
     estimates = ["id", *(k.split()[0] for k in kinds.split(", "))]
     sent = send(dealt, counted, "kind int, low binary, high binary, counts binary")
     got = answer(sent, summed, "kind int, counts binary, known long")
@@ -171,7 +182,7 @@ def score_texts(
         for batch in batches:
             if batch.num_rows:
                 kinds, sizes = unpack(batch["kinds"], np.uint8)
-                weight, ratio = weights[kinds], unpack(batch["ratios"], "<f4")[0].astype(float)
+                weight, ratio = weights[kinds], _whole(unpack(batch["high"], "<u2")[0], unpack(batch["low"], np.uint8)[0])
                 gain = np.add.reduceat(np.log10(weight * ratio * scale + 1 - weight), np.cumsum(sizes) - sizes)
                 base = batch["base"].to_numpy() - batch["n_tokens"].to_numpy() * np.log10(scale)
                 columns = [batch[c] for c in ("id", "held_out", "n_tokens", "n_known")]
@@ -179,7 +190,7 @@ def score_texts(
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [id_column, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return texts.select("id", "held_out", "n_tokens", "n_known", "base", "kinds", "ratios").mapInArrow(
+    return texts.select("id", "held_out", "n_tokens", "n_known", "base", "kinds", "high", "low").mapInArrow(
         scored,
         f"`{id_column}` {key.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
