@@ -96,5 +96,5 @@ def store(df: DataFrame, name: str) -> DataFrame:
     that are large or read only in part.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
