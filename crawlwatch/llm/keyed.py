@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from crawlwatch.llm.texts import numbered_words, utf8
 
 #: Text of one group, and text whose keys meet in one bucket, in bytes.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 8 << 20
 BUCKET_BYTES = 24 << 20
 
 

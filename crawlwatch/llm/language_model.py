@@ -23,6 +23,8 @@ from crawlwatch.llm.texts import mix, utf8
 from crawlwatch.spark import store
 
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+#: Sent besides the bucket and 32 bits of a key.  Words need exact counts; of a bucket's pairs one in millions may meet another.
+HIGH_BITS = ("<u2", np.uint8)
 #: Previous words are classed by the power of two of their count.
 CLASSES = 40
 #: Ratios of the two estimates are binned by 32nds of a power of two to learn the weights; scores use them to 24 bits.
@@ -108,13 +110,13 @@ def score_texts(
     def counted(table: pa.Table) -> Iterator[dict]:
         for kind, distinct, counts, _ in _Group.of(table, folds).keys():
             for bucket, at in by_bucket(distinct, buckets):
-                low, high = distinct[at].astype("<u4"), (distinct[at] >> np.uint64(32)).astype("<u2")
+                low, high = distinct[at].astype("<u4"), (distinct[at] >> np.uint64(32)).astype(HIGH_BITS[kind])
                 yield {"bucket": bucket, "kind": kind, "low": low.tobytes(), "high": high.tobytes(), "counts": counts[at].tobytes()}
 
     def summed(table: pa.Table) -> Iterator[dict]:
         for kind in (0, 1):
             rows = table.filter(pa.array(table["kind"].to_numpy() == kind))
-            (low, sizes), (high, _), (counts, _) = (unpack(rows[c], k) for c, k in (("low", "<u4"), ("high", "<u2"), ("counts", "<u4")))
+            (low, sizes), (high, _), (counts, _) = (unpack(rows[c], k) for c, k in (("low", "<u4"), ("high", HIGH_BITS[kind]), ("counts", "<u4")))
             distinct, place = np.unique(high.astype(np.uint64) << np.uint64(32) | low, return_inverse=True)
             totals = np.bincount(place, counts, len(distinct)).astype("<u4")
             known = int((totals > 0).sum())
