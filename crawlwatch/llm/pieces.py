@@ -22,7 +22,7 @@ from crawlwatch.llm.texts import Numbers, map_slices
 SPACE = "▁"
 NO_RANK = np.iinfo(np.int64).max
 #: Words whose ids one task keeps for later texts.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
 
 
 class PieceEncoder:
