@@ -9,6 +9,7 @@ holds no common place it is doubled, at the latest up to the last proven one.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +26,7 @@ OVERLAP_CHARS = 256
 
 @lru_cache(maxsize=4)
 def load(definition: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and the library would start threads for all
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -39,7 +41,8 @@ class _Chunk:
         words = np.array([-1 if w is None else w for w in code.word_ids], np.int64)
         self.start, self.end, self.tokens = start, end, len(words)
         self.first = np.flatnonzero(np.diff(words, prepend=-2))  # the first token of each pre-token
-        self.places = np.array([code.offsets[i][0] for i in self.first], np.int64) + start
+        starts = np.array(code.offsets, np.int64).reshape(-1, 2)[:, 0]  # the library builds this list anew at each access
+        self.places = starts[self.first] + start
 
     def before(self, place: int) -> int:
         """Tokens before a pre-token that begins at ``place``."""
