@@ -29,7 +29,7 @@ def contains_any(c: Column | str, needles: Iterable[str]) -> Column:
 
 def normalise_zone(c: Column | str) -> Column:
     """Blocklist zone as compared: trimmed, lower-cased, one trailing dot dropped."""
-    return F.regexp_replace(F.lower(F.trim(_col(c))), r"\.$", "")
+    return F.regexp_replace(F.lower(F.trim(_col(c))), r"\.\z", "")
 
 
 def status_class(c: Column | str) -> Column:

@@ -74,10 +74,6 @@ def classify(candidates: DataFrame, owners: DataFrame, listings: DataFrame, rule
     return label_sessions(candidates, owners, listings, rules).select(*CLASSIFY_COLUMNS)
 
 
-def not_known_of(labelled: DataFrame) -> DataFrame:
-    return labelled.filter(F.col("label").isin("suspicious", "other"))
-
-
 def suspicious_crawlers(labelled: DataFrame) -> DataFrame:
     """Not-known sessions with at least one reason, carrying the reasons."""
     return labelled.filter(F.col("label") == "suspicious").select(*KEY, "as_name", "reasons")
@@ -88,15 +84,15 @@ def other_crawlers(labelled: DataFrame) -> DataFrame:
     return labelled.filter(F.col("label") == "other").select(*KEY, "as_name")
 
 
-def fake_agent_sessions(labelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Not-known sessions whose agent claims a well-known crawler."""
-    return not_known_of(labelled).filter(is_claimed_agent(rules)).select(*KEY, "as_name")
+def fake_agent_sessions(not_known: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The not-known sessions whose agent claims a well-known crawler."""
+    return not_known.filter(is_claimed_agent(rules)).select(*KEY, "as_name")
 
 
-def printed_impostors(labelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def printed_impostors(not_known: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fake-agent sessions over the blank-referer threshold, as the printed impostor list."""
     return (
-        not_known_of(labelled)
+        not_known
         .filter(is_claimed_agent(rules) & (F.col("blank_hits") > rules.max_blank_hits))
         .select(*KEY, "as_name", "blank_hits", "first_referer")
     )

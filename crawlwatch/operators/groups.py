@@ -1,11 +1,7 @@
 """Operator groups: candidate addresses linked by sharing a user agent.
 
-Addresses and agents form a bipartite graph; its connected components are
-found by min-label propagation on DataFrames.  Each round every agent takes
-the smallest label of its addresses and every address the smallest label of
-its agents; rounds stop when no label changes.  The edge table is
-checkpointed once and the label table every round, so the lineage stays short
-and a lost executor only repeats one round.
+Addresses and agents form a bipartite graph; its connected components are the
+groups.  They settle in a logarithmic number of rounds, each checkpointed.
 """
 
 from __future__ import annotations
@@ -13,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crawlwatch.operators.components import connected_components
 from crawlwatch.rules import DEFAULT_RULES, Rules
 from crawlwatch.spark import cut_lineage
 
@@ -28,38 +25,16 @@ def agent_edges(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def connected_ips(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_ips(edges: DataFrame) -> DataFrame:
     """(ip, group_ip) for every ip of ``edges``: group_ip is the smallest ip of its component.
 
-    Rounds run until no label changes (at most the component diameter).  With
-    ``max_rounds`` set, a graph that has not settled by then raises instead of
-    returning partial groups.
+    Each address of an agent is linked to the agent's smallest one, so a
+    browser string shared by millions adds one link for each address.
     """
     edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select("ip").distinct().withColumn("label", F.col("ip")))
-    rounds = 0
-    while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"agent groups did not settle within {max_rounds} rounds")
-        rounds += 1
-        agent_label = edges.join(labels, "ip").groupBy("agent").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(agent_label, "agent")
-            .groupBy("ip")
-            .agg(F.min("label").alias("label"))
-        )
-        new = cut_lineage(new)
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "ip")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "group_ip")
+    first = edges.groupBy("agent").agg(F.min("ip").alias("first_ip"))
+    found = connected_components(edges.join(first, "agent"), "ip", "first_ip").select(F.col("node").alias("ip"), "component")
+    return edges.select("ip").distinct().join(found, "ip", "left").select("ip", F.coalesce("component", "ip").alias("group_ip"))
 
 
 def shared_agent_ip_groups(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

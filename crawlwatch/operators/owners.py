@@ -16,7 +16,7 @@ from crawlwatch.operators.sessions import KEY
 from crawlwatch.rules import DEFAULT_RULES, Rules
 
 # A prefix text: dotted address, '/', length of one or two digits.
-_CIDR = r"^([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})/([0-9]{1,2})$"
+_CIDR = r"^([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})/([0-9]{1,2})\z"
 
 
 def _network(addr: str, length: str) -> Column:

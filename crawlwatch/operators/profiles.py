@@ -103,7 +103,7 @@ def session_gap_histogram(requests: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def with_utc_time(requests: DataFrame) -> DataFrame:
     """Requests with ``utc_ts`` (ts minus its '+hhmm' offset); malformed offsets dropped."""
     off = F.col("utc_offset")
-    ok = F.coalesce(off.rlike(r"^[+-][0-9]{4}$"), F.lit(False))
+    ok = F.coalesce(off.rlike(r"^[+-][0-9]{4}\z"), F.lit(False))
     minutes = F.substring(off, 2, 2).try_cast("int") * 60 + F.substring(off, 4, 2).try_cast("int")
     signed = F.when(F.substring(off, 1, 1) == "-", -minutes).otherwise(minutes)
     return requests.filter(ok).withColumn(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlwatch.functions import ipv4_to_long, normalise_zone
 from crawlwatch.functions.text import ntz_micros
 
-_CIDR = r"^([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})/([0-9]{1,2})$"
+_CIDR = r"^([0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3})/([0-9]{1,2})\z"
 
 
 def prefix_validation(prefixes: DataFrame) -> DataFrame:

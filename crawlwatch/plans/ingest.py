@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 from crawlwatch.sources import logs as L
 
 REJECTED_COLUMNS = ["file_name", "line_no", "value", "reason"]
+# Declared, so that a folder without a good line, or without a bad one, still has both tables.
+INGESTED = (
+    "file_name string, line_no bigint, ip string, ident string, remote_user string, ts timestamp_ntz, utc_offset string, "
+    "request string, status int, bytes bigint, referer string, agent string, value string, reason string, kind string"
+)
 
 
 def parse_and_split(lines: DataFrame) -> DataFrame:
@@ -32,12 +37,27 @@ def write_ingest(lines: DataFrame, out_dir: str) -> None:
     parse_and_split(lines).write.partitionBy("kind").parquet(f"{out_dir}/lines")
 
 
+def read_ingested(spark: SparkSession, base: str, folders: list[str] | None = None) -> DataFrame:
+    """The stored lines of ``base``, or only of some ``folders`` in it; none at all give an empty table."""
+    if folders == []:
+        return spark.createDataFrame([], INGESTED)
+    return spark.read.schema(INGESTED).option("basePath", base).parquet(*(folders or [base]))
+
+
+def requests_of(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("kind") == "request").select(*L.REQUEST_COLUMNS)
+
+
+def rejects_of(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("kind") == "rejected").select(*REJECTED_COLUMNS)
+
+
 def ingested_requests(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/lines/kind=request").select(*L.REQUEST_COLUMNS)
+    return requests_of(read_ingested(spark, f"{out_dir}/lines"))
 
 
 def ingested_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/lines/kind=rejected").select(*REJECTED_COLUMNS)
+    return rejects_of(read_ingested(spark, f"{out_dir}/lines"))
 
 
 def ingest_logs(spark: SparkSession, log_dir: str, out_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ prefixes, log_lines), one function per result, each taking (spark, tables_dir).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from crawlwatch.operators import signals as G
 from crawlwatch.plans.tables import SHOP_RULES, requests_table, table
 from crawlwatch.sources import logs as L
 from crawlwatch.sources import lookups as LK
-from crawlwatch.spark import cut_lineage, scratch_path, spread_small_scan
+from crawlwatch.spark import cut_lineage, scratch_path
 
 R = SHOP_RULES
 
@@ -46,15 +48,13 @@ def _labelled(spark, d, sessions=None):
 
 
 def _not_known(spark, d):
-    return C.not_known_of(_labelled(spark, d))
+    return O.not_known(O.with_owner(_candidates(spark, d), table(spark, d, "owners")), R)
 
 
 # Log lines ------------------------------------------------------------------
 
 def _log_lines(spark, d):
-    # Parsing is CPU-bound per line: a small table stored as one row group is
-    # spread over all cores first (large tables are left as scanned).
-    return spread_small_scan(table(spark, d, "log_lines"))
+    return table(spark, d, "log_lines")
 
 
 def parse_access_log(spark: SparkSession, d: str) -> DataFrame:
@@ -218,11 +218,11 @@ def unresolved_ips(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fake_agent_sessions(spark: SparkSession, d: str) -> DataFrame:
-    return C.fake_agent_sessions(_labelled(spark, d), R)
+    return C.fake_agent_sessions(_not_known(spark, d), R)
 
 
 def printed_impostors(spark: SparkSession, d: str) -> DataFrame:
-    return C.printed_impostors(_labelled(spark, d), R)
+    return C.printed_impostors(_not_known(spark, d), R)
 
 
 def dnsbl_hits(spark: SparkSession, d: str) -> DataFrame:
@@ -392,14 +392,17 @@ def crawler_reports(spark: SparkSession, d: str, out_dir: str | None = None) ->
     return report_line_counts(spark, paths)
 
 
-def write_report_roundtrip(
-    spark: SparkSession, d: str, sep: str = ",", quote_all: bool = False, out_dir: str | None = None
-) -> DataFrame:
-    """Write the per-address possible-crawler list as delimited text and read its lines back."""
+def write_report_roundtrip(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the per-address possible-crawler list as delimited text under each
+    setting of separator and quoting, and read the lines back with their address."""
     out = out_dir or scratch_path(spark, "report-roundtrip")
-    rows = G.possible_crawler_ips(_candidates(spark, d))
-    LK.write_report(rows, out, sep=sep, quote_all=quote_all)
-    return LK.read_report_lines(spark, out)
+    rows = cut_lineage(G.possible_crawler_ips(_candidates(spark, d)))
+    parts = []
+    for name, sep, quote_all in (("blank", " ", False), ("blank-quoted", " ", True), ("comma", ",", False), ("comma-quoted", ",", True)):
+        LK.write_report(rows, f"{out}/{name}", sep=sep, quote_all=quote_all)
+        lines = LK.read_report_lines(spark, f"{out}/{name}")
+        parts.append(lines.select(LK.first_field("line", sep).alias("ip"), F.lit(sep).alias("separator"), F.lit(quote_all).alias("quote_all"), "line"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def daily_label_upsert(spark: SparkSession, d: str, table_dir: str | None = None) -> DataFrame:

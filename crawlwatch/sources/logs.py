@@ -8,7 +8,7 @@ rejected table with a reason, and never repeat an earlier record.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from crawlwatch.spark import cut_lineage
+from crawlwatch.spark import store
 
 # English month abbreviations, in calendar order.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -28,7 +28,7 @@ _QUOTED = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _TIME = r"\[([0-9]{2})/(" + "|".join(MONTHS) + r")/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-][0-9]{4})\]"
 # Apache combined format: %h %l %u [%t] "%r" %>s %b "%{Referer}i" "%{User-Agent}i"
 COMBINED = (
-    r"^([^ ]++) ([^ ]++) ([^ ]++) "
+    r"(?s)^([^ ]++) ([^ ]++) ([^ ]++) "
     + _TIME
     + " "
     + _QUOTED
@@ -36,7 +36,7 @@ COMBINED = (
     + _QUOTED
     + " "
     + _QUOTED
-    + "$"
+    + r"\z"
 )
 # Group numbers in COMBINED.
 _G = dict(ip=1, ident=2, remote_user=3, day=4, mon=5, year=6, hh=7, mi=8, ss=9, offset=10,
@@ -56,65 +56,61 @@ LINES_SCHEMA = StructType(
 )
 
 
+def _text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The text scan of every ``*.log`` file under ``path``.
+
+    Spark's readers pass over names that begin with ``_`` or ``.``; such a log
+    file would go missing unseen, so it raises instead.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in paths if isinstance(path, str) else []:
+        hidden = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/[_.]*.log")
+        found = hidden.getFileSystem(conf).globStatus(hidden)
+        if found:
+            raise ValueError(f"log files whose names begin with '_' or '.' can't be read: {found[0].getPath()}")
+    return spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.log").text(paths)
+
+
+def _line() -> Column:
+    return F.regexp_replace("value", r"\r\z", "").alias("value")
+
+
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``*.log`` file under ``path`` as (file_name, value) rows.
 
     Lines end at a line feed only; one trailing carriage return is removed.
     Files named ``*.log.1`` or ``*.txt`` are skipped.
     """
-    raw = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.log").text(path)
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.regexp_replace("value", "\r$", "").alias("value"),
-    )
-
-
-# Largest split table (rows) that is broadcast to the line scan: about 200
-# bytes per row, so at most ~40 MB.  Beyond it the join shuffles instead.
-MAX_BROADCAST_SPLITS = 200_000
+    return _text_lines(spark, path).select(F.col("_metadata.file_name").alias("file_name"), _line())
 
 
-def read_logs(spark: SparkSession, path: str | list[str], max_broadcast_splits: int = MAX_BROADCAST_SPLITS) -> DataFrame:
+def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every ``*.log`` file under ``path`` (a folder or a list of files) as
     (file_name, line_no, value) rows.
 
-    Line numbers come from the scan itself: each file split is read in order
-    by one task, so within a split the row ids of
-    ``monotonically_increasing_id`` are consecutive.  A small table with one
-    row per split (its first id and its line count) gives each split's first
-    line number.  That table is written to the checkpoint folder and counted;
-    it grows with the number of files and splits, so it is broadcast only
-    when it has at most ``max_broadcast_splits`` rows, and no shuffle of the
-    lines is needed.  A larger one is joined by (file, split) with a shuffle.
+    The text is scanned once and stored under the checkpoint root, each line
+    with its file split and a row id that is consecutive within the split.  A
+    table with one row per split, counted from the stored lines, turns row ids
+    into line numbers.  How Spark cuts the files can change from one scan to
+    the next, so both sides must come from the same one.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("pathGlobFilter", "*.log")
-        .text(path if isinstance(path, str) else list(path))
-        .select(
+    lines = store(
+        _text_lines(spark, path).select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_id"),
-            F.regexp_replace("value", "\r$", "").alias("value"),
-        )
-    )
-    from pyspark.sql import Window
-
-    splits = raw.groupBy("_path", "_block").agg(
-        F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
+            _line(),
+        ),
+        "log-lines",
     )
+    splits = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = cut_lineage(
-        splits.withColumn("_line0", F.coalesce(F.sum("_lines").over(before), F.lit(0))).select(
-            "_path", "_block", "_first_id", "_line0"
-        )
-    )
-    small = splits.count() <= max_broadcast_splits
-    return raw.join(F.broadcast(splits) if small else splits, ["_path", "_block"]).select(
-        "file_name",
-        (F.col("_line0") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
-        "value",
+    first = F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first_id") + 1
+    splits = store(splits.select("_path", "_block", first.alias("_offset")), "log-splits")
+    return lines.join(splits, ["_path", "_block"]).select(
+        "file_name", (F.col("_id") + F.col("_offset")).cast("bigint").alias("line_no"), "value"
     )
 
 

@@ -106,5 +106,13 @@ def write_lookup(df: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a written report, as text."""
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    """The lines of a written report, as text.  A line feed inside quotes belongs to its line."""
+    record = r'((?:[^"\n]++|"[^"]*+")*+)\n'
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.explode(F.regexp_extract_all("value", F.lit(record), F.lit(1))).alias("line"))
+
+
+def first_field(line: str, sep: str) -> Column:
+    """The value of a written line's first field."""
+    quoted = F.regexp_extract(line, r'^"((?:[^"]++|"")*+)"', 1)
+    return F.when(F.col(line).startswith('"'), F.replace(quoted, F.lit('""'), F.lit('"'))).otherwise(F.substring_index(line, sep, 1))

@@ -61,34 +61,6 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
         spark.conf.set(k, v)
 
 
-def spread_small_scan(df: DataFrame, max_bytes: int = 1 << 30) -> DataFrame:
-    """Round-robin a small file scan over the session's cores; leave large ones alone.
-
-    A small table written as a few files, each one row group, is read by as
-    many tasks as it has row groups, so CPU-heavy work per row (such as
-    parsing log text) runs on one or two cores.  When ``df`` reads fewer
-    files than ``defaultParallelism`` and they hold at most ``max_bytes``,
-    one round-robin shuffle of that small input spreads it over
-    ``defaultParallelism`` tasks.  Any larger input already has a split per
-    file block and is returned unchanged, so a big scan is never shuffled
-    here.  At most ``defaultParallelism`` file sizes are looked up.
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if not files or len(files) >= parallelism:
-        return df
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getContentSummary(path).getLength()
-        if total > max_bytes:
-            return df
-    return df.repartition(parallelism)
-
-
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a new folder under the checkpoint root and read it back.
 

@@ -14,13 +14,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crawlwatch.plans.ingest import REJECTED_COLUMNS, parse_and_split
+from crawlwatch.plans.ingest import parse_and_split, read_ingested, rejects_of, requests_of
 from crawlwatch.sources import logs as L
 
 
-def ingest_new_files(spark: SparkSession, inbox: str, tables_dir: str, files_per_batch: int = 8) -> None:
+def ingest_new_files(spark: SparkSession, inbox: str, tables_dir: str, files_per_batch: int = 4096) -> None:
     """Process every ``*.log`` file of ``inbox`` not yet ingested, then stop."""
     listing = (
         spark.readStream.format("binaryFile")
@@ -51,23 +50,21 @@ def ingest_new_files(spark: SparkSession, inbox: str, tables_dir: str, files_per
     q.awaitTermination()
 
 
-def _committed(spark: SparkSession, batch_dir: str) -> bool:
-    """True when some attempt under ``batch_dir`` finished its write."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{batch_dir}/attempt=*/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return found is not None and len(found) > 0
+def _committed(spark: SparkSession, batch_dir: str) -> list[str]:
+    """The attempts under ``batch_dir`` that finished their write."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{batch_dir}/attempt=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().getParent().toString() for f in found or []]
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/lines")
+    """The lines of committed attempts; one that stopped half-way may have left files behind."""
+    return read_ingested(spark, f"{tables_dir}/lines", _committed(spark, f"{tables_dir}/lines/batch=*"))
 
 
 def ingested_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lines(spark, tables_dir).filter(F.col("kind") == "request").select(*L.REQUEST_COLUMNS)
-
+    return requests_of(_lines(spark, tables_dir))
 
 
 def ingested_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _lines(spark, tables_dir).filter(F.col("kind") == "rejected").select(*REJECTED_COLUMNS)
+    return rejects_of(_lines(spark, tables_dir))

@@ -5,20 +5,22 @@ lateness bound, or whose offset is malformed, are dropped by a per-row
 filter, so the kept set does not depend on batching or restarts.  The
 watermark runs on the wall-clock ``ts`` read as UTC and trails by the lateness
 bound plus the widest spread of server offsets, so no kept row is ever behind
-it.  Results are appended by file sinks with checkpoints (exactly once).
-
-When the input ends (an ``availableNow`` run), the groups still open in the
-state store are finished by :func:`flush`: the same aggregation as a batch
-over the clients whose rows reach the final watermark, minus what the stream
-already emitted.  The table of a job is the sink plus its flush folder.
+it.  A row dated well after its arrival, from a server with a wrong clock,
+would push the watermark past good rows: the stream leaves such rows out, and
+they are counted from the stored requests instead.
+
+Results are appended by one file sink with a checkpoint, each once, also
+across restarts.  Groups still open when the input ends (an ``availableNow``
+run) are not written: the returned table adds them from the stored requests,
+and the run that sees them close writes them.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -57,9 +59,11 @@ REQUEST_SCHEMA = StructType(
 LATENESS_S = 7200
 # Server offsets run from -12:00 to +14:00.
 OFFSET_SPREAD_S = 26 * 3600
+# Rows dated further after their arrival than this come from a wrong clock.
+AHEAD_S = 3600
 
 
-def read_request_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_request_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Parquet request files under ``path`` as a stream, oldest file first."""
     return (
         spark.readStream.schema(REQUEST_SCHEMA)
@@ -73,18 +77,19 @@ def read_request_batch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def kept_requests(requests: DataFrame, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Rows at most ``lateness_s`` late, with ``event_time``: the wall clock read as UTC."""
+    """Rows at most ``lateness_s`` late, with ``event_time`` (the wall clock read as UTC) and ``ahead`` (a wrong clock)."""
     u = with_utc_time(requests)
     delay_us = F.unix_micros("received_at") - ntz_micros("utc_ts")
     return (
         u.filter(delay_us <= F.lit(lateness_s * 1_000_000))
         .withColumn("event_time", F.timestamp_micros(ntz_micros("ts")))
+        .withColumn("ahead", delay_us < F.lit(-AHEAD_S * 1_000_000))
         .drop("utc_ts")
     )
 
 
 def _watermarked(df: DataFrame, lateness_s: int) -> DataFrame:
-    return df.withWatermark("event_time", f"{lateness_s + OFFSET_SPREAD_S} seconds")
+    return df.filter(~F.col("ahead")).withWatermark("event_time", f"{lateness_s + OFFSET_SPREAD_S + AHEAD_S} seconds")
 
 
 def _to_ntz(c):
@@ -120,7 +125,7 @@ def live_sessions(requests: DataFrame, rules: Rules = DEFAULT_RULES, lateness_s:
 
 
 def batch_sessions(kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The same sessions computed over stored kept rows, for the flush."""
+    """The same sessions computed over stored kept rows."""
     s = S.sessionize(S.drop_monitors(kept, rules), rules)
     return s.groupBy(*S.KEY).agg(*_session_aggs(rules)).drop("session_number")
 
@@ -129,29 +134,21 @@ def candidate_alerts(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return sessions.filter(is_candidate(rules)).select(*ALERT_COLUMNS)
 
 
-def hourly_hits(requests: DataFrame, lateness_s: int = LATENESS_S, streaming: bool = True) -> DataFrame:
+def hourly_hits(kept: DataFrame) -> DataFrame:
     """Hits per hour of ts and status class, monitors included."""
-    kept = kept_requests(requests, lateness_s).withColumn("status_class", status_class("status"))
-    if streaming:
-        kept = _watermarked(kept, lateness_s)
     return (
-        kept.groupBy(F.window("event_time", "1 hour"), "status_class")
+        kept.withColumn("status_class", status_class("status"))
+        .groupBy(F.window("event_time", "1 hour"), "status_class")
         .agg(F.count(F.lit(1)).alias("hits"))
         .select(_to_ntz("window.start").alias("window_start"), "status_class", "hits")
     )
 
 
-def listed_hourly_hits(
-    requests: DataFrame, listings: DataFrame, rules: Rules = DEFAULT_RULES,
-    lateness_s: int = LATENESS_S, streaming: bool = True,
-) -> DataFrame:
-    """Hourly hits of addresses listed in a configured zone (stream joined to the listing table)."""
-    listed = B.listed_ips(listings, rules)
-    kept = kept_requests(requests, lateness_s).join(listed, "ip", "left_semi")
-    if streaming:
-        kept = _watermarked(kept, lateness_s)
+def listed_hourly_hits(kept: DataFrame, listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Hourly hits of addresses listed in a configured zone."""
     return (
-        kept.groupBy("ip", F.window("event_time", "1 hour"))
+        kept.join(B.listed_ips(listings, rules), "ip", "left_semi")
+        .groupBy("ip", F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("hits"))
         .select("ip", _to_ntz("window.start").alias("window_start"), "hits")
     )
@@ -184,123 +181,67 @@ def final_watermark_us(progress: dict | None) -> int | None:
     return int(t.timestamp() * 1_000_000)
 
 
-def flush(
-    spark: SparkSession,
-    emitted: DataFrame,
-    finished: DataFrame,
-    keys: list[str],
-    flush_dir: str,
-) -> DataFrame:
-    """Write the rows of ``finished`` that the stream has not emitted to ``flush_dir`` (a new folder)."""
-    cond = None
-    for k in keys:
-        term = finished[k].eqNullSafe(emitted[k])
-        cond = term if cond is None else cond & term
-    rest = finished.join(emitted, cond, "left_anti")
-    rest.write.parquet(flush_dir)
-    return spark.read.parquet(flush_dir)
-
-
-def stream_table(spark: SparkSession, sink_dir: str, flush_dir: str, keys: list[str], schema) -> DataFrame:
-    """A job's table: the sink rows plus flushed rows the sink does not hold."""
-    emitted = spark.read.schema(schema).parquet(sink_dir)
-    flushed = spark.read.schema(schema).parquet(flush_dir)
-    cond = None
-    for k in keys:
-        term = flushed[k].eqNullSafe(emitted[k])
-        cond = term if cond is None else cond & term
-    return emitted.unionByName(flushed.join(emitted, cond, "left_anti"))
-
-
-def run_job(
-    spark: SparkSession,
-    stream: DataFrame,
-    batch: Callable[[int | None], DataFrame],
-    keys: list[str],
-    columns: list[str],
-    out_dir: str,
-) -> DataFrame:
-    """Run a streaming aggregation to the end of its input, flush open groups, return the table.
+def _without(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose keys, nulls included, are not in ``other``."""
+    return df.join(other, reduce(Column.__and__, (df[k].eqNullSafe(other[k]) for k in keys)), "left_anti")
 
-    ``batch(watermark_us)`` computes the same result over stored rows; it may
-    restrict itself to groups at or after the watermark.
-    """
-    # Each run flushes into its own folder; the table of this run is the sink
-    # plus this folder.
-    sink, ckpt = f"{out_dir}/sink", f"{out_dir}/_checkpoint"
-    fl = f"{out_dir}/flush-{uuid.uuid4().hex[:12]}"
-    progress = run_available(stream.select(*columns), sink, ckpt)
-    emitted = spark.read.parquet(sink) if _has_rows_folder(spark, sink) else None
-    finished = batch(final_watermark_us(progress)).select(*columns)
-    if emitted is None:
-        emitted = finished.limit(0)
-    flush(spark, emitted, finished, keys, fl)
-    schema = finished.schema
-    return stream_table(spark, sink, fl, keys, schema)
-
-
-def _has_rows_folder(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
-def _recent_clients(kept: DataFrame, watermark_us: int | None, gap_s: int) -> DataFrame:
-    if watermark_us is None:
-        return kept
-    cutoff = F.timestamp_micros(F.lit(watermark_us - gap_s * 1_000_000))
-    recent = kept.filter(F.col("event_time") >= cutoff).select("ip", "agent").distinct()
-    cond = (kept["ip"] == recent["ip"]) & kept["agent"].eqNullSafe(recent["agent"])
-    return kept.join(recent, cond, "left_semi")
 
+def run_job(spark: SparkSession, results: DataFrame, out_dir: str) -> tuple[DataFrame, Column]:
+    """Run a streaming aggregation to the end of its input.
 
-def streaming_sessions(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Finished sessions of the request stream, each once: (ip, agent, start_ts, end_ts, hits)."""
-    stream = live_sessions(read_request_stream(spark, source_dir), rules)
+    Returns all that its sink holds, and the condition for stored rows that
+    may belong to a group that is still open.
+    """
+    sink = f"{out_dir}/sink"
+    progress = run_available(results, sink, f"{out_dir}/_checkpoint")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
+    written = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    emitted = spark.read.schema(results.schema).parquet(sink) if written else spark.createDataFrame([], results.schema)
+    watermark = final_watermark_us(progress) or 0
+    # A session can reach one gap, an hourly group one hour behind the watermark.
+    return emitted, F.col("event_time") >= F.timestamp_micros(F.lit(watermark - 7200 * 1_000_000))
+
+
+def _session_job(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    client = ["ip", "agent"]
+    emitted, maybe_open = run_job(spark, finish(live_sessions(read_request_stream(spark, source_dir), rules)), out_dir)
+    kept = kept_requests(read_request_batch(spark, source_dir))
+    ahead = kept.filter("ahead").select(*client).distinct()
+    again = kept.filter(F.col("ahead") | maybe_open).select(*client).distinct()
+    rows = kept.join(again, reduce(Column.__and__, (kept[k].eqNullSafe(again[k]) for k in client)), "left_semi")
+    # A row from a wrong clock can reach into any session of its client, so these are taken from the stored rows.
+    final = _without(emitted, ahead, client)
+    rest = finish(batch_sessions(rows.drop("event_time", "ahead"), rules))
+    return final.unionByName(_without(rest, final, [*client, "start_ts"]))
+
+
+def _hourly_job(spark: SparkSession, source_dir: str, out_dir: str, count: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
+    stream = _watermarked(kept_requests(read_request_stream(spark, source_dir)), LATENESS_S)
+    emitted, maybe_open = run_job(spark, count(stream), out_dir)
+    kept = kept_requests(read_request_batch(spark, source_dir))
+    rest = _without(count(kept.filter(~F.col("ahead") & maybe_open)), emitted, keys)
+    parts = emitted.unionByName(rest).unionByName(count(kept.filter("ahead")))
+    return parts.groupBy(*keys).agg(F.sum("hits").alias("hits"))
 
-    def batch(wm):
-        rows = kept_requests(read_request_batch(spark, source_dir))
-        rows = _recent_clients(rows, wm, rules.session_gap_s).drop("event_time")
-        return batch_sessions(rows, rules)
 
-    return run_job(spark, stream, batch, ["ip", "agent", "start_ts"], SESSION_COLUMNS, out_dir)
+def streaming_sessions(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Sessions of the request stream, each once: (ip, agent, start_ts, end_ts, hits)."""
+    return _session_job(spark, source_dir, out_dir, rules, lambda s: s.select(*SESSION_COLUMNS))
 
 
 def streaming_candidate_alerts(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One alert per candidate session of the request stream."""
-    stream = candidate_alerts(live_sessions(read_request_stream(spark, source_dir), rules), rules)
-
-    def batch(wm):
-        rows = kept_requests(read_request_batch(spark, source_dir))
-        rows = _recent_clients(rows, wm, rules.session_gap_s).drop("event_time")
-        return candidate_alerts(batch_sessions(rows, rules), rules)
-
-    return run_job(spark, stream, batch, ["ip", "agent", "start_ts"], ALERT_COLUMNS, out_dir)
+    return _session_job(spark, source_dir, out_dir, rules, lambda s: candidate_alerts(s, rules))
 
 
 def streaming_hourly_hits(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     """Hourly hits by status class of the request stream."""
-    stream = hourly_hits(read_request_stream(spark, source_dir))
-
-    def batch(wm):
-        rows = read_request_batch(spark, source_dir)
-        if wm is not None:
-            # Hours that closed before the final watermark were emitted by the stream.
-            rows = rows.filter(ntz_micros("ts") >= F.lit(wm - 2 * 3600 * 1_000_000))
-        return hourly_hits(rows, streaming=False)
-
-    return run_job(spark, stream, batch, ["window_start", "status_class"], HOURLY_COLUMNS, out_dir)
+    return _hourly_job(spark, source_dir, out_dir, hourly_hits, ["window_start", "status_class"]).select(*HOURLY_COLUMNS)
 
 
 def streaming_blocklisted_hits(
     spark: SparkSession, source_dir: str, listings: DataFrame, out_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Hourly hits of blocklisted addresses in the request stream."""
-    stream = listed_hourly_hits(read_request_stream(spark, source_dir), listings, rules)
-
-    def batch(wm):
-        return listed_hourly_hits(read_request_batch(spark, source_dir), listings, rules, streaming=False)
-
-    return run_job(spark, stream, batch, ["ip", "window_start"], LISTED_HOURLY_COLUMNS, out_dir)
+    count = lambda kept: listed_hourly_hits(kept, listings, rules)
+    return _hourly_job(spark, source_dir, out_dir, count, ["ip", "window_start"]).select(*LISTED_HOURLY_COLUMNS)

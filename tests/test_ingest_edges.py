@@ -62,9 +62,7 @@ def test_only_log_files_count(spark):
     assert L.parse_access_log(df).count() == 0 and L.rejected_lines(df).count() == 0
 
 
-@pytest.mark.parametrize("max_broadcast_splits", [L.MAX_BROADCAST_SPLITS, 0])
-def test_file_line_numbers_survive_many_splits(spark, max_broadcast_splits):
-    # 0 forces the shuffled join of the split table.
+def test_file_line_numbers_survive_many_splits(spark):
     folder = tempfile.mkdtemp(prefix="crawlwatch-logs-")
     rnd = random.Random(5)
     expected = []
@@ -79,9 +77,13 @@ def test_file_line_numbers_survive_many_splits(spark, max_broadcast_splits):
         out.write(GOOD + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     try:
-        got = L.read_logs(spark, folder, max_broadcast_splits).collect()
+        lines = L.read_logs(spark, folder)
+        # More cores, as when executors join, cut the files in other places.
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "64")
+        got = lines.collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
     assert sorted(tuple(r) for r in got) == sorted(expected)
 
 
@@ -183,14 +185,66 @@ def test_agent_groups_match_union_find(spark):
     assert got == want
 
 
-def test_agent_chain_settles_or_raises(spark):
+def test_long_agent_chain_settles_in_few_rounds(spark, monkeypatch):
     # Address i shares agent i with address i - 1 and agent i + 1 with address i + 1: one long chain.
-    n = 12
-    edges = spark.createDataFrame(
-        [(f"10.0.0.{i:02d}", f"a{i}") for i in range(n)] + [(f"10.0.0.{i:02d}", f"a{i + 1}") for i in range(n)],
-        "ip string, agent string",
-    )
+    from crawlwatch.operators import components
+
+    n, rounds = 1000, []
+    real = components._signature
+    monkeypatch.setattr(components, "_signature", lambda e: rounds.append(1) or real(e))
+    edges = spark.createDataFrame([(f"10.0.{i:04d}", f"a{j}") for i in range(n) for j in (i, i + 1)], "ip string, agent string")
     got = {r.ip: r.group_ip for r in GR.connected_ips(edges).collect()}
-    assert got == {f"10.0.0.{i:02d}": "10.0.0.00" for i in range(n)}
-    with pytest.raises(RuntimeError):
-        GR.connected_ips(edges, max_rounds=2)
+    assert got == {f"10.0.{i:04d}": "10.0.0000" for i in range(n)}
+    assert len(rounds) <= 24
+
+
+def test_unicode_line_ends_are_ordinary_characters(spark):
+    escaped = '10.0.0.1 - - [01/Mar/2025:10:11:12 +0530] "GET /\\\u2028 HTTP/1.1" 200 1 "-" "a"'
+    df = lines_df(spark, [GOOD + "\u2028", escaped])
+    assert [r.line_no for r in L.parse_access_log(df).collect()] == [2]
+    assert [(r.line_no, r.reason) for r in L.rejected_lines(df).collect()] == [(1, "format")]
+
+
+def _folder_of(lines, name="web-access.log"):
+    folder = tempfile.mkdtemp(prefix="crawlwatch-logs-")
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+        out.writelines(line + "\n" for line in lines)
+    return folder
+
+
+@pytest.mark.parametrize("lines, good, bad", [([GOOD] * 3, 3, 0), (["garbage"] * 2, 0, 2), ([], 0, 0)])
+def test_ingest_of_only_good_or_only_bad_lines(spark, lines, good, bad):
+    from crawlwatch.plans import ingest
+
+    out = os.path.join(tempfile.mkdtemp(prefix="crawlwatch-out-"), "run")
+    requests = ingest.ingest_logs(spark, _folder_of(lines), out)
+    assert requests.columns == L.REQUEST_COLUMNS and requests.count() == good
+    assert ingest.ingested_rejects(spark, out).count() == bad
+
+
+def test_log_files_that_readers_pass_over_raise(spark):
+    with pytest.raises(ValueError, match="begin with"):
+        L.read_logs(spark, _folder_of([GOOD], "_web-access.log"))
+
+
+def test_attempt_without_marker_is_not_read(spark):
+    """A batch stopped between moving its files and its marker is written again; its lines count once."""
+    import shutil
+
+    from crawlwatch.streaming import files as SF
+
+    inbox, out = _folder_of([GOOD] * 5 + ["garbage"]), os.path.join(tempfile.mkdtemp(prefix="crawlwatch-out-"), "t")
+    SF.ingest_new_files(spark, inbox, out)
+    batch = os.path.join(out, "lines", "batch=0")
+    (attempt,) = os.listdir(batch)
+    shutil.copytree(os.path.join(batch, attempt), os.path.join(batch, "attempt=stopped"), ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
+    assert SF.ingested_requests(spark, out).count() == 5
+    assert SF.ingested_rejects(spark, out).count() == 1
+
+
+def test_report_lines_keep_line_feeds_inside_quotes(spark):
+    rows = spark.createDataFrame([("a", 'x\ny "z"'), ("b", None), ("c", "")], "k string, v string")
+    out = os.path.join(tempfile.mkdtemp(prefix="crawlwatch-csv-"), "report")
+    LK.write_report(rows, out)
+    lines = LK.read_report_lines(spark, out).select(LK.first_field("line", ",").alias("k"), "line")
+    assert sorted(map(tuple, lines.collect())) == [("a", 'a,"x\ny ""z"""'), ("b", "b,"), ("c", 'c,""')]

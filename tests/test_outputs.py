@@ -22,12 +22,11 @@ def python_line(values, sep, quote_all):
     return sep.join(out)
 
 
-@pytest.mark.parametrize("sep,quote_all", [(",", False), (" ", False), (" ", True), (",", True)])
-def test_report_round_trip_lines(spark, sep, quote_all):
+def test_report_round_trip_lines(spark):
     d = os.path.join(data_root(), "odd")
     rows = Q.possible_crawler_ips(spark, d).collect()
-    want = sorted(python_line(list(r), sep, quote_all) for r in rows)
-    got = sorted(r.line for r in Q.write_report_roundtrip(spark, d, sep=sep, quote_all=quote_all).collect())
+    want = sorted((r.ip, s, q, python_line(list(r), s, q)) for r in rows for s in (",", " ") for q in (False, True))
+    got = sorted(map(tuple, Q.write_report_roundtrip(spark, d).collect()))
     assert got == want
 
 

@@ -65,16 +65,3 @@ def test_session_table_never_sorts_requests_of_a_client(spark):
         # Every window is over the per-bucket rollup, ordered by bucket.
         order = re.search(r"windowspecdefinition\((.*?), specifiedwindowframe", line).group(1)
         assert "_bucket" in order and "_us" not in order and "ts#" not in order, line
-
-
-def test_small_scan_is_spread_and_large_one_left_alone(spark):
-    from crawlwatch.spark import spread_small_scan
-
-    d = os.path.join(data_root(), "sf0.001")
-    lines = spark.read.parquet(os.path.join(d, "log_lines.parquet"))
-    spread = spread_small_scan(lines)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, lines.collect()))
-    # Over the byte bound the scan keeps its own splits and no shuffle is added.
-    kept = spread_small_scan(lines, max_bytes=0)
-    assert "Exchange" not in plan_of(kept)
