@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation for HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
 # Accuracy parameter of percentile_approx: rank error about 1/accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -28,11 +26,6 @@ def distinct_per_group(df: DataFrame, group: str, col: str, name: str) -> DataFr
     )
 
 
-def sketch_distinct_per_group(df: DataFrame, group: str, col: str, name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` per ``group``: fixed memory per group."""
-    return df.groupBy(group).agg(F.approx_count_distinct(col, rsd).cast("double").alias(name))
-
-
 def approx_distinct_ips_per_agent(requests: DataFrame) -> DataFrame:
     """Distinct addresses per non-null agent, monitors included, within the required 5%."""
     return distinct_per_group(requests.filter(F.col("agent").isNotNull()), "agent", "ip", "ips_estimate")

@@ -31,14 +31,12 @@ def session_profiles(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 def session_measures(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per non-monitor session: duration, hits, blank-referer hits, error hits, bytes, distinct requests.
 
-    Additive measures come from one rollup per (client, bucket); distinct
-    requests from a rollup per (client, bucket, request) counted per session.
-    Both are joined on the session key, so requests are never shuffled one by one.
+    One rollup per (client, bucket, request) feeds every measure, so requests
+    are read once.  Null request lines count as hits but not as requests.
     """
-    rows = drop_monitors(requests, rules)
-    base = session_rollup(
-        rows,
-        [],
+    per_request = session_rollup(
+        drop_monitors(requests, rules),
+        ["request"],
         [
             F.min("ts").alias("_start"),
             F.max("ts").alias("_end"),
@@ -47,22 +45,16 @@ def session_measures(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
             F.count_if(F.col("status") >= 400).alias("_errors"),
             F.sum("bytes").alias("_bytes"),
         ],
-        [
-            F.timestamp_diff("SECOND", F.min("_start"), F.max("_end")).alias("duration_s"),
-            F.sum("_hits").cast("bigint").alias("hits"),
-            F.sum("_blank").cast("bigint").alias("blank_hits"),
-            F.sum("_errors").cast("bigint").alias("error_hits"),
-            F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
-        ],
+        [F.min("_start").alias("_start"), F.max("_end").alias("_end"), *(F.sum(c).alias(c) for c in ("_hits", "_blank", "_errors", "_bytes"))],
         rules,
     )
-    # Numbering must see every request of a session, so null request lines
-    # stay in the rollup and are left out only when counting.
-    distinct = session_rollup(
-        rows, ["request"], [F.count(F.lit(1)).alias("_n")], [F.sum("_n").alias("_m")], rules
-    ).groupBy(*KEY).agg(F.count("request").alias("distinct_requests"))
-    return join_sessions(base, distinct, "left").withColumn(
-        "distinct_requests", F.coalesce(F.col("distinct_requests"), F.lit(0)).cast("bigint")
+    return per_request.groupBy(*KEY).agg(
+        F.timestamp_diff("SECOND", F.min("_start"), F.max("_end")).alias("duration_s"),
+        F.sum("_hits").cast("bigint").alias("hits"),
+        F.sum("_blank").cast("bigint").alias("blank_hits"),
+        F.sum("_errors").cast("bigint").alias("error_hits"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        F.count("request").alias("distinct_requests"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crawlwatch.functions import contains_any, ntz_micros, matches_any
 from crawlwatch.rules import DEFAULT_RULES, Rules
-from crawlwatch.spark import cut_lineage
+from crawlwatch.spark import cut_lineage, store
 
 KEY = ["ip", "agent", "session_number"]
 # Null-free stand-ins for the agent, so that plain equality joins and hash
@@ -106,6 +106,7 @@ def gap_counts(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str
         .groupBy(*CLIENT, "_bucket", "_us")
         .agg(F.count(F.lit(1)).alias("_k"))
     )
+    times = store(times, "request-times")  # read twice below
     local = Window.partitionBy("ip", _AK, _AN, "_bucket").orderBy("_us")
     times = times.withColumn("_local_gap", F.col("_us") - F.lag("_us").over(local))
     last = times.groupBy("ip", _AK, _AN, "_bucket").agg(F.max("_us").alias("_last_us"))
@@ -277,14 +278,16 @@ def session_rollup(requests: DataFrame, by: list[str], aggs: list, merges: list,
     """Aggregate requests per (session, *by) through a per-(client, bucket, *by) rollup.
 
     ``aggs`` aggregate requests within a bucket; ``merges`` combine the bucket
-    results of one session.  Only the rollup is joined to the bucket numbers,
-    so requests themselves are never shuffled; the numbering reads the client
-    and time columns only.  ``requests`` must hold every request of each
+    results of one session.  The rollup also keeps each bucket's first and last
+    time and is stored, so that sessions are numbered from it: requests are
+    read once and never shuffled one by one.  ``requests`` must hold every request of each
     client it holds at all (filter whole clients only, such as monitors),
     because sessions are numbered over exactly these rows.
     """
-    b = _with_client_keys(bucketed(requests, rules).groupBy(*CLIENT, "_bucket", *by).agg(*aggs))
-    nums = _with_client_keys(bucket_sessions(requests, rules)).select(
+    times = [F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us")]
+    b = store(_with_client_keys(bucketed(requests, rules).groupBy(*CLIENT, "_bucket", *by).agg(*times, *aggs)), "session-rollup")
+    buckets = b.groupBy(*CLIENT, "_bucket").agg(F.min("_first_us").alias("_first_us"), F.max("_last_us").alias("_last_us"))
+    nums = _with_client_keys(number_buckets(buckets, rules)).select(
         F.col("ip").alias("_n_ip"), F.col(_AK).alias("_n_ak"), F.col(_AN).alias("_n_an"),
         F.col("_bucket").alias("_n_bucket"), "session_number",
     )

@@ -65,3 +65,19 @@ def test_session_table_never_sorts_requests_of_a_client(spark):
         # Every window is over the per-bucket rollup, ordered by bucket.
         order = re.search(r"windowspecdefinition\((.*?), specifiedwindowframe", line).group(1)
         assert "_bucket" in order and "_us" not in order and "ts#" not in order, line
+
+
+@pytest.mark.parametrize("name", ["request_counts", "referer_counts", "session_profiles", "session_gap_histogram"])
+def test_requests_are_rolled_up_once(spark, monkeypatch, name):
+    """The one scan of requests is the one that fills the stored rollup."""
+    from crawlwatch.operators import sessions as S
+
+    scans, real = [], S.store
+
+    def counted(df, *args):
+        scans.append(plan_of(df).count("requests.parquet"))
+        return real(df, *args)
+
+    monkeypatch.setattr(S, "store", counted)
+    df = getattr(Q, name)(spark, os.path.join(data_root(), "sf0.001"))
+    assert scans == [1] and "requests.parquet" not in plan_of(df)

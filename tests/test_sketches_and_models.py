@@ -66,13 +66,30 @@ def test_every_session_in_exactly_one_cluster(spark, d):
     assert sizes.filter("n != s").count() == 0
 
 
-def test_sketch_helper_on_a_large_group(spark, d):
-    from crawlwatch.operators.approx import sketch_distinct_per_group
-
-    req = table(spark, d, "requests").withColumn("whole", F.lit("all"))
-    exact = req.select("ip").distinct().count()
-    (row,) = sketch_distinct_per_group(req, "whole", "ip", "ips").collect()
-    assert exact >= 100 and abs(row.ips - exact) <= 0.05 * exact
+def test_bots_that_no_rule_catches_share_a_cluster(spark):
+    """Made-up traffic: people read a few pages; one bot family probes 40 missing pages at a steady pace."""
+    import datetime as dt
+    import random
+
+    from crawlwatch.operators import models
+
+    rnd, rows, t0 = random.Random(3), [], dt.datetime(2025, 3, 1)
+    for i in range(300):
+        at = t0 + dt.timedelta(minutes=rnd.randint(0, 9000))
+        for _ in range(rnd.randint(1, 8)):
+            at += dt.timedelta(seconds=rnd.randint(5, 300))
+            rows.append((f"10.1.0.{i}", "browser", at, f"GET /p{rnd.randint(0, 9)} HTTP/1.1", 200, 10, "http://shop.example/"))
+    for i in range(25):
+        at = t0 + dt.timedelta(minutes=rnd.randint(0, 9000))
+        for k in range(40 + i % 5):
+            at += dt.timedelta(seconds=20)
+            rows.append((f"10.2.0.{i}", "browser", at, f"GET /old{k} HTTP/1.1", 404, 0, "http://shop.example/"))
+    requests = spark.createDataFrame(
+        rows, "ip string, agent string, ts timestamp_ntz, request string, status int, bytes bigint, referer string"
+    )
+    clusters = models.session_clusters(models.session_features(requests))
+    bots = clusters.where("ip LIKE '10.2.%'").groupBy("cluster", "cluster_size").count().orderBy(F.desc("count")).first()
+    assert bots["count"] >= 20 and bots["count"] >= 0.8 * bots.cluster_size
 
 
 def test_scale_settings_grow_with_input():
