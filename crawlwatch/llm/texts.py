@@ -34,6 +34,7 @@ def map_slices(df: DataFrame, column: str, work: Callable[[pa.RecordBatch], pa.R
         for batch in batches:
             for part in slices(batch, column):
                 yield work(part)
+            pa.default_memory_pool().release_unused()  # workers live on, and executors share their memory with them
 
     return df.mapInArrow(task, schema)
 
