@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlwatch.functions import status_class
+from crawlwatch.functions import matches_any, status_class
 from crawlwatch.functions.text import ntz_micros
 from crawlwatch.operators.sessions import (
     KEY,
@@ -14,9 +14,10 @@ from crawlwatch.operators.sessions import (
     join_sessions,
     number_buckets,
     session_rollup,
-    sessionized_requests,
+    session_table,
     gap_counts,
 )
+from crawlwatch.operators.signals import candidate_table
 from crawlwatch.rules import DEFAULT_RULES, Rules
 
 
@@ -29,7 +30,7 @@ def session_profiles(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def session_measures(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per non-monitor session: duration, hits, blank-referer hits, error hits, bytes, distinct requests.
+    """Per non-monitor session: duration, hits, blank-referer hits, error hits, bytes, distinct requests, robots and trap.
 
     One rollup per (client, bucket, request) feeds every measure, so requests
     are read once.  Null request lines count as hits but not as requests.
@@ -55,6 +56,8 @@ def session_measures(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         F.sum("_errors").cast("bigint").alias("error_hits"),
         F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
         F.count("request").alias("distinct_requests"),
+        F.max(F.coalesce(F.col("request") == F.lit(rules.robots_request), F.lit(False))).alias("robots"),
+        F.max(matches_any("request", [rules.candidate_trap])).alias("trap"),
     )
 
 
@@ -248,3 +251,55 @@ def country_candidates(candidates: DataFrame, owners_by_ip: DataFrame) -> DataFr
         .groupBy("cc")
         .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("ip").alias("ips"))
     )
+
+
+def threshold_curve(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What every threshold on hits and on blank-referer hits would flag.
+
+    One row per ``measure`` and ``threshold``, for each value that a session
+    has and for the limit in force.  ``flagged`` sessions lie above it;
+    ``confirmed`` ones also fetched robots.txt or a trap.
+    ``confirmed_share`` and ``recall`` are null where nothing is there to
+    share out.  Sessions are first counted per value: the different values of
+    a measure add up to no more than all hits, so few rows are put in order.
+    """
+    confirmed = F.col("robots") | F.col("trap")
+    measures = {"hits": rules.max_hits, "blank_hits": rules.max_blank_hits}
+    values = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("threshold")) for m in measures))
+    in_force = F.array(*(F.struct(F.lit(m).alias("measure"), F.lit(v).cast("bigint").alias("threshold")) for m, v in measures.items()))
+    rows = sessions.select(confirmed.alias("sure"), F.inline(values)).unionByName(
+        sessions.sparkSession.range(1).select(F.lit(None).cast("boolean").alias("sure"), F.inline(in_force))
+    )
+    counts = rows.groupBy("measure", "threshold").agg(F.count("sure").alias("n"), F.count_if("sure").alias("sure"))
+    measure = Window.partitionBy("measure")
+    above = measure.orderBy(F.col("threshold").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    curve = counts.select(
+        "measure",
+        "threshold",
+        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("flagged"),
+        F.coalesce(F.sum("sure").over(above), F.lit(0)).alias("confirmed"),
+        F.sum("sure").over(measure).alias("_all"),
+    )
+    share = F.try_divide(F.col("confirmed").cast("double"), F.col("flagged"))
+    recall = F.try_divide(F.col("confirmed").cast("double"), F.col("_all"))
+    return curve.select("measure", "threshold", "flagged", "confirmed", share.alias("confirmed_share"), recall.alias("recall"))
+
+
+def cross_site_crawlers(log_requests: DataFrame, requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Addresses with candidate sessions at two sites, and how long the first could have warned the second.
+
+    Sessions are formed on UTC time for each site alone; an address may use
+    other agents at the other site.  ``lead_s`` is negative when the second
+    site (``requests``) saw the crawler first.
+    """
+
+    def seen(site: DataFrame, name: str) -> DataFrame:
+        sessions = session_table(with_utc_time(site).withColumn("ts", F.col("utc_ts")), rules)
+        return candidate_table(sessions, rules).groupBy("ip").agg(
+            F.count(F.lit(1)).alias(f"{name}_sessions"), F.min("start_ts").alias(f"{name}_first")
+        )
+
+    lead = (ntz_micros("request_first") - ntz_micros("log_first")) / 1_000_000
+    return seen(log_requests, "log").join(seen(requests, "request"), "ip").select(
+        "ip", "log_sessions", "request_sessions", "log_first", "request_first", lead.alias("lead_s")
+    )

@@ -76,18 +76,17 @@ def sessionize(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str
     Each request joins the number of its (client, bucket); extra columns of
     ``requests`` are kept.
     """
-    rows = _with_client_keys(bucketed(requests, rules, time_col))
-    nums = _with_client_keys(bucket_sessions(requests, rules, time_col)).select(
-        F.col("ip").alias("_n_ip"), F.col(_AK).alias("_n_ak"), F.col(_AN).alias("_n_an"),
-        F.col("_bucket").alias("_n_bucket"), "session_number",
-    )
-    cond = (
-        (F.col("ip") == F.col("_n_ip"))
-        & (F.col(_AK) == F.col("_n_ak"))
-        & (F.col(_AN) == F.col("_n_an"))
-        & (F.col("_bucket") == F.col("_n_bucket"))
-    )
-    return rows.join(nums, cond, "inner").drop("_n_ip", "_n_ak", "_n_an", "_n_bucket", "_us", "_bucket", _AK, _AN)
+    return join_buckets(requests, bucket_sessions(requests, rules, time_col).drop("_first_us", "_last_us"), rules, time_col)
+
+
+def join_buckets(requests: DataFrame, buckets: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str = "ts") -> DataFrame:
+    """Requests with the further columns of their (ip, agent, _bucket) row in ``buckets``; others are dropped."""
+    return _join_buckets(_with_client_keys(bucketed(requests, rules, time_col)), buckets).drop("_us", "_bucket", _AK, _AN)
+
+
+def _join_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    keys = ["ip", _AK, _AN, "_bucket"]
+    return rows.join(_with_client_keys(buckets).drop("agent"), keys).select(*rows.columns, *[c for c in buckets.columns if c not in [*CLIENT, "_bucket"]])
 
 
 def gap_counts(requests: DataFrame, rules: Rules = DEFAULT_RULES, time_col: str = "ts") -> DataFrame:
@@ -159,15 +158,15 @@ def _any(cond):
     return F.max(F.coalesce(cond, F.lit(False)))
 
 
-def bucket_rollup(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Non-monitor requests rolled up per (ip, agent, bucket) with every session rule as a column.
+def bucket_rollup(requests: DataFrame, rules: Rules = DEFAULT_RULES, monitors: bool = False) -> DataFrame:
+    """Requests, without monitors unless asked for, rolled up per (ip, agent, bucket) with every session rule as a column.
 
     All columns merge across buckets (min, max, sum, any), so rollups of
     disjoint sets of buckets, such as one per day, can be stored and unioned.
     Buckets are aligned to the epoch and a day is a whole number of them
     whenever the gap divides a day (as 30 minutes does).
     """
-    rows = bucketed(drop_monitors(requests, rules), rules)
+    rows = bucketed(requests if monitors else drop_monitors(requests, rules), rules)
     req = F.col("request")
     return rows.groupBy(*CLIENT, "_bucket").agg(
         F.min("_us").alias("_first_us"),
@@ -202,8 +201,8 @@ def sessions_from_buckets(buckets: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     )
 
 
-def session_table(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per non-monitor session with its times, counts, first referer and rule flags.
+def session_table(requests: DataFrame, rules: Rules = DEFAULT_RULES, monitors: bool = False) -> DataFrame:
+    """One row per session with its times, counts, first referer and rule flags; no monitors unless asked for.
 
     Requests are first rolled up per (client, bucket) with every rule as a
     column; buckets are numbered into sessions and rolled up again per
@@ -211,7 +210,21 @@ def session_table(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     second reuses the first's partitioning by client.  Monitors are whole
     clients, so removing them first leaves every other session unchanged.
     """
-    return sessions_from_buckets(bucket_rollup(requests, rules), rules)
+    return sessions_from_buckets(bucket_rollup(requests, rules, monitors), rules)
+
+
+def session_buckets(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """(ip, agent, _bucket, session_number) of every non-monitor bucket, with its session's counts and flags.
+
+    Joined back to the requests by :func:`join_buckets`, it selects the
+    requests of some sessions.  It is stored, so that the requests are rolled
+    up once however often it is used.
+    """
+    session = Window.partitionBy(*KEY)
+    totals = [F.sum(c).over(session).cast("bigint").alias(c) for c in ("hits", "blank_hits")]
+    flags = [F.max(c).over(session).alias(c) for c in ("robots", "trap", "probe")]
+    numbered = number_buckets(bucket_rollup(requests, rules), rules)
+    return store(numbered.select(*CLIENT, "_bucket", "session_number", *totals, *flags), "session-buckets")
 
 
 SESSION_TABLE_COLUMNS = [
@@ -287,14 +300,5 @@ def session_rollup(requests: DataFrame, by: list[str], aggs: list, merges: list,
     times = [F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us")]
     b = store(_with_client_keys(bucketed(requests, rules).groupBy(*CLIENT, "_bucket", *by).agg(*times, *aggs)), "session-rollup")
     buckets = b.groupBy(*CLIENT, "_bucket").agg(F.min("_first_us").alias("_first_us"), F.max("_last_us").alias("_last_us"))
-    nums = _with_client_keys(number_buckets(buckets, rules)).select(
-        F.col("ip").alias("_n_ip"), F.col(_AK).alias("_n_ak"), F.col(_AN).alias("_n_an"),
-        F.col("_bucket").alias("_n_bucket"), "session_number",
-    )
-    cond = (
-        (F.col("ip") == F.col("_n_ip"))
-        & (F.col(_AK) == F.col("_n_ak"))
-        & (F.col(_AN) == F.col("_n_an"))
-        & (F.col("_bucket") == F.col("_n_bucket"))
-    )
-    return b.join(nums, cond, "inner").groupBy(*KEY, *by).agg(*merges)
+    nums = number_buckets(buckets, rules).drop("_first_us", "_last_us")
+    return _join_buckets(b, nums).groupBy(*KEY, *by).agg(*merges)

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from crawlwatch.operators.sessions import (
     KEY,
     drop_monitors,
-    join_sessions,
+    join_buckets,
+    session_buckets,
     session_rollup,
-    session_table,
-    sessionized_requests,
 )
 from crawlwatch.rules import DEFAULT_RULES, Rules
 
@@ -81,16 +80,19 @@ def trap_sessions(sessions: DataFrame) -> DataFrame:
 
 def trap_ip_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every non-monitor request, in any session, from an address that had a trap session."""
-    reqs = sessionized_requests(requests, rules)
-    trap_ips = trap_sessions(session_table(requests, rules)).select("ip").distinct()
-    return reqs.join(trap_ips, "ip", "left_semi").select(*KEY, "ts", "request")
+    buckets = session_buckets(requests, rules)
+    trapped = buckets.join(buckets.filter("trap").select("ip").distinct(), "ip", "left_semi")
+    return _requests_of(requests, trapped, rules)
 
 
 def probe_session_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every request of each non-monitor session that touched the probe path."""
-    reqs = sessionized_requests(requests, rules)
-    probes = session_table(requests, rules).filter("probe").select(*KEY)
-    return join_sessions(reqs, probes, "left_semi").select(*KEY, "ts", "request")
+    return _requests_of(requests, session_buckets(requests, rules).filter("probe"), rules)
+
+
+def _requests_of(requests: DataFrame, buckets: DataFrame, rules: Rules) -> DataFrame:
+    buckets = buckets.select("ip", "agent", "_bucket", "session_number")
+    return join_buckets(requests.select("ip", "agent", "ts", "request"), buckets, rules).select(*KEY, "ts", "request")
 
 
 def is_candidate(rules: Rules = DEFAULT_RULES) -> Column:

@@ -424,3 +424,107 @@ p AS (
 SELECT p.ip, sessions, hits, agents, labels, as_name, z.zones, CAST(t.threat_score AS INTEGER) AS threat_score,
   first_start, last_end
 FROM p LEFT JOIN z ON p.ip = z.ip LEFT JOIN t ON p.ip = t.ip"""
+
+THRESHOLD_CURVE_SQL = "WITH " + SESSIONS_CTE + """,
+m AS (
+  SELECT 'hits' AS measure, hits AS v, robots OR trap AS sure FROM sessions
+  UNION ALL SELECT 'blank_hits', blank_hits, robots OR trap FROM sessions
+),
+t AS (SELECT DISTINCT measure, v AS threshold FROM m UNION SELECT 'hits', 50 UNION SELECT 'blank_hits', 50),
+c AS (
+  SELECT t.measure, threshold, count(m.v) AS flagged, count(*) FILTER (WHERE m.sure) AS confirmed
+  FROM t LEFT JOIN m ON m.measure = t.measure AND m.v > threshold GROUP BY ALL
+)
+SELECT measure, threshold, flagged, confirmed, confirmed / nullif(flagged, 0),
+  confirmed / nullif((SELECT count(*) FROM sessions WHERE robots OR trap), 0)
+FROM c"""
+
+# Requests with their UTC time, those without a proper offset left out.
+UTC_TIME = """SELECT * REPLACE (ts - CAST(utc_offset[1] || '1' AS INTEGER) *
+    to_minutes(60 * CAST(utc_offset[2:3] AS INTEGER) + CAST(utc_offset[4:5] AS INTEGER)) AS ts)
+  FROM {} WHERE regexp_full_match(utc_offset, '[+-][0-9]{{4}}')"""
+
+UNLISTED_MONITORS_SQL = "WITH " + SESSIONS_CTE + f""",
+utc AS ({UTC_TIME.format("requests")}),
+times AS (
+  SELECT DISTINCT ip, agent, ts FROM utc WHERE agent IS NOT NULL AND NOT regexp_matches(agent, 'pingdom|panopta|nagios')
+),
+gaps AS (SELECT ip, agent, epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY ip, agent ORDER BY ts) AS gap FROM times),
+periods AS (
+  SELECT ip, agent, count(*) AS polls, list_sort(list(gap) FILTER (WHERE gap IS NOT NULL)) AS g FROM gaps GROUP BY ip, agent
+  HAVING count(*) >= 20
+),
+steady AS (
+  SELECT ip, agent, polls, g[(len(g) + 1) // 2] AS period,
+    len(list_filter(g, lambda x: 10 * abs(x - g[(len(g) + 1) // 2]) <= g[(len(g) + 1) // 2])) / len(g) AS regular_share
+  FROM periods
+)
+SELECT ip, agent, polls, period / 1e6, regular_share,
+  (SELECT count(*) FROM candidates c WHERE c.ip = s.ip AND c.agent = s.agent)
+FROM steady s WHERE regular_share >= 0.8"""
+
+_OCTETS = "regexp_full_match(ip, '[0-9]{1,3}(\\.[0-9]{1,3}){3}') AND list_max(CAST(string_split(ip, '.') AS INTEGER[])) <= 255"
+
+# Tries every length from /24 on for every suspicious address.
+DENY_LIST_SQL = "WITH " + LABELLED_CTE + f""",
+bad AS (SELECT ip, sum(hits) AS hits FROM labelled WHERE label = 'suspicious' GROUP BY ip),
+texts AS (
+  SELECT r.ip, CASE WHEN {_OCTETS.replace("ip", "r.ip")} THEN CAST(string_split(r.ip, '.') AS BIGINT[]) END AS o,
+    count(*) AS hits, any_value(b.hits) AS bad
+  FROM requests r LEFT JOIN bad b ON r.ip = b.ip GROUP BY r.ip
+),
+addresses AS (
+  SELECT o, CASE WHEN o IS NULL THEN ip END AS other, ((o[1] * 256 + o[2]) * 256 + o[3]) * 256 + o[4] AS n, sum(hits) AS hits, sum(bad) AS bad
+  FROM texts GROUP BY ALL
+),
+lengths AS (
+  SELECT a.n, min(len) AS len FROM addresses a, range(24, 33) t(len)
+  WHERE a.bad IS NOT NULL AND a.n IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM addresses r WHERE r.bad IS NULL AND r.n >> (32 - len) = a.n >> (32 - len))
+  GROUP BY a.n
+),
+blocks AS (
+  SELECT coalesce(other, concat(o[1], '.', o[2], '.', o[3], '.', (o[4] >> (32 - len)) << (32 - len), '/', len)) AS cidr, hits, bad
+  FROM addresses LEFT JOIN lengths USING (n) WHERE bad IS NOT NULL
+)
+SELECT cidr, count(*), CAST(sum(bad) AS BIGINT), CAST(sum(hits - bad) AS BIGINT) FROM blocks GROUP BY cidr"""
+
+
+def _line(*columns: str, sep: str = ",", quote_all: bool = False) -> str:
+    """SQL for one report line."""
+
+    def field(c: str) -> str:
+        text = f"CAST({c} AS VARCHAR)"
+        special = "true" if quote_all else f"""({text} = '' OR regexp_matches({text}, '[{sep}"\r\n]'))"""
+        return f"""CASE WHEN {c} IS NULL THEN '' WHEN {special} THEN '"' || replace({text}, '"', '""') || '"' ELSE {text} END"""
+
+    return f" || '{sep}' || ".join(map(field, columns))
+
+
+_FIRST_OF_IP = "QUALIFY row_number() OVER (PARTITION BY ip ORDER BY agent NULLS FIRST, session_number) = 1"
+
+CRAWLER_REPORTS_CONTENT_SQL = "WITH " + LABELLED_CTE + f""",
+ids AS ({NUMBER_SESSIONS_SQL}),
+s AS (
+  SELECT s.*, i.session_id FROM sessions s JOIN ids i
+  ON s.ip = i.ip AND s.agent IS NOT DISTINCT FROM i.agent AND s.session_number = i.session_number
+),
+l AS (
+  SELECT l.*, i.session_id FROM labelled l JOIN ids i
+  ON l.ip = i.ip AND l.agent IS NOT DISTINCT FROM i.agent AND l.session_number = i.session_number
+),
+nk AS (SELECT * FROM l WHERE label IN ('suspicious', 'other')),
+dnsbl AS ({DNSBL_HITS_SQL}),
+threat AS ({THREAT_LISTED_SQL})
+SELECT 'robots.txt Accessed', {_line("ip", "agent", "session_id")} FROM s WHERE robots
+UNION ALL SELECT 'hiddenlinks Accessed', {_line("ip", "agent", "session_id")} FROM s WHERE trap
+UNION ALL SELECT 'PossibleCrawlers', {_line("ip", "agent", "session_id", "hits", "first_referer")} FROM l
+UNION ALL SELECT 'PossibleCrawlers2', {_line("ip", "agent", "session_id", "hits", "first_referer")} FROM (SELECT * FROM l {_FIRST_OF_IP})
+UNION ALL SELECT 'whois', {_line("ip", "as_name")} FROM (SELECT DISTINCT ip, as_name FROM l WHERE resolved)
+UNION ALL SELECT 'Known Crawlers', {_line("ip", "as_name", "agent", "session_id", "hits", "first_referer")} FROM l WHERE label = 'known'
+UNION ALL SELECT 'Not Known Crawlers', {_line("ip", "as_name", "agent", "session_id", "hits", "first_referer", sep=" ")}
+  FROM (SELECT * FROM nk {_FIRST_OF_IP})
+UNION ALL SELECT 'blacklistIps', {_line("zone", "ip")} FROM dnsbl
+UNION ALL SELECT 'honeypot', {_line("ip", quote_all=True)} FROM threat
+UNION ALL SELECT 'Suspicious Crawlers', {_line("ip", "agent", "as_name", "session_id")} FROM l WHERE label = 'suspicious'
+UNION ALL SELECT 'Other Crawlers', {_line("ip", "agent", "session_id")} FROM l WHERE label = 'other'"""

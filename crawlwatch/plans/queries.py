@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from crawlwatch.operators import approx as A
 from crawlwatch.operators import blocklists as B
 from crawlwatch.operators import classify as C
+from crawlwatch.operators import deny_list as D
 from crawlwatch.operators import groups as GR
 from crawlwatch.operators import models as M
 from crawlwatch.operators import owners as O
+from crawlwatch.operators import polling as PO
 from crawlwatch.operators import profiles as P
 from crawlwatch.operators import quality as Q
 from crawlwatch.operators import sessions as S
 from crawlwatch.operators import signals as G
 from crawlwatch.plans.tables import SHOP_RULES, requests_table, table
+from crawlwatch.plans.reports import report_line_counts, report_lines, write_crawler_reports
 from crawlwatch.sources import logs as L
 from crawlwatch.sources import lookups as LK
 from crawlwatch.spark import cut_lineage, scratch_path
@@ -197,6 +200,18 @@ def shared_agent_ip_groups(spark: SparkSession, d: str) -> DataFrame:
     return GR.shared_agent_ip_groups(_candidates(spark, d), R)
 
 
+def threshold_curve(spark: SparkSession, d: str) -> DataFrame:
+    return P.threshold_curve(_sessions(spark, d), R)
+
+
+def unlisted_monitors(spark: SparkSession, d: str) -> DataFrame:
+    return PO.unlisted_monitors(requests_table(spark, d), _candidates(spark, d), R)
+
+
+def cross_site_crawlers(spark: SparkSession, d: str) -> DataFrame:
+    return P.cross_site_crawlers(L.parse_access_log(_log_lines(spark, d)), requests_table(spark, d), R)
+
+
 # Owners and labels -----------------------------------------------------------------
 
 def with_owner(spark: SparkSession, d: str) -> DataFrame:
@@ -267,8 +282,8 @@ def classify_requests(spark: SparkSession, d: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, d: str) -> DataFrame:
     req = requests_table(spark, d)
-    all_sessions = S.bucket_sessions(req, R).select(*S.KEY).distinct()
-    sessions = cut_lineage(_sessions(spark, d))
+    all_sessions = cut_lineage(S.session_table(req, R, monitors=True))
+    sessions = S.drop_monitors(all_sessions, R)
     return C.session_summary(all_sessions, sessions, _labelled(spark, d, sessions), R)
 
 
@@ -304,7 +319,7 @@ def as_traffic(spark: SparkSession, d: str) -> DataFrame:
 
 
 def country_candidates(spark: SparkSession, d: str) -> DataFrame:
-    cand = _candidates(spark, d)
+    cand = cut_lineage(_candidates(spark, d))  # read for the addresses and for the sessions
     return P.country_candidates(cand, O.resolve_owners(cand, table(spark, d, "prefixes")))
 
 
@@ -370,26 +385,45 @@ def bot_score_model(spark: SparkSession, d: str) -> DataFrame:
     return M.bot_score_model(M.session_features(req, R), targets, holdout=0.3)
 
 
-# Written outputs ------------------------------------------------------------------
+def session_clusters_profile(spark: SparkSession, d: str) -> DataFrame:
+    return M.session_clusters_profile(M.session_features(requests_table(spark, d), R))
 
-def crawler_reports(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
-    """Write the eleven reports (under ``out_dir``, else a fresh folder in the
-    checkpoint root) and return each report's line count read back."""
-    from crawlwatch.plans.reports import report_line_counts, write_crawler_reports
 
+def bot_score_holdout(spark: SparkSession, d: str) -> DataFrame:
+    return M.bot_score_holdout(M.session_features(requests_table(spark, d), R))
+
+
+# Written outputs ------------------------------------------------------------------
+
+def _written_reports(spark, d, out_dir):
     out = out_dir or scratch_path(spark, "crawler-reports")
     req = requests_table(spark, d)
     # Eleven reports read these session-grain tables; each is built from the
     # requests once and checkpointed, not once per report.
     sessions = cut_lineage(S.session_table(req, R))
-    labelled = cut_lineage(
-        C.label_sessions(G.candidate_table(sessions, R), table(spark, d, "owners"), table(spark, d, "listings"), R)
-    )
+    labelled = cut_lineage(_labelled(spark, d, sessions))
     ids = cut_lineage(S.session_ids(req, R))
-    paths = write_crawler_reports(
-        sessions, labelled, ids, table(spark, d, "listings"), table(spark, d, "threats"), out, R
-    )
-    return report_line_counts(spark, paths)
+    return write_crawler_reports(sessions, labelled, ids, table(spark, d, "listings"), table(spark, d, "threats"), out, R)
+
+
+def crawler_reports(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the eleven reports (under ``out_dir``, else a fresh folder in the
+    checkpoint root) and return each report's line count read back."""
+    return report_line_counts(spark, _written_reports(spark, d, out_dir))
+
+
+def crawler_reports_content(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the eleven reports like :func:`crawler_reports` and return their lines."""
+    return report_lines(spark, _written_reports(spark, d, out_dir))
+
+
+def deny_list(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the deny list as headerless CSV and as a table, and return the table."""
+    out = out_dir or scratch_path(spark, "deny-list")
+    D.deny_list(requests_table(spark, d), _labelled(spark, d)).write.parquet(f"{out}/table")
+    stored = spark.read.parquet(f"{out}/table")
+    LK.write_report(stored, f"{out}/list")
+    return stored
 
 
 def write_report_roundtrip(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+# Lines in one file of a written report at most.
+FILE_LINES = 500_000
+
 # Declared schemas of the headerless lookup files, by kind.
 LOOKUP_SCHEMAS = {
     "owners": StructType(
@@ -96,8 +99,12 @@ def write_report(
     quote_all: bool = False,
     quote_blanks: bool = False,
 ) -> None:
-    """Write ``df`` as headerless delimited text files under ``path``, which must not exist yet."""
-    delimited_lines(df, sep, quote_all, quote_blanks).write.option("lineSep", "\n").text(path)
+    """Write ``df`` as headerless delimited text files under ``path``, which must not exist yet.
+
+    No file has more than ``FILE_LINES`` lines, so that each can be read back whole.
+    """
+    lines = delimited_lines(df, sep, quote_all, quote_blanks)
+    lines.write.option("lineSep", "\n").option("maxRecordsPerFile", FILE_LINES).text(path)
 
 
 def write_lookup(df: DataFrame, path: str, sep: str = ",") -> None:

@@ -6,6 +6,7 @@ import pytest
 
 from crawlwatch.operators import sql
 from crawlwatch.plans import queries as Q
+from crawlwatch.plans import sql as plan_sql
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -86,6 +87,11 @@ MORE = {
     "new_candidate_ips_daily": sql.NEW_CANDIDATE_IPS_DAILY_SQL,
     "top_candidate_agents": sql.TOP_CANDIDATE_AGENTS_SQL,
     "crawler_address_profile": sql.CRAWLER_ADDRESS_PROFILE_SQL,
+    "threshold_curve": sql.THRESHOLD_CURVE_SQL,
+    "unlisted_monitors": sql.UNLISTED_MONITORS_SQL,
+    "deny_list": sql.DENY_LIST_SQL,
+    "crawler_reports_content": sql.CRAWLER_REPORTS_CONTENT_SQL,
+    "cross_site_crawlers": plan_sql.CROSS_SITE_CRAWLERS_SQL,
 }
 CASES.update(MORE)
 

@@ -65,14 +65,14 @@ def test_report_line_counts_match_their_tables(spark):
     d = os.path.join(data_root(), "sf0.01")
     counts = {r.report: r.lines for r in Q.crawler_reports(spark, d).collect()}
     assert len(counts) == 11
-    assert counts["possible_crawlers"] == Q.candidate_sessions(spark, d).count()
-    assert counts["possible_crawler_ips"] == Q.possible_crawler_ips(spark, d).count()
-    assert counts["known_crawlers"] == Q.known_crawlers(spark, d).count()
-    assert counts["suspicious_crawlers"] == Q.suspicious_crawlers(spark, d).count()
-    assert counts["other_crawlers"] == Q.other_crawlers(spark, d).count()
-    assert counts["blocklist_ips"] == Q.dnsbl_hits(spark, d).count()
-    assert counts["robots_accessed"] == Q.robots_sessions(spark, d).count()
-    assert counts["hidden_links_accessed"] == Q.trap_sessions(spark, d).count()
-    assert counts["not_known_crawlers"] == Q.not_known_crawlers(spark, d).select("ip").distinct().count()
-    assert counts["threat_ips"] == Q.threat_listed(spark, d).count()
+    assert counts["PossibleCrawlers"] == Q.candidate_sessions(spark, d).count()
+    assert counts["PossibleCrawlers2"] == Q.possible_crawler_ips(spark, d).count()
+    assert counts["Known Crawlers"] == Q.known_crawlers(spark, d).count()
+    assert counts["Suspicious Crawlers"] == Q.suspicious_crawlers(spark, d).count()
+    assert counts["Other Crawlers"] == Q.other_crawlers(spark, d).count()
+    assert counts["blacklistIps"] == Q.dnsbl_hits(spark, d).count()
+    assert counts["robots.txt Accessed"] == Q.robots_sessions(spark, d).count()
+    assert counts["hiddenlinks Accessed"] == Q.trap_sessions(spark, d).count()
+    assert counts["Not Known Crawlers"] == Q.not_known_crawlers(spark, d).select("ip").distinct().count()
+    assert counts["honeypot"] == Q.threat_listed(spark, d).count()
     assert counts["whois"] == Q.with_owner(spark, d).filter(F.col("resolved")).select("ip").distinct().count()
