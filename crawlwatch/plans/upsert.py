@@ -5,7 +5,7 @@ every session rule as a column, and that rollup is stored next to the
 earlier days' rollups.  The day's batch then relabels only the addresses
 active that day, from their stored buckets up to the end of the day (every
 rule that crosses sessions is per address, so other addresses cannot
-change).  Raw requests are read once, on their own day, so a day's work is
+change).  Raw requests are read once for all days, so labelling a day reads
 its own traffic plus at most one bucket row per client and half hour of the
 active addresses' history.  Relabelled rows replace the earlier rows of the
 same address.  Each version of the table is written to its own folder; the
@@ -27,14 +27,11 @@ from crawlwatch.rules import DEFAULT_RULES, Rules
 LABEL_COLUMNS = [*C.CLASSIFY_COLUMNS, "start_ts", "end_ts", "as_of"]
 
 
-def day_buckets(requests: DataFrame, day: dt.date, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The bucket rollup of the requests whose wall-clock time falls on ``day``."""
+def daily_buckets(requests: DataFrame, days: list[dt.date], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The bucket rollup of the requests whose wall-clock time falls on one of ``days``, with its ``day``."""
     if 86400 % int(rules.session_gap_s) != 0:
         raise ValueError("the daily upsert needs a session gap that divides a day")
-    # A range on ts, so the scan can skip row groups and date partitions.
-    start = F.lit(day).cast("timestamp_ntz")
-    end = F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")
-    return S.bucket_rollup(requests.filter((F.col("ts") >= start) & (F.col("ts") < end)), rules)
+    return S.bucket_rollup(requests.filter(F.to_date("ts").isin(days)), rules).withColumn("day", F.to_date("start_ts"))
 
 
 def label_day(
@@ -82,11 +79,13 @@ def run_daily_upsert(
     versions under ``table_dir/v<n>``.
     """
     standing = None
+    if days:  # one read of the requests serves all days
+        rollup = daily_buckets(requests, days, rules)
+        rollup.write.partitionBy("day").parquet(f"{table_dir}/buckets")
+        buckets = spark.read.schema(rollup.schema).parquet(f"{table_dir}/buckets")
     for i, day in enumerate(days):
-        day_dir = f"{table_dir}/buckets/day={day.isoformat()}"
-        day_buckets(requests, day, rules).write.parquet(day_dir)
-        today = spark.read.parquet(day_dir)
-        stored = spark.read.parquet(f"{table_dir}/buckets").filter(F.col("day") <= F.lit(day)).drop("day")
+        today = buckets.filter(F.col("day") == F.lit(day)).drop("day")
+        stored = buckets.filter(F.col("day") <= F.lit(day)).drop("day")
         updated = upsert(standing, label_day(stored, today, owners, listings, day, rules))
         path = f"{table_dir}/v{i:05d}"
         updated.write.parquet(path)
@@ -98,5 +97,5 @@ def run_daily_upsert(
 
 def label_schema(requests: DataFrame, owners: DataFrame, listings: DataFrame, rules: Rules = DEFAULT_RULES):
     """Schema of the standing table."""
-    none = day_buckets(requests.limit(0), dt.date(1970, 1, 1), rules)
+    none = daily_buckets(requests.limit(0), [dt.date(1970, 1, 1)], rules).drop("day")
     return label_day(none, none, owners.limit(0), listings.limit(0), dt.date(1970, 1, 1), rules).schema

@@ -8,7 +8,7 @@ import pytest
 from crawlwatch.operators import classify as C
 from crawlwatch.operators import sessions as S
 from crawlwatch.operators import signals as G
-from crawlwatch.plans.upsert import day_buckets, run_daily_upsert
+from crawlwatch.plans.upsert import daily_buckets, run_daily_upsert
 from crawlwatch.rules import DEFAULT_RULES as R
 from crawlwatch.rules import Rules
 
@@ -64,4 +64,4 @@ def test_gap_that_does_not_divide_a_day_is_refused(spark):
     req = spark.createDataFrame(built_requests(), SCHEMA)
     # 7 hours: buckets would straddle midnight, so daily rollups could not be unioned.
     with pytest.raises(ValueError):
-        day_buckets(req, dt.date(2025, 3, 1), Rules(session_gap_s=7 * 3600))
+        daily_buckets(req, [dt.date(2025, 3, 1)], Rules(session_gap_s=7 * 3600))
