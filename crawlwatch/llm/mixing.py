@@ -5,7 +5,8 @@ node shares its budget among its children by weight.  A child that can't use
 its share, because its texts would repeat too often, takes what it can, and
 its siblings share the rest; only what no sibling can use returns to the
 parent's siblings.  Every leaf then reads its texts in seeded epochs: whole
-epochs as often as they fit, then the first texts of one more.
+epochs as often as they fit, then the first texts of one more, up to and with
+the text that uses up the budget.
 """
 
 from __future__ import annotations
@@ -76,9 +77,10 @@ def mix_sources(
     ``levels`` names the levels of the tree from the top and gives each row's
     value; null values form a child of their own.  The budget is
     ``budget_share`` of all tokens.  ``tokens`` defaults to the words of the
-    text.  Of its last epoch a leaf reads texts in seeded order as long as
-    they fit whole, so that it stays within its budget.  Texts without tokens
-    are kept once.  Rows that repeat an id are read or left out together.
+    text.  Of its last epoch a leaf reads texts in seeded order until its
+    budget is used up, so it exceeds it by less than the last of them.
+    Texts without tokens are kept once.  Rows that repeat an id are read or
+    left out together.
     """
     names = [f"mix_{n}" for n in levels]
     keys = [F.coalesce(v.cast("string"), F.lit("")).alias(n) for n, v in zip(names, levels.values())]
@@ -88,7 +90,10 @@ def mix_sources(
     leaves = rows.groupBy(names).agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(leaves, names, {f"mix_{k}": w for k, w in weights.items()}, total * budget_share, max_epochs)
     epochs = F.floor(F.col("budget") / F.col("tokens") + 1e-9)
-    plan = store(budgets.select(*names, epochs.alias("epochs"), (F.col("budget") - epochs * F.col("tokens")).alias("rest")), "mix-plan")
+    rest = F.col("budget") - epochs * F.col("tokens")
+    # What rounding leaves of a budget of whole epochs is no reason to read another text.
+    rest = F.when(rest > F.col("tokens") * 1e-9, rest).otherwise(0.0)
+    plan = store(budgets.select(*names, epochs.alias("epochs"), rest.alias("rest")), "mix-plan")
 
     def place(key: str) -> Column:
         """A text's place in the order of its leaf's last epoch."""
@@ -99,17 +104,17 @@ def mix_sources(
     ordered = ordered.withColumn("slice", F.shiftright("place", 64 - (SLICES.bit_length() - 1)))
     sums = ordered.groupBy(*names, "slice").agg(F.sum("tokens").alias("inside"), F.max("rest").alias("rest"))
     until = F.sum("inside").over(Window.partitionBy(names).orderBy("slice"))
-    last = sums.withColumn("before", until - F.col("inside")).where("before <= rest AND before + inside > rest")
+    last = sums.withColumn("before", until - F.col("inside")).where("before < rest AND before + inside >= rest")
     inner = ordered.join(last.select(*names, "slice", "before"), [*names, "slice"])
     reached = F.col("before") + F.sum("tokens").over(Window.partitionBy(names).orderBy("place"))
-    ends = inner.withColumn("reached", reached).where("reached > rest").groupBy(names).agg(F.min("place").alias("end"))
+    ends = inner.withColumn("reached", reached).where("reached >= rest").groupBy(names).agg(F.min("place").alias("end"))
     # Written out, so that the planner knows its size before it decides how to join the texts.
     plan = plan.join(ends, names, "left").select(*names, F.struct("epochs", "end").alias("mix_plan"))
     plan = store(plan, "mix-ends")
 
     kept = [docs[c] for c in docs.columns if c != "mix_epochs"]
     whole, end = F.col("mix_plan.epochs"), F.col("mix_plan.end")
-    once = F.xxhash64(F.lit(seed), whole, docs[id_column]) < end
+    once = F.xxhash64(F.lit(seed), whole, docs[id_column]) <= end
     empty = ~F.coalesce(docs[text_column], F.lit("")).rlike(WORD) if tokens is None else F.coalesce(tokens, F.lit(0)) == 0
     reads = F.when(empty, 1).otherwise(F.coalesce(whole, F.lit(0)) + F.when(once, 1).otherwise(0)).cast("int")
     return docs.select("*", *keys).join(plan, names, "left").select(*kept, reads.alias("mix_epochs")).where("mix_epochs > 0")

@@ -92,13 +92,26 @@ def test_mix_meets_budgets_and_repeats(spark, docs, nothing):
     total, read = sum(i % 9 + 1 for i, _, _ in rows), {"s1": 0, "s2": 0}
     for r in mixed:
         read[r.source] += r.mix_epochs * (r.doc_id % 9 + 1)
-    assert all(0 <= total / 2 - n <= 9 for n in read.values())
+    assert all(0 <= n - total / 2 < 9 for n in read.values())
     assert mixed == mixing.mix_sources(df, levels, weights, max_epochs=4, seed=3).collect()
     everything = mixing.mix_sources(docs, {"lang": F.col("lang"), "source": F.col("source")}, {})
     assert everything.count() == docs.count() and everything.columns == [*docs.columns, "mix_epochs"]
     assert mixing.mix_sources(nothing, levels, weights).count() == 0
 
 
+def test_long_text_does_not_end_an_epoch_early(spark):
+    """Whatever the order, each source reads its budget, and exceeds it by less than one text."""
+    rows = [(i, "w " * (500 if i % 50 == 0 else 5), f"s{i // 50}") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(df, {"source": F.col("source")}, {"source": {}}, 0.5, seed=1)
+    read = mixed.groupBy("source").agg(F.sum(mixing.word_count(F.col("text")) * F.col("mix_epochs")).alias("n")).collect()
+    budget = (500 + 49 * 5) / 2
+    assert len(read) == 8 and all(budget <= r.n < budget + 500 for r in read)
+    # A budget of whole epochs reads every text equally often.
+    thrice = mixing.mix_sources(df, {"source": F.col("source")}, {"source": {}}, 3, max_epochs=3, seed=1)
+    assert {r.mix_epochs for r in thrice.collect()} == {3} and thrice.count() == 400
+
+
 def test_url_lists_hold_at_fetch_time(spark):
     day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
     changes = spark.createDataFrame(
