@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from crawlwatch.llm import mixing, personal_data, pieces, quality, queries, simhash
 from crawlwatch.spark import store
 
-#: Training reads every text at most once, and three quarters of all tokens.
-MIX_SHARE = 0.75
-
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short texts and texts that mostly repeat themselves."""
@@ -33,9 +30,9 @@ def personal_data_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources meet their weights."""
-    mixed = mixing.mix_sources(docs, queries.mix_levels(), queries.WEIGHTS, MIX_SHARE, seed=queries.MIX_SEED)
-    return mixed.drop("mix_epochs")
+    """Each document once for every epoch that reads it, so that domains, languages and sources meet their weights."""
+    mixed = mixing.mix_sources(docs, queries.mix_levels(), queries.WEIGHTS, max_epochs=queries.MAX_EPOCHS, seed=queries.MIX_SEED)
+    return mixed.withColumn("mix_epochs", F.explode(F.sequence(F.lit(1), "mix_epochs"))).drop("mix_epochs")
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

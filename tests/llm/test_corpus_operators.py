@@ -175,11 +175,22 @@ def test_contexts_find_identifiers_without_a_form(spark):
     assert got[99].spans == "id:12:23" and all(got[i].n_id == 0 for i in range(8))
 
 
+def test_pipeline_mix_repeats_small_sources(spark):
+    """The mix is as large as the corpus: 40% from the bulk source, and a small source read three times for the rest."""
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rows = [(i, "ten words " * 5, "en", "src0" if i < 80 else "src1", 50) for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.source_mixing(spark, df, "")
+    assert {r.source: r["count"] for r in mixed.groupBy("source").count().collect()} == {"src0": 40, "src1": 60}
+    assert {r["count"] for r in mixed.where("source = 'src1'").groupBy("doc_id").count().collect()} == {3}
+
+
 def test_pipeline_stages_keep_document_columns(spark, docs):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     df = docs.select("doc_id", "text", "lang", "source", "n_chars")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, df, "")
-        assert out.dtypes == df.dtypes and 0 < out.count() <= df.count()
+        n = out.select("doc_id").distinct().count() if stage is corpus_pipeline.source_mixing else out.count()
+        assert out.dtypes == df.dtypes and 0 < n <= df.count()
         df = out
     assert corpus_pipeline.STAGES[-1][1](spark, df, "").count() == df.count()
