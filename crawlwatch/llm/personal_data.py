@@ -23,8 +23,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Words with four digits or more can be identifiers that no form describes.
-IDENTIFIER = r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+(?:[0-9][^0-9\x20\x09-\x0D]*+){4,}+"
+#: A group that follows another after one space, unless punctuation ends the other.
+NEXT_GROUP = r"(?<![,;:.!?])\x20(?=[A-Za-z]*+[0-9])"
+#: Words with digits, alone or in groups, can be identifiers that no form describes if they have four digits or more.
+IDENTIFIER = rf"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+(?:[0-9](?:[^0-9\x20\x09-\x0D]++|{NEXT_GROUP})*+){{4,}}+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -77,13 +79,41 @@ def _spans(text: Column, pattern: str) -> Column:
     return F.when(text.rlike(pattern), walked).otherwise(nothing)
 
 
+def _outside(run: Column, formed: Column) -> Column:
+    """The identifiers that are left of ``run`` without the words that overlap spans in ``formed``."""
+
+    def overlaps(start: Column, end: Column) -> Column:
+        return F.exists(formed, lambda s: (s["start"] < end) & (start < s["end"]))
+
+    def blank(word: Column) -> Column:
+        taken = overlaps(run["start"] + word["start"], run["start"] + word["end"])
+        return F.when(taken, F.repeat(F.lit("-"), F.length(word["value"]))).otherwise(word["value"])
+
+    def moved(part: Column) -> Column:
+        before = F.right(F.concat(run["before"], F.left(run["value"], part["start"])), F.lit(64))
+        start, end = run["start"] + part["start"], run["start"] + part["end"]
+        return F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("before"))
+
+    rest = F.array_join(F.transform(_spans(run["value"], WORD), blank), " ")
+    return F.when(overlaps(run["start"], run["end"]), F.transform(_spans(rest, IDENTIFIER), moved)).otherwise(F.array(run))
+
+
+def _with_tail(run: Column) -> Column:
+    """``run``, and what follows its first group if that has letters and so may be the word before an identifier."""
+    first = F.regexp_extract(run["value"], r"^[^\x20]*[A-Za-z][^\x20]*\x20", 0)
+    value = F.substring(run["value"], F.length(first) + 1, F.length(run["value"]))
+    before = F.right(F.concat(run["before"], first), F.lit(64))
+    tail = F.struct((run["start"] + F.length(first)).alias("start"), run["end"].alias("end"), value.alias("value"), before.alias("before"))
+    return F.when((first != "") & value.rlike(IDENTIFIER), F.array(run, tail)).otherwise(F.array(run))
+
+
 def _row(id_: Column, text: Column) -> Column:
     """Names a row by its content, so that repeated rows share their findings."""
     return F.struct(F.xxhash64(id_, text).alias("a"), F.xxhash64(text, F.lit("row"), id_).alias("b"))
 
 
 def formed_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``row, id`` and, for each kind, the spans that have its form; ``others`` has further words that may be identifiers."""
+    """``row, id`` and, for each kind, the spans that have its form; ``others`` has further words and groups that may be identifiers."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(_row(F.col(id_column), text).alias("row"), F.col(id_column).alias("id"), text.alias("text"))
     rows = rows.select("row", "id", *(_spans(F.col("text"), p).alias(k) for k, p in PATTERNS.items()), _spans(F.col("text"), IDENTIFIER).alias("others"))
@@ -118,14 +148,14 @@ def _all_spans(docs: DataFrame, rules: ContextRules, id_column: str, text_column
     """The rows of :func:`formed_spans`, and ``row, found`` with the further identifiers of rows that have any."""
     rows = store(formed_spans(docs, id_column, text_column), "formed-spans")
     formed = F.flatten(F.array(*PATTERNS))
-    other = F.filter("others", lambda o: ~F.exists(formed, lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
+    other = F.flatten(F.transform(F.flatten(F.transform("others", lambda o: _outside(o, formed))), _with_tail))
     word = F.lower(F.regexp_extract("span.before", r"([^\x20\x09-\x0D]+)[\x20\x09]+$", 1)).alias("word")
     seeds = rows.select(F.explode(formed).alias("span")).select(word, "span.value", F.lit(True).alias("seed"))
     others = rows.select("row", F.explode(other).alias("span")).select("row", "span.start", "span.end", word, "span.value")
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(text_column), F.lit(WORD), F.lit(0))).alias("word"))
     uses = words.groupBy("word").agg(F.count("*").alias("uses"))
     patterns = learn_patterns(seeds.union(others.select("word", "value", F.lit(False))), uses, rules)
-    hits = others.join(patterns, "word").select("row", "start", "end").distinct()
+    hits = others.join(patterns, "word").groupBy("row", "end").agg(F.min("start").alias("start"))
     return rows, store(hits.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found")), "found-identifiers")
 
 

@@ -175,6 +175,22 @@ def test_contexts_find_identifiers_without_a_form(spark):
     assert got[99].spans == "id:12:23" and all(got[i].n_id == 0 for i in range(8))
 
 
+def test_contexts_find_identifiers_written_in_groups(spark):
+    """The word before the first group introduces all groups; addresses among them keep their own kind."""
+    # Invented numbers and addresses.
+    cases = {
+        "the member: 4471 2290 118 wrote": "the member: [id] wrote", "a member: DE89 3704 0044 0532 here": "a member: [id] here",
+        "member: 030 1234567": "member: [id]", "member: 4471 2290 u9@mail.example 12": "member: [id] [email] 12",
+        "member: 4471 2290, 3 times": "member: [id] 3 times", "member: 4471  2290 x": "member: [id]  2290 x",
+        "some 4471 2290 118 more": "some 4471 2290 118 more", "member: 12 7 x": "member: 12 7 x",
+        "old md5 77123 90": "old md5 [id]", "member: md5 77123 90": "member: [id]",
+    }
+    rows = [(i, f"hello {w} u{i}@mail.example and") for i, w in enumerate(["member:"] * 30 + ["md5"] * 30)]
+    rows += [(100 + i, text) for i, text in enumerate(cases)]
+    masked = by_id(personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {text: masked[100 + i].text for i, text in enumerate(cases)} == cases
+
+
 def test_pipeline_mix_repeats_small_sources(spark):
     """The mix is as large as the corpus: 40% from the bulk source, and a small source read three times for the rest."""
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
