@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlwatch.llm import language_model, mixing, personal_data, pieces, quality, simhash, substrings, token_counts, top_k
+from crawlwatch.llm import language_model, mixing, packing, personal_data, pieces, quality, simhash, substrings, token_counts, top_k
 
 #: Weights of the training mix: the bulk crawl against all curated sources, then languages, then sources alike.
 WEIGHTS = {"domain": {"crawl": 0.4, "curated": 0.6}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, "source": {}}
@@ -19,6 +19,8 @@ MIX_SEED = 20250301
 SHINGLE_WORDS, MAX_BITS = 3, 3
 #: Tokens that fit the model's context.
 CONTEXT_TOKENS = 1024
+#: Tokens of one packed training sequence, and the id that ends a text in it.
+SEQUENCE_TOKENS, SEQUENCE_END = 4096, 1
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +83,11 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's size in tokens, and whether it exceeds the model's context."""
     return token_counts.count_tokens(documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json").decode(), CONTEXT_TOKENS)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of one length, with a checksum of its token ids."""
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    pieces = packing.token_pieces(documents(spark, tables_dir), definition, SEQUENCE_TOKENS, SEQUENCE_END)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_sequences(pieces, SEQUENCE_TOKENS)

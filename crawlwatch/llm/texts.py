@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -91,3 +92,29 @@ def inside(counts: np.ndarray, length: int) -> np.ndarray:
     """Marks, in the flat array of all words, the starts of windows that stay within one text."""
     ends = np.repeat(np.cumsum(counts), counts)
     return (np.arange(len(ends)) + length <= ends)[: max(0, len(ends) - length + 1)]
+
+
+class WordNumbers:
+    """Numbers words over many slices of text, so that a task works on each distinct word once.
+
+    What the caller keeps by word number is void whenever ``forgot`` is set.
+    """
+
+    def __init__(self, most: int = 200_000):
+        self.numbers, self.most, self.forgot = Numbers(), most, False
+
+    def number(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """The number of every word, the word count of each text, and the words not seen before."""
+        if (forgot := len(self.numbers) > self.most):
+            self.numbers = Numbers()
+        self.forgot, known = forgot, len(self.numbers)
+        words = [np.fromiter(map(self.numbers.__getitem__, t), np.int64, len(t)) for t in texts]
+        counts = np.array([len(w) for w in words], np.int64)
+        return (np.concatenate(words) if words else np.zeros(0, np.int64)), counts, list(islice(self.numbers, known, None))
+
+
+def gathered(values: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``values``, which lie in groups of ``sizes`` behind one another, group by group in ``order``."""
+    starts, wanted = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    ends = np.cumsum(wanted)
+    return values[np.repeat(starts - ends + wanted, wanted) + np.arange(ends[-1] if len(ends) else 0)]
