@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlwatch.llm import language_model, mixing, packing, personal_data, pieces, quality, simhash, substrings, token_counts, top_k
+from crawlwatch.llm import alignment, language_model, mixing, packing, personal_data, pieces, quality, simhash, substrings, token_counts, top_k
 
 #: Weights of the training mix: the bulk crawl against all curated sources, then languages, then sources alike.
 WEIGHTS = {"domain": {"crawl": 0.4, "curated": 0.6}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}, "source": {}}
@@ -91,3 +91,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.token_pieces(documents(spark, tables_dir), definition, SEQUENCE_TOKENS, SEQUENCE_END)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack_sequences(pieces, SEQUENCE_TOKENS)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common each overlap is."""
+    byte_level, model = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    return alignment.align_tokens(documents(spark, tables_dir), byte_level, model, with_groups=False)
