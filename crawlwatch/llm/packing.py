@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import lru_cache, reduce
@@ -27,6 +28,10 @@ from crawlwatch.spark import store
 
 #: Words whose ids one task keeps for later texts.
 KEPT_WORDS = 600_000
+#: A split pattern with this alternative makes a mark that follows a letter or digit a word of its own.
+PUNCTUATION = r"[^\s\p{L}\p{N}]+"
+MARK = re.compile(rb"(?<=[A-Za-z0-9])([.,])(?=[\x20\n])")
+FOLD = bytes.maketrans(*(bytes(range(a, a + 26)) for a in b"Aa"))
 #: Pieces that one task packs at about.
 PART_PIECES = 1 << 14
 #: Exchanges end by themselves; this only guards against many that save one sequence each.
@@ -49,15 +54,23 @@ class WordEncoder:
         first = steps.get("pretokenizers", [steps])[0]
         if self._ids(["a \t\n b"]) != [sum(self._ids(["a", "b"]), [])] or not (first.get("behavior") == "Removed" and first.get("invert")):
             raise ValueError("the tokenizer must leave white space out")
+        self.lowers = '{"type":"Lowercase"}' in re.sub(r"\s", "", definition)
+        self.parts_marks = PUNCTUATION in first["pattern"].get("Regex", "").split("|")
         self.words = WordNumbers(KEPT_WORDS)
         self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _plain(self, text: bytes) -> bytes:
+        """``text`` with fewer different words but the same ids, if the tokenizer allows it."""
+        if self.lowers and b"<" not in text:  # special tokens have a case
+            text = text.translate(FOLD)
+        return MARK.sub(rb" \1", text) if self.parts_marks else text
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, behind one another, and how many each text has."""
-        words, counts, new = self.words.number([t.split() for t in texts])
+        words, counts, new = self.words.number([self._plain(t).split() for t in texts])
         if self.words.forgot:
             self.ids, self.sizes = self.ids[:0], self.sizes[:0]
         ids = self._ids([w.decode("utf-8", "replace") for w in new])
