@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from crawlwatch.sources.records import read_records
+
 # Lines in one file of a written report at most.
 FILE_LINES = 500_000
 
@@ -35,25 +37,25 @@ LOOKUP_SCHEMAS = {
 def read_lookup(spark: SparkSession, path: str, kind: str, sep: str = ",") -> DataFrame:
     """A headerless delimited lookup file with its declared columns.
 
-    Quoted fields keep commas, doubled quotes and blanks; an empty unquoted
-    field is null and a quoted empty field is the empty string.
+    Quoted fields keep commas, doubled quotes, line feeds and blanks; an empty
+    unquoted field is null and a quoted empty field is the empty string.  Large
+    files are read by many tasks.
     """
-    return (
-        spark.read.schema(LOOKUP_SCHEMAS[kind])
-        .option("header", False)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+    options = {
+        "sep": sep,
+        "quote": '"',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
         # An empty unquoted field is null, a quoted empty field is ''.  The
         # null marker must differ from the empty value for the two to differ.
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .option("multiLine", True)
-        .csv(path)
-    )
+        "nullValue": "\u0000",
+        "emptyValue": "",
+        "mode": "FAILFAST",
+        "multiLine": "true",
+    }
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOOKUP_SCHEMAS[kind])
+    return read_records(spark, path).select(F.from_csv("record", F.lit(schema), options).alias("row")).select("row.*")
 
 
 def _field(c: Column, sep: str, quote_all: bool, quote_blanks: bool) -> Column:
