@@ -1,4 +1,4 @@
-"""Live sessions, alerts and hourly counts from the request stream.
+"""Live jobs over the request stream: hourly counts here, sessions and alerts from :mod:`sessions`.
 
 Rows whose delay (arrival time minus the UTC event time) exceeds the
 lateness bound, or whose offset is malformed, are dropped by a per-row
@@ -35,10 +35,9 @@ from pyspark.sql.types import (
 from crawlwatch.functions import status_class
 from crawlwatch.functions.text import ntz_micros
 from crawlwatch.operators import blocklists as B
-from crawlwatch.operators import sessions as S
 from crawlwatch.operators.profiles import with_utc_time
-from crawlwatch.operators.signals import is_candidate
 from crawlwatch.rules import DEFAULT_RULES, Rules
+from crawlwatch.streaming.sessions import run_session_stream
 
 REQUEST_SCHEMA = StructType(
     [
@@ -96,44 +95,10 @@ def _to_ntz(c):
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({c}), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
 
 
-def _session_aggs(rules: Rules):
-    return [
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_if(F.col("referer") == F.lit(rules.blank)).alias("blank_hits"),
-        F.max(F.coalesce(F.col("request") == F.lit(rules.robots_request), F.lit(False))).alias("robots"),
-        F.max(F.coalesce(F.col("request").rlike(rules.candidate_trap), F.lit(False))).alias("trap"),
-    ]
-
-
-SESSION_COLUMNS = ["ip", "agent", "start_ts", "end_ts", "hits"]
-ALERT_COLUMNS = ["ip", "agent", "start_ts", "hits", "blank_hits", "robots", "trap"]
 HOURLY_COLUMNS = ["window_start", "status_class", "hits"]
 LISTED_HOURLY_COLUMNS = ["ip", "window_start", "hits"]
 
 
-def live_sessions(requests: DataFrame, rules: Rules = DEFAULT_RULES, lateness_s: int = LATENESS_S) -> DataFrame:
-    """Finished non-monitor sessions per (ip, agent) from a request stream (append mode)."""
-    kept = S.drop_monitors(kept_requests(requests, lateness_s), rules)
-    return (
-        _watermarked(kept, lateness_s)
-        .groupBy("ip", "agent", F.session_window("event_time", f"{rules.session_gap_s} seconds"))
-        .agg(*_session_aggs(rules))
-        .drop("session_window")
-    )
-
-
-def batch_sessions(kept: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The same sessions computed over stored kept rows."""
-    s = S.sessionize(S.drop_monitors(kept, rules), rules)
-    return s.groupBy(*S.KEY).agg(*_session_aggs(rules)).drop("session_number")
-
-
-def candidate_alerts(sessions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return sessions.filter(is_candidate(rules)).select(*ALERT_COLUMNS)
-
-
 def hourly_hits(kept: DataFrame) -> DataFrame:
     """Hits per hour of ts and status class, monitors included."""
     return (
@@ -202,19 +167,6 @@ def run_job(spark: SparkSession, results: DataFrame, out_dir: str) -> tuple[Data
     return emitted, F.col("event_time") >= F.timestamp_micros(F.lit(watermark - 7200 * 1_000_000))
 
 
-def _session_job(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    client = ["ip", "agent"]
-    emitted, maybe_open = run_job(spark, finish(live_sessions(read_request_stream(spark, source_dir), rules)), out_dir)
-    kept = kept_requests(read_request_batch(spark, source_dir))
-    ahead = kept.filter("ahead").select(*client).distinct()
-    again = kept.filter(F.col("ahead") | maybe_open).select(*client).distinct()
-    rows = kept.join(again, reduce(Column.__and__, (kept[k].eqNullSafe(again[k]) for k in client)), "left_semi")
-    # A row from a wrong clock can reach into any session of its client, so these are taken from the stored rows.
-    final = _without(emitted, ahead, client)
-    rest = finish(batch_sessions(rows.drop("event_time", "ahead"), rules))
-    return final.unionByName(_without(rest, final, [*client, "start_ts"]))
-
-
 def _hourly_job(spark: SparkSession, source_dir: str, out_dir: str, count: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
     stream = _watermarked(kept_requests(read_request_stream(spark, source_dir)), LATENESS_S)
     emitted, maybe_open = run_job(spark, count(stream), out_dir)
@@ -224,14 +176,16 @@ def _hourly_job(spark: SparkSession, source_dir: str, out_dir: str, count: Calla
     return parts.groupBy(*keys).agg(F.sum("hits").alias("hits"))
 
 
-def streaming_sessions(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def streaming_sessions(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES, ended: bool = False) -> DataFrame:
     """Sessions of the request stream, each once: (ip, agent, start_ts, end_ts, hits)."""
-    return _session_job(spark, source_dir, out_dir, rules, lambda s: s.select(*SESSION_COLUMNS))
+    return run_session_stream(spark, read_request_stream(spark, source_dir), out_dir, rules, ended=ended)
 
 
-def streaming_candidate_alerts(spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def streaming_candidate_alerts(
+    spark: SparkSession, source_dir: str, out_dir: str, rules: Rules = DEFAULT_RULES, ended: bool = False
+) -> DataFrame:
     """One alert per candidate session of the request stream."""
-    return _session_job(spark, source_dir, out_dir, rules, lambda s: candidate_alerts(s, rules))
+    return run_session_stream(spark, read_request_stream(spark, source_dir), out_dir, rules, alerts=True, ended=ended)
 
 
 def streaming_hourly_hits(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streaming jobs on small request files; the expected values are counted in plain Python."""
 
 import datetime as dt
+import itertools
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ import pytest
 
 from crawlwatch.rules import Rules
 from crawlwatch.streaming import live
+from crawlwatch.streaming.sessions import joined_sessions
 
 T0 = dt.datetime(2025, 3, 1, 10)
 
@@ -57,6 +59,20 @@ def test_one_wrong_clock_loses_no_other_row_and_restarts_write_once(spark, one_f
         assert sorted((r.ip, r.start_ts) for r in sessions.collect()) == starts
         assert sorted((r.window_start, r.hits) for r in hourly.collect()) == sorted((r[3], 1) for r in rows)
         assert sorted(r.window_start for r in listed.collect()) == sorted(r[3] for r in rows if r[0] == "10.0.0.1")
+    # What was written before the end stays as it is; the end adds the rest, once.
     written = spark.read.parquet(f"{out}/alerts/sink")
-    assert written.count() == written.distinct().count() > 0
-    assert set(os.listdir(f"{out}/alerts")) == {"sink", "_checkpoint"}
+    assert 0 < written.count() == written.distinct().count() < len(ROWS)
+    for _ in range(2):
+        alerts = live.streaming_candidate_alerts(spark, inbox, f"{out}/alerts", rules, ended=True)
+        assert sorted((r.ip, r.start_ts) for r in alerts.collect()) == sorted((r[0], r[3]) for r in ROWS)
+    assert spark.read.parquet(f"{out}/alerts/sink", f"{out}/alerts/last/*").count() == len(ROWS)
+
+
+def test_sessions_join_in_any_order():
+    """Made-up sessions of one client: three meet only through a fourth."""
+    parts = [(0, 10, 2, 0, False, False), (25, 30, 1, 1, True, False), (100, 100, 1, 0, False, True), (18, 18, 1, 1, False, False)]
+    for order in itertools.permutations(parts):
+        have = []
+        for s in order:
+            have = joined_sessions([*have, s], 8)
+        assert have == [(0, 30, 4, 2, True, False), parts[2]]
