@@ -23,11 +23,9 @@ from crawlwatch.llm.texts import mix, utf8
 from crawlwatch.spark import store
 
 END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
-#: Sent besides the bucket and 32 bits of a key.  Words need exact counts; of a bucket's pairs one in millions may meet another.
-HIGH_BITS = ("<u2", np.uint8)
 #: Previous words are classed by the power of two of their count.
 CLASSES = 40
-#: Ratios of the two estimates are binned by 32nds of a power of two to learn the weights; scores use them to 24 bits.
+#: Ratios of the two estimates are binned by 32nds of a power of two to learn the weights.
 BINS, BIN_WIDTH, BIN_ZERO = 4096, 1 / 32, 2048
 
 
@@ -59,17 +57,18 @@ class _Group:
         train = np.repeat(~self.held_out, self.sizes)
         for kind, keys in enumerate((self.words, self.pairs)):
             distinct, place = np.unique(keys, return_inverse=True)
-            yield kind, distinct, np.bincount(place, train, len(distinct)).astype("<u4"), place
+            yield kind, distinct, np.bincount(place, train, len(distinct)).astype(np.int64), place
 
 
-def _halves(ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first 24 bits of 32-bit floats, which are right to one part in 65,000."""
-    rounded = ratio + np.uint32(0x80)
-    return (rounded >> np.uint32(16)).astype("<u2"), (rounded >> np.uint32(8)).astype(np.uint8)
+def _packed(counts: np.ndarray) -> bytes:
+    """``counts`` in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
 
 
-def _whole(high: np.ndarray, low: np.ndarray) -> np.ndarray:
-    return (high.astype("<u4") << np.uint32(16) | low.astype("<u4") << np.uint32(8)).view("<f4").astype(float)
+def _unpacked(column: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """The counts of all rows, behind one another; ``sizes`` says how many each row has."""
+    rows = [np.frombuffer(b, f"<u{len(b) // n}").astype(np.int64) for b, n in zip(column.to_pylist(), sizes.tolist()) if n]
+    return np.concatenate(rows) if rows else np.zeros(0, np.int64)
 
 
 def _bin(ratio: np.ndarray) -> np.ndarray:
@@ -110,18 +109,19 @@ def score_texts(
     def counted(table: pa.Table) -> Iterator[dict]:
         for kind, distinct, counts, _ in _Group.of(table, folds).keys():
             for bucket, at in by_bucket(distinct, buckets):
-                low, high = distinct[at].astype("<u4"), (distinct[at] >> np.uint64(32)).astype(HIGH_BITS[kind])
-                yield {"bucket": bucket, "kind": kind, "low": low.tobytes(), "high": high.tobytes(), "counts": counts[at].tobytes()}
+                low, high = distinct[at].astype("<u4"), (distinct[at] >> np.uint64(32)).astype("<u2")  # 48 bits besides the bucket
+                yield {"bucket": bucket, "kind": kind, "low": low.tobytes(), "high": high.tobytes(), "counts": _packed(counts[at])}
 
     def summed(table: pa.Table) -> Iterator[dict]:
         for kind in (0, 1):
             rows = table.filter(pa.array(table["kind"].to_numpy() == kind))
-            (low, sizes), (high, _), (counts, _) = (unpack(rows[c], k) for c, k in (("low", "<u4"), ("high", HIGH_BITS[kind]), ("counts", "<u4")))
+            (low, sizes), (high, _) = unpack(rows["low"], "<u4"), unpack(rows["high"], "<u2")
             distinct, place = np.unique(high.astype(np.uint64) << np.uint64(32) | low, return_inverse=True)
-            totals = np.bincount(place, counts, len(distinct)).astype("<u4")
+            totals = np.zeros(len(distinct), np.int64)
+            np.add.at(totals, place, _unpacked(rows["counts"], sizes))
             known = int((totals > 0).sum())
             for part, own in zip(rows["part"].to_pylist(), np.split(totals[place], np.cumsum(sizes)[:-1])):
-                yield {"part": part, "kind": kind, "counts": own.tobytes(), "known": known}
+                yield {"part": part, "kind": kind, "counts": _packed(own), "known": known}
                 known = 0  # one group is told, so that the sum over all groups is right
 
     def estimated(table: pa.Table, got: pa.Table) -> pa.Table:
@@ -130,7 +130,8 @@ def score_texts(
         for kind, distinct, _, place in group.keys():
             rows = got.filter(pa.array(got["kind"].to_numpy() == kind)).sort_by("bucket")
             totals = np.zeros(len(distinct))
-            totals[np.concatenate([at for _, at in by_bucket(distinct, buckets)])] = unpack(rows["counts"], "<u4")[0]
+            asked = [at for _, at in by_bucket(distinct, buckets)]
+            totals[np.concatenate(asked)] = _unpacked(rows["counts"], np.array([len(at) for at in asked]))
             found.append(totals[place])
             if kind == 0:
                 known = int(rows["known"].to_numpy().sum())
@@ -141,9 +142,8 @@ def score_texts(
         sizes = group.sizes - 1
         owner = np.repeat(np.arange(len(sizes)), sizes)
         kinds = np.where(previous > 0, np.log2(np.maximum(previous, 1)), 0).astype(np.uint8)
-        ratio = (pair / np.maximum(previous, 1) / (word + added)).astype("<f4").view("<u4")
+        ratio = (pair / np.maximum(previous, 1) / (word + added)).astype("<f4")
         order = np.lexsort((ratio, owner))  # the order of a text's tokens no longer matters, and sorted ratios compress well
-        high, low = _halves(ratio[order])
         left_out = ~group.held_out[owner] & (previous > 1)
         rest = ((pair - 1) / np.maximum(previous - 1, 1) / (word - 1 + added))[left_out]
         cells, weights = np.unique(kinds[left_out].astype(np.int64) * BINS + _bin(rest), return_counts=True)
@@ -155,7 +155,7 @@ def score_texts(
             pa.array(sizes),
             pa.array(np.bincount(owner, word > 0, len(sizes)).astype(np.int64)),
             pa.array(np.bincount(owner, np.log10(word + added), len(sizes))),
-            *(pa.array([v.tobytes() for v in np.split(values, edges)], pa.binary()) for values in (kinds[order], high, low)),
+            *(pa.array([v.tobytes() for v in np.split(values, edges)], pa.binary()) for values in (kinds[order], ratio[order])),
             pa.array([known, *first], pa.int64()),
             pa.array([cells.tolist(), *first], pa.list_(pa.int64())),
             pa.array([weights.tolist(), *first], pa.list_(pa.int64())),
@@ -163,7 +163,7 @@ def score_texts(
         return pa.Table.from_arrays(columns, names=estimates)
 
     key = docs.schema[id_column].dataType
-    kinds = "held_out boolean, n_tokens long, n_known long, base double, kinds binary, high binary, low binary, known long, cells array<long>, weights array<long>"
+    kinds = "held_out boolean, n_tokens long, n_known long, base double, kinds binary, ratios binary, known long, cells array<long>, weights array<long>"
     estimates = ["id", *(k.split()[0] for k in kinds.split(", "))]
     sent = send(dealt, counted, "kind int, low binary, high binary, counts binary")
     got = answer(sent, summed, "kind int, counts binary, known long")
@@ -184,7 +184,7 @@ def score_texts(
         for batch in batches:
             if batch.num_rows:
                 kinds, sizes = unpack(batch["kinds"], np.uint8)
-                weight, ratio = weights[kinds], _whole(unpack(batch["high"], "<u2")[0], unpack(batch["low"], np.uint8)[0])
+                weight, ratio = weights[kinds], unpack(batch["ratios"], "<f4")[0].astype(float)
                 gain = np.add.reduceat(np.log10(weight * ratio * scale + 1 - weight), np.cumsum(sizes) - sizes)
                 base = batch["base"].to_numpy() - batch["n_tokens"].to_numpy() * np.log10(scale)
                 columns = [batch[c] for c in ("id", "held_out", "n_tokens", "n_known")]
@@ -192,7 +192,7 @@ def score_texts(
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [id_column, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return texts.select("id", "held_out", "n_tokens", "n_known", "base", "kinds", "high", "low").mapInArrow(
+    return texts.select("id", "held_out", "n_tokens", "n_known", "base", "kinds", "ratios").mapInArrow(
         scored,
         f"`{id_column}` {key.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -37,6 +37,8 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     children by their tokens.
     """
     nodes = leaves.where("tokens > 0").withColumn("budget", F.lit(float(budget)))
+    for level, given in weights.items():  # a leaf that weighs nothing must not count as room of its parents
+        nodes = nodes.where(~F.col(level).isin([value for value, weight in given.items() if weight <= 0]))
     for depth, level in enumerate(levels):
         path, parent = levels[: depth + 1], levels[:depth]
         own = nodes.groupBy(path).agg((F.sum("tokens") * max_epochs).alias("most"), F.max("budget").alias("budget"))
@@ -61,6 +63,13 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     return nodes
 
 
+def _free(name: str, taken: list[str]) -> str:
+    """``name``, made longer until no column has it."""
+    while name.lower() in (t.lower() for t in taken):
+        name += "_"
+    return name
+
+
 def mix_sources(
     docs: DataFrame,
     levels: dict[str, Column],
@@ -80,15 +89,16 @@ def mix_sources(
     text.  Of its last epoch a leaf reads texts in seeded order until its
     budget is used up, so it exceeds it by less than the last of them.
     Texts without tokens are kept once.  Rows that repeat an id are read or
-    left out together.
+    left out together.  All columns stay as they are, but for an earlier
+    ``mix_epochs``, which is replaced.
     """
-    names = [f"mix_{n}" for n in levels]
+    names, plan_name = [_free(f"mix_{n}", docs.columns) for n in levels], _free("mix_plan", docs.columns)
     keys = [F.coalesce(v.cast("string"), F.lit("")).alias(n) for n, v in zip(names, levels.values())]
     n = (word_count(F.col(text_column)) if tokens is None else F.coalesce(tokens.cast("long"), F.lit(0))).alias("tokens")
     rows = store(docs.select(*keys, F.col(id_column).alias("id"), n), "mix-tokens")
     total = rows.agg(F.sum("tokens")).first()[0] or 0
     leaves = rows.groupBy(names).agg(F.sum("tokens").alias("tokens"))
-    budgets = leaf_budgets(leaves, names, {f"mix_{k}": w for k, w in weights.items()}, total * budget_share, max_epochs)
+    budgets = leaf_budgets(leaves, names, {n: weights[k] for n, k in zip(names, levels) if k in weights}, total * budget_share, max_epochs)
     epochs = F.floor(F.col("budget") / F.col("tokens") + 1e-9)
     rest = F.col("budget") - epochs * F.col("tokens")
     # What rounding leaves of a budget of whole epochs is no reason to read another text.
@@ -109,11 +119,11 @@ def mix_sources(
     reached = F.col("before") + F.sum("tokens").over(Window.partitionBy(names).orderBy("place"))
     ends = inner.withColumn("reached", reached).where("reached >= rest").groupBy(names).agg(F.min("place").alias("end"))
     # Written out, so that the planner knows its size before it decides how to join the texts.
-    plan = plan.join(ends, names, "left").select(*names, F.struct("epochs", "end").alias("mix_plan"))
+    plan = plan.join(ends, names, "left").select(*names, F.struct("epochs", "end").alias(plan_name))
     plan = store(plan, "mix-ends")
 
     kept = [docs[c] for c in docs.columns if c != "mix_epochs"]
-    whole, end = F.col("mix_plan.epochs"), F.col("mix_plan.end")
+    whole, end = F.col(plan_name)["epochs"], F.col(plan_name)["end"]
     once = F.xxhash64(F.lit(seed), whole, docs[id_column]) <= end
     empty = ~F.coalesce(docs[text_column], F.lit("")).rlike(WORD) if tokens is None else F.coalesce(tokens, F.lit(0)) == 0
     reads = F.when(empty, 1).otherwise(F.coalesce(whole, F.lit(0)) + F.when(once, 1).otherwise(0)).cast("int")

@@ -9,6 +9,7 @@ find identifiers that no form describes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,8 @@ PATTERNS = {
 NEXT_GROUP = r"(?<![,;:.!?])\x20(?=[A-Za-z]*+[0-9])"
 #: Words with digits, alone or in groups, can be identifiers that no form describes if they have four digits or more.
 IDENTIFIER = rf"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+(?:[0-9](?:[^0-9\x20\x09-\x0D]++|{NEXT_GROUP})*+){{4,}}+"
+#: Numbers that are added up together before they are put into one array.
+BLOCK = 256
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -62,28 +65,64 @@ def _holds(kind: str, text: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out only once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """For each number in the array ``values`` what ``step`` makes of 0 and all numbers before it.
+
+    Adding to an array copies it, so long ones are worked through in blocks.
+    """
+
+    def walk(block: Column, start: Column) -> Column:
+        first = F.struct(start.alias("now"), F.expr("cast(array() as array<int>)").alias("out"))
+        add = lambda done, x: F.struct(step(done["now"], x).alias("now"), F.concat(done["out"], F.array(done["now"])).alias("out"))
+        return F.aggregate(block, first, add, lambda done: done["out"])
+
+    def in_blocks(all_: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(all_) / BLOCK).cast("int")), lambda k: F.slice(all_, k * BLOCK + 1, F.lit(BLOCK)))
+        totals = lambda held: walk(F.transform(held, lambda b: F.aggregate(b, F.lit(0), step)), F.lit(0))
+        return _once(blocks, lambda held: F.flatten(F.zip_with(held, totals(held), walk)))
+
+    return _once(values, in_blocks)
+
+
 def _spans(text: Column, pattern: str) -> Column:
     """Array of ``start, end, value, before`` for every match; ``before`` is the text that leads up to it."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     nothing = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)")
 
-    def add(done: Column, match: Column) -> Column:
-        start = done["at"] + F.length(match["between"])
-        end = start + F.length(match["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), match["found"].alias("value"), F.right(match["between"], F.lit(64)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+    def span(match: Column, at: Column) -> Column:
+        start = at + F.length(match["between"])
+        end, before = start + F.length(match["found"]), F.right(match["between"], F.lit(64))
+        return F.struct(start.alias("start"), end.alias("end"), match["found"].alias("value"), before.alias("before"))
 
     pairs = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("between"))
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), nothing.alias("out")), add, lambda done: done["out"])
-    return F.when(text.rlike(pattern), walked).otherwise(nothing)
+    lengths = lambda held: F.transform(held, lambda m: F.length(m["between"]) + F.length(m["found"]))
+    placed = _once(pairs, lambda held: F.zip_with(held, _before(lengths(held), lambda a, b: a + b), span))
+    return F.when(text.rlike(pattern), placed).otherwise(nothing)
+
+
+def _covered(formed: Column) -> Column:
+    """For each character up to the last of the spans in ``formed`` whether one covers it."""
+
+    def part(span: Column, done: Column) -> Column:
+        gap = F.array_repeat(F.lit(False), F.greatest(F.lit(0), span["start"] - done))
+        return F.concat(gap, F.array_repeat(F.lit(True), F.greatest(F.lit(0), span["end"] - F.greatest(done, span["start"]))))
+
+    places = F.array_sort(F.transform(formed, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    reached = lambda held: _before(F.transform(held, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    return _once(places, lambda held: F.flatten(F.zip_with(held, reached(held), part)))
 
 
-def _outside(run: Column, formed: Column) -> Column:
-    """The identifiers that are left of ``run`` without the words that overlap spans in ``formed``."""
+def _outside(run: Column, covered: Column) -> Column:
+    """The identifiers that are left of ``run`` without the words that have ``covered`` characters."""
 
     def overlaps(start: Column, end: Column) -> Column:
-        return F.exists(formed, lambda s: (s["start"] < end) & (start < s["end"]))
+        return F.exists(F.slice(covered, start + 1, end - start), lambda c: c)
 
     def blank(word: Column) -> Column:
         taken = overlaps(run["start"] + word["start"], run["start"] + word["end"])
@@ -148,7 +187,8 @@ def _all_spans(docs: DataFrame, rules: ContextRules, id_column: str, text_column
     """The rows of :func:`formed_spans`, and ``row, found`` with the further identifiers of rows that have any."""
     rows = store(formed_spans(docs, id_column, text_column), "formed-spans")
     formed = F.flatten(F.array(*PATTERNS))
-    other = F.flatten(F.transform(F.flatten(F.transform("others", lambda o: _outside(o, formed))), _with_tail))
+    outside = _once(_covered(formed), lambda covered: F.flatten(F.transform("others", lambda o: _outside(o, covered))))
+    other = F.when(F.size("others") > 0, F.flatten(F.transform(outside, _with_tail)))
     word = F.lower(F.regexp_extract("span.before", r"([^\x20\x09-\x0D]+)[\x20\x09]+$", 1)).alias("word")
     seeds = rows.select(F.explode(formed).alias("span")).select(word, "span.value", F.lit(True).alias("seed"))
     others = rows.select("row", F.explode(other).alias("span")).select("row", "span.start", "span.end", word, "span.value")
@@ -191,8 +231,8 @@ def personal_data(docs: DataFrame, rules: ContextRules = ContextRules(), id_colu
 def mask_personal_data(docs: DataFrame, rules: ContextRules = ContextRules(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with every span of :func:`personal_data` replaced by its kind in brackets.
 
-    Where spans overlap, the first that begins counts, of these the longest.
-    Null texts stay null; all other columns stay as they are.
+    Where spans overlap, no character of any is left, and each kind is named.
+    Null texts stay null; all other columns stay as they are, whatever their names.
     """
     rows, found = _all_spans(docs, rules, id_column, text_column)
     kinds = {**{k: F.col(k) for k in PATTERNS}, "id": F.coalesce("found", F.expr("cast(array() as array<struct<start:int,end:int>>)"))}
@@ -201,12 +241,14 @@ def mask_personal_data(docs: DataFrame, rules: ContextRules = ContextRules(), id
     spans = store(spans.dropDuplicates(["row"]), "masked-spans")
     text, own = docs[text_column], _row(docs[id_column], F.coalesce(docs[text_column], F.lit("")))
 
-    def replace(done: Column, span: Column) -> Column:
-        parts = F.array(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.concat(F.lit("["), span["kind"], F.lit("]")))
-        step = F.struct((-span["minus_end"]).alias("at"), F.concat(done["out"], parts).alias("out"))
-        return F.when(span["start"] < done["at"], done).otherwise(step)
+    def masked(chars: Column) -> Column:
+        """What no span covers, and the kind of every span that covers more than those before it."""
+        cut = lambda start, end: F.when(end > start, F.array_join(F.slice(chars, start + 1, end - start), "")).otherwise("")
+        name = lambda s, done: F.when(-s["minus_end"] > done, F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
+        ends = F.transform(covered, lambda s: -s["minus_end"])
+        parts = F.zip_with(covered, _before(ends, lambda a, b: F.greatest(a, b)), lambda s, done: F.concat(cut(done, s["start"]), name(s, done)))
+        return F.concat(F.array_join(parts, ""), cut(F.array_max(ends), F.size(chars)))
 
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
-    masked = F.aggregate("masked_spans", start, replace, lambda d: F.concat(F.array_join(d["out"], ""), F.substring(text, d["at"] + 1, F.length(text))))
-    new = F.when(F.col("masked_spans").isNull(), text).otherwise(masked).alias(text_column)
+    covered = spans["masked_spans"]
+    new = F.when(covered.isNull(), text).otherwise(_once(F.split(text, ""), masked)).alias(text_column)
     return docs.join(spans, own == spans["row"], "left").select(*(new if c == text_column else docs[c] for c in docs.columns))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crawlwatch.llm.texts import map_slices, utf8
 from crawlwatch.operators.components import connected_components
-from crawlwatch.spark import cut_lineage
+from crawlwatch.spark import cut_lineage, store
 
 UPPER, LOWER = (bytes(range(a, a + 26)) for a in b"Aa")
 FOLD = bytes.maketrans(UPPER, LOWER)
@@ -163,6 +163,22 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle: int, distance: int, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """``docs`` with one row of each class of near-duplicates: the one with the smallest id."""
-    classes = near_duplicates(docs, shingle, distance, id_column, text_column)
-    return docs.join(classes.where(F.col(id_column) == F.col("component_id")).select(id_column), id_column, "left_semi")
+    """``docs`` with one row of each class of near-duplicates: the one with the smallest id.
+
+    Null ids come last.  Of rows that repeat both id and text one stays, as of
+    any other copies.  Null, empty and blank texts are one class, with all
+    texts whose fingerprint is close to zero.
+    """
+    mark = F.xxhash64(F.coalesce(docs[text_column], F.lit("")))
+    keyed = docs.select(F.struct(docs[id_column].alias("id"), mark.alias("mark")).alias("key"), docs[text_column].alias("text"))
+    prints = cut_lineage(fingerprints(keyed, shingle, "key", "text"))
+    nodes = cut_lineage(prints.select("bits").distinct().select(F.col("bits").alias("node"), "bits"))
+    found = connected_components(near_links(nodes, distance), "a", "b").withColumnRenamed("node", "bits")
+    rows = prints.groupBy("bits", "key").agg(F.count("*").alias("copies")).join(found, "bits", "left")
+    first = F.min(F.struct(F.col("key.id").isNull().alias("last"), "key.id", "key.mark", "copies")).alias("first")
+    kept = store(rows.groupBy(F.coalesce("component", "bits")).agg(first).select("first.*"), "kept-documents")
+
+    def chosen(some: DataFrame) -> DataFrame:
+        return docs.join(some, docs[id_column].eqNullSafe(some["id"]) & (mark == some["mark"]), "left_semi")
+
+    return chosen(kept.where("copies = 1")).union(chosen(kept.where("copies > 1")).dropDuplicates([id_column]))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -29,10 +30,20 @@ def test_near_duplicates(docs, nothing):
     got = by_id(simhash.near_duplicates(docs, 3, 3))
     assert {i: (int(r.fingerprint, 16), r.component_id) for i, r in got.items()} == {i: (prints[i], smallest[i]) for i in prints}
     kept = simhash.drop_near_duplicates(docs, 3, 3)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(smallest.values())
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(smallest.values()))
     assert simhash.near_duplicates(nothing, 3, 3).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    """Null and repeated ids: a lone text stays whatever its id, copies leave one row."""
+    rows = [(None, "a lone text without an id"), (None, "twice without an id"), (None, "twice without an id"), (4, "one id with two texts"),
+            (4, "quite another text under the same id"), (7, "the very same row"), (7, "the very same row"), (9, "shared words here"), (None, "shared words here")]
+    docs = spark.createDataFrame([(*r, "k") for r in rows], "doc_id long, text string, key string")
+    kept = simhash.drop_near_duplicates(docs, 3, 3)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted({t: (t, i) for i, t in reversed(rows)}.values())
+
+
 def test_links_survive_tiles(spark, monkeypatch):
     """One large group of near copies, cut into tiles: a chain that steps one bit at a time."""
     monkeypatch.setattr(simhash, "TILE", 8)
@@ -210,3 +221,63 @@ def test_pipeline_stages_keep_document_columns(spark, docs):
         assert out.dtypes == df.dtypes and 0 < n <= df.count()
         df = out
     assert corpus_pipeline.STAGES[-1][1](spark, df, "").count() == df.count()
+
+
+def test_masking_leaves_no_character_of_any_span(spark):
+    """Made-up addresses, a public test card and random digits, run together so that spans overlap."""
+    rnd = random.Random(7)
+    parts = ["10.0.0.1", "4111111111111111", "+49 30 1234567", "a@example.com", " ", ".", "-", "(", "é", "card", "12", "x "]
+    texts = ["10.0.0.0 4111111111111111 x", *("".join(rnd.choice(parts) for _ in range(rnd.randint(1, 60))) for _ in range(300))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'own' AS masked_spans")
+    spans = {r.doc_id: r.spans for r in personal_data.personal_data(df).collect()}
+    overlapping = 0
+    for r in personal_data.mask_personal_data(df).collect():
+        text, found = texts[r.doc_id], sorted((int(a), -int(b), k) for k, a, b in (s.split(":") for s in spans[r.doc_id].split(",") if s))
+        want, at = "", 0
+        for start, minus_end, kind in found:
+            overlapping += at > start
+            want += text[at:start] + (f"[{kind}]" if -minus_end > at else "")
+            at = max(at, -minus_end)
+        assert (r.text, r.masked_spans) == (want + text[at:], "own")
+    assert overlapping > 20
+
+
+def test_long_list_of_addresses_is_masked_in_time(spark):
+    text = " ".join(f"user{i}@example.com" for i in range(20_000))
+    masked = personal_data.mask_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert set(masked.text.split()) == {"[email]"}
+
+
+def plain_budgets(paths, tokens, weights, levels, budget, epochs):
+    """Budgets of leaves by recursion: children that are full give what they can't use to their siblings."""
+    if not levels:
+        return {(): budget}
+    room = lambda held: sum(tokens[p] for p in held if all(weights[n].get(v, 1.0) > 0 for n, v in zip(weights, p))) * epochs
+    held = {v: [p for p in paths if p[-len(levels)] == v] for v in {p[-len(levels)] for p in paths}}
+    held = {v: ps for v, ps in held.items() if room(ps) > 0}
+    weight, shares, open_, left = {v: weights[levels[0]].get(v, 1.0) for v in held}, {}, set(held), budget
+    while open_:
+        rate = left / sum(weight[v] for v in open_)
+        full = {v for v in open_ if rate * weight[v] >= room(held[v])}
+        shares |= {v: room(held[v]) if v in full else rate * weight[v] for v in (full or open_)}
+        left -= sum(room(held[v]) for v in full)
+        open_ = open_ - full if full else set()
+    return {(v, *rest): b for v in held for rest, b in plain_budgets(held[v], tokens, weights, levels[1:], shares[v], epochs).items()}
+
+
+def test_budgets_equal_a_plain_recursion(spark):
+    rnd = random.Random(2)
+    for _ in range(6):
+        tokens = {(a, b, c): rnd.randint(1, 1000) for a in "pq" for b in "rst" for c in "uvw" if rnd.random() < 0.8}
+        weights = {n: {v: rnd.choice([0.0, 0.5, 1.0, 3.0]) for v in values[1:]} for n, values in (("x", "pq"), ("y", "rst"), ("z", "uvw"))}
+        budget = rnd.uniform(0.2, 1.5) * sum(tokens.values())
+        leaves = spark.createDataFrame([(*p, n) for p, n in tokens.items()], "x string, y string, z string, tokens long")
+        got = {(r.x, r.y, r.z): r.budget for r in mixing.leaf_budgets(leaves, ["x", "y", "z"], weights, budget, 2).collect()}
+        want = plain_budgets(list(tokens), tokens, weights, ["x", "y", "z"], budget, 2)
+        assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 * budget for k in want)
+
+
+def test_mixing_keeps_columns_with_its_own_names(spark):
+    docs = spark.createDataFrame([(i, "a b c", "en", "own") for i in range(10)], "doc_id long, text string, mix_lang string, mix_plan string")
+    mixed = mixing.mix_sources(docs, {"lang": docs["mix_lang"]}, {"lang": {}})
+    assert mixed.drop("mix_epochs").exceptAll(docs).count() == 0 and mixed.count() == 10

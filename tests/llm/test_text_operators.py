@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -93,3 +94,9 @@ def test_language_model_base_and_held_out_gain(spark, docs, nothing):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     held_out = language_model.score_texts(spark.read.parquet(path)).where("held_out").selectExpr("sum(score) AS s", "sum(base_score) AS b").first()
     assert held_out.s > 0.9 * held_out.b
+
+
+def test_counts_beyond_32_bits_stay_exact():
+    parts = [np.array([1, 2**40 + 1, 0]), np.array([255]), np.array([], np.int64)]
+    column = pa.chunked_array([[language_model._packed(p) for p in parts]])
+    assert language_model._unpacked(column, np.array([3, 1, 0])).tolist() == [1, 2**40 + 1, 0, 255]
