@@ -7,9 +7,10 @@ active that day, from their stored buckets up to the end of the day (every
 rule that crosses sessions is per address, so other addresses cannot
 change).  Raw requests are read once for all days, so labelling a day reads
 its own traffic plus at most one bucket row per client and half hour of the
-active addresses' history.  Relabelled rows replace the earlier rows of the
-same address.  Each version of the table is written to its own folder; the
-newest complete folder is the table.
+active addresses' history.  Of these labels, a day appends only
+those that are new or have changed, marked with the day; a session that lost
+its label is appended as removed.  Nothing is rewritten: readers take the
+latest version of each session.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from crawlwatch.operators import classify as C
 from crawlwatch.operators import sessions as S
@@ -51,17 +53,30 @@ def label_day(
     )
 
 
-def upsert(standing: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``standing`` with the same session key.
+def latest_labels(versions: DataFrame) -> DataFrame:
+    """The standing table: the latest version of every session that still has a label."""
+    row = F.struct(*LABEL_COLUMNS, "removed")
+    newest = versions.groupBy(*S.KEY).agg(F.max_by(row, "as_of").alias("row"))
+    return newest.select("row.*").where("NOT removed").drop("removed")
 
-    Sessions of an updated address that are no longer in ``updates`` are
-    dropped too, since the address was relabelled as a whole.
+
+def changes(standing: DataFrame, updates: DataFrame, day: dt.date) -> DataFrame:
+    """The versions that make ``standing`` equal to ``updates`` for the addresses of both.
+
+    Equal rows give none.  Grouping takes null agents as equal, unlike a join.
     """
-    if standing is None:
-        return updates
-    touched = updates.select("ip").distinct()
-    kept = standing.join(touched, "ip", "left_anti")
-    return kept.unionByName(updates)
+    row = F.struct(*[c for c in LABEL_COLUMNS if c != "as_of"])
+    both = standing.select(*S.KEY, row.alias("old"), F.lit(None).cast(row_type(updates)).alias("new")).unionByName(
+        updates.select(*S.KEY, F.lit(None).cast(row_type(updates)).alias("old"), row.alias("new"))
+    )
+    pairs = both.groupBy(*S.KEY).agg(F.max("old").alias("old"), F.max("new").alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
+    changed = pairs.select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("removed"))
+    return changed.select("row.*", F.lit(day).alias("as_of"), "removed")
+
+
+def row_type(labels: DataFrame) -> StructType:
+    """The type of a label without its day."""
+    return StructType([StructField(c, labels.schema[c].dataType) for c in LABEL_COLUMNS if c != "as_of"])
 
 
 def run_daily_upsert(
@@ -75,24 +90,26 @@ def run_daily_upsert(
 ) -> DataFrame:
     """Apply the batches of ``days`` in order and return the standing table.
 
-    Bucket rollups are kept under ``table_dir/buckets/day=<day>`` and table
-    versions under ``table_dir/v<n>``.
+    Bucket rollups are kept under ``table_dir/buckets/day=<day>`` and each
+    day's changes under ``table_dir/labels/<day>``.
     """
-    standing = None
-    if days:  # one read of the requests serves all days
-        rollup = daily_buckets(requests, days, rules)
-        rollup.write.partitionBy("day").parquet(f"{table_dir}/buckets")
-        buckets = spark.read.schema(rollup.schema).parquet(f"{table_dir}/buckets")
-    for i, day in enumerate(days):
+    if not days:
+        return spark.createDataFrame([], label_schema(requests, owners, listings, rules))
+    rollup = daily_buckets(requests, days, rules)  # one read of the requests serves all days
+    rollup.write.partitionBy("day").parquet(f"{table_dir}/buckets")
+    buckets = spark.read.schema(rollup.schema).parquet(f"{table_dir}/buckets")
+    written: list[str] = []
+    for day in days:
         today = buckets.filter(F.col("day") == F.lit(day)).drop("day")
         stored = buckets.filter(F.col("day") <= F.lit(day)).drop("day")
-        updated = upsert(standing, label_day(stored, today, owners, listings, day, rules))
-        path = f"{table_dir}/v{i:05d}"
-        updated.write.parquet(path)
-        standing = spark.read.parquet(path)
-    if standing is None:
-        return spark.createDataFrame([], label_schema(requests, owners, listings, rules))
-    return standing
+        labels = label_day(stored, today, owners, listings, day, rules)
+        versions = spark.read.schema(schema).parquet(*written) if written else labels.limit(0).withColumn("removed", F.lit(False))
+        standing = latest_labels(versions.join(today.select("ip").distinct(), "ip", "left_semi"))
+        changed = changes(standing, labels, day)
+        schema = changed.schema
+        written.append(f"{table_dir}/labels/{day}")
+        changed.write.parquet(written[-1])
+    return latest_labels(spark.read.schema(schema).parquet(*written))
 
 
 def label_schema(requests: DataFrame, owners: DataFrame, listings: DataFrame, rules: Rules = DEFAULT_RULES):

@@ -8,7 +8,7 @@ import pytest
 from crawlwatch.operators import classify as C
 from crawlwatch.operators import sessions as S
 from crawlwatch.operators import signals as G
-from crawlwatch.plans.upsert import daily_buckets, run_daily_upsert
+from crawlwatch.plans.upsert import changes, daily_buckets, latest_labels, run_daily_upsert
 from crawlwatch.rules import DEFAULT_RULES as R
 from crawlwatch.rules import Rules
 
@@ -58,6 +58,22 @@ def test_replayed_days_equal_one_labelling(spark):
     labels = {r.ip: (r.label, tuple(r.reasons)) for r in got.collect()}
     assert labels["10.0.0.2"] == ("suspicious", ("multi_agent",))
     assert got.filter("ip = '10.0.0.1'").count() == 1
+    # Each day wrote what it changed: 10.0.0.1 and the first session of 10.0.0.2, then the rest of the night
+    # session and 10.0.0.3, then 10.0.0.4 and both sessions of 10.0.0.2, whose label now differs.
+    by_day = [sorted(r.ip[-1] for r in spark.read.parquet(f"{out}/labels/{day}").collect()) for day in days]
+    assert by_day == [["1", "2"], ["1", "3"], ["2", "2", "4"]]
+
+
+def test_only_differences_are_written(spark):
+    day = dt.date(2025, 3, 2)
+    label = lambda ip, agent, label, as_of=dt.date(2025, 3, 1): (ip, agent, 0, 60, 60, None, label, [], DAY1, DAY1, as_of)
+    schema = "ip string, agent string, session_number bigint, hits bigint, blank_hits bigint, as_name string, label string, reasons array<string>, start_ts timestamp_ntz, end_ts timestamp_ntz, as_of date"
+    old = spark.createDataFrame([label("a", None, "other"), label("b", "x", "other"), label("c", "x", "other")], schema)
+    new = spark.createDataFrame([label("a", None, "other", day), label("b", "x", "suspicious", day), label("d", "x", "other", day)], schema)
+    changed = changes(old, new, day)
+    assert sorted((r.ip, r.label, r.removed) for r in changed.collect()) == [("b", "suspicious", False), ("c", "other", True), ("d", "other", False)]
+    table = latest_labels(old.selectExpr("*", "false AS removed").union(changed))
+    assert sorted((r.ip, r.label) for r in table.collect()) == [("a", "other"), ("b", "suspicious"), ("d", "other")]
 
 
 def test_gap_that_does_not_divide_a_day_is_refused(spark):
