@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlwatch.operators import approx as A
+from crawlwatch.operators.address_blocks import heavy_address_blocks as address_blocks
 from crawlwatch.operators import blocklists as B
 from crawlwatch.operators import classify as C
 from crawlwatch.operators import deny_list as D
@@ -17,6 +18,7 @@ from crawlwatch.operators import groups as GR
 from crawlwatch.operators import models as M
 from crawlwatch.operators import owners as O
 from crawlwatch.operators import polling as PO
+from crawlwatch.operators import prefix_table as PT
 from crawlwatch.operators import profiles as P
 from crawlwatch.operators import quality as Q
 from crawlwatch.operators import sessions as S
@@ -313,6 +315,13 @@ def resolve_owners(spark: SparkSession, d: str, out_dir: str | None = None) -> D
     return resolved
 
 
+def smallest_prefix_table(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Write the shrunk routing-prefix table and return it as stored."""
+    out = out_dir or scratch_path(spark, "prefix-table")
+    PT.smallest_prefix_table(table(spark, d, "prefixes")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def as_traffic(spark: SparkSession, d: str) -> DataFrame:
     req = requests_table(spark, d)
     return P.as_traffic(req, O.resolve_owners(req, table(spark, d, "prefixes")))
@@ -329,6 +338,10 @@ def agent_rotation_all_traffic(spark: SparkSession, d: str) -> DataFrame:
     return P.agent_rotation_all_traffic(requests_table(spark, d), R)
 
 
+def heavy_address_blocks(spark: SparkSession, d: str) -> DataFrame:
+    return address_blocks(requests_table(spark, d))
+
+
 def robots_fetch_variants(spark: SparkSession, d: str) -> DataFrame:
     return P.robots_fetch_variants(requests_table(spark, d), R)
 
