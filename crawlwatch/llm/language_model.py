@@ -142,8 +142,10 @@ def score_texts(
         sizes = group.sizes - 1
         owner = np.repeat(np.arange(len(sizes)), sizes)
         kinds = np.where(previous > 0, np.log2(np.maximum(previous, 1)), 0).astype(np.uint8)
-        ratio = (pair / np.maximum(previous, 1) / (word + added)).astype("<f4")
+        ratio = (pair / np.maximum(previous, 1) / (word + added)).astype("<f4").view("<u4")
         order = np.lexsort((ratio, owner))  # the order of a text's tokens no longer matters, and sorted ratios compress well
+        ratio = ratio[order]
+        halves = (ratio >> np.uint32(16)).astype("<u2"), ratio.astype("<u2")  # apart, the first halves hardly change from one to the next
         left_out = ~group.held_out[owner] & (previous > 1)
         rest = ((pair - 1) / np.maximum(previous - 1, 1) / (word - 1 + added))[left_out]
         cells, weights = np.unique(kinds[left_out].astype(np.int64) * BINS + _bin(rest), return_counts=True)
@@ -155,7 +157,7 @@ def score_texts(
             pa.array(sizes),
             pa.array(np.bincount(owner, word > 0, len(sizes)).astype(np.int64)),
             pa.array(np.bincount(owner, np.log10(word + added), len(sizes))),
-            *(pa.array([v.tobytes() for v in np.split(values, edges)], pa.binary()) for values in (kinds[order], ratio[order])),
+            *(pa.array([v.tobytes() for v in np.split(values, edges)], pa.binary()) for values in (kinds[order], *halves)),
             pa.array([known, *first], pa.int64()),
             pa.array([cells.tolist(), *first], pa.list_(pa.int64())),
             pa.array([weights.tolist(), *first], pa.list_(pa.int64())),
@@ -163,7 +165,7 @@ def score_texts(
         return pa.Table.from_arrays(columns, names=estimates)
 
     key = docs.schema[id_column].dataType
-    kinds = "held_out boolean, n_tokens long, n_known long, base double, kinds binary, ratios binary, known long, cells array<long>, weights array<long>"
+    kinds = "held_out boolean, n_tokens long, n_known long, base double, kinds binary, high binary, low binary, known long, cells array<long>, weights array<long>"
     estimates = ["id", *(k.split()[0] for k in kinds.split(", "))]
     sent = send(dealt, counted, "kind int, low binary, high binary, counts binary")
     got = answer(sent, summed, "kind int, counts binary, known long")
@@ -184,7 +186,8 @@ def score_texts(
         for batch in batches:
             if batch.num_rows:
                 kinds, sizes = unpack(batch["kinds"], np.uint8)
-                weight, ratio = weights[kinds], unpack(batch["ratios"], "<f4")[0].astype(float)
+                high, low = (unpack(batch[c], "<u2")[0].astype("<u4") for c in ("high", "low"))
+                weight, ratio = weights[kinds], (high << np.uint32(16) | low).view("<f4").astype(float)
                 gain = np.add.reduceat(np.log10(weight * ratio * scale + 1 - weight), np.cumsum(sizes) - sizes)
                 base = batch["base"].to_numpy() - batch["n_tokens"].to_numpy() * np.log10(scale)
                 columns = [batch[c] for c in ("id", "held_out", "n_tokens", "n_known")]
@@ -192,7 +195,7 @@ def score_texts(
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     names = [id_column, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return texts.select("id", "held_out", "n_tokens", "n_known", "base", "kinds", "ratios").mapInArrow(
+    return texts.select("id", "held_out", "n_tokens", "n_known", "base", "kinds", "high", "low").mapInArrow(
         scored,
         f"`{id_column}` {key.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
