@@ -528,3 +528,57 @@ UNION ALL SELECT 'blacklistIps', {_line("zone", "ip")} FROM dnsbl
 UNION ALL SELECT 'honeypot', {_line("ip", quote_all=True)} FROM threat
 UNION ALL SELECT 'Suspicious Crawlers', {_line("ip", "agent", "as_name", "session_id")} FROM l WHERE label = 'suspicious'
 UNION ALL SELECT 'Other Crawlers', {_line("ip", "agent", "session_id")} FROM l WHERE label = 'other'"""
+
+# One row for each network and hour, quiet hours included; levels follow one another hour by hour.
+NETWORK_BURSTS_SQL = "WITH RECURSIVE " + RESOLVED_CTE + """,
+hits AS (
+  SELECT o.asn, o.as_name, epoch_us(r.ts) // 3600000000 AS hour, count(*) AS n
+  FROM requests r LEFT JOIN resolved o ON r.ip = o.ip GROUP BY ALL
+),
+grid AS (
+  SELECT dense_rank() OVER (ORDER BY asn, as_name) AS id, asn, as_name, hour
+  FROM (SELECT DISTINCT asn, as_name FROM hits), (SELECT unnest(range(min(hour), max(hour) + 1)) AS hour FROM hits)
+),
+hourly AS (
+  SELECT id, g.asn, g.as_name, g.hour, coalesce(n, 0) AS n,
+    avg(coalesce(n, 0)) OVER (PARTITION BY id) AS m, stddev_pop(coalesce(n, 0)) OVER (PARTITION BY id) AS s
+  FROM grid g LEFT JOIN hits h
+  ON g.asn IS NOT DISTINCT FROM h.asn AND g.as_name IS NOT DISTINCT FROM h.as_name AND g.hour = h.hour
+),
+levels AS (
+  SELECT id, hour, greatest(0, n - m - s / 2) AS level FROM hourly WHERE hour = (SELECT min(hour) FROM hits)
+  UNION ALL
+  SELECT h.id, h.hour, greatest(0, l.level + h.n - h.m - h.s / 2) FROM levels l JOIN hourly h ON h.id = l.id AND h.hour = l.hour + 1
+),
+runs AS (
+  SELECT h.*, level, count(*) FILTER (WHERE level = 0) OVER (PARTITION BY h.id ORDER BY h.hour) AS run
+  FROM hourly h JOIN levels l ON h.id = l.id AND h.hour = l.hour
+),
+bursts AS (
+  SELECT id, run, min(hour) AS first, min(hour) FILTER (WHERE level > 5 * s) AS alarm, arg_max(hour, (level, -hour)) AS peak
+  FROM runs WHERE level > 0 GROUP BY id, run
+)
+SELECT r.asn, r.as_name, make_timestamp(first * 3600000000), make_timestamp(alarm * 3600000000), make_timestamp(peak * 3600000000),
+  CAST(sum(r.n) AS BIGINT), any_value(r.m)
+FROM bursts b JOIN runs r ON b.id = r.id AND r.hour BETWEEN first AND peak
+WHERE alarm IS NOT NULL GROUP BY r.asn, r.as_name, first, alarm, peak"""
+
+UNLIKELY_WALKS_SQL = "WITH " + SESSIONS_CTE + r""",
+placed AS (
+  SELECT *, coalesce(regexp_extract(request, '^[^ ]* ([^ ?][^ ?/]*)', 1), '') AS section FROM nonmonitor
+),
+moves AS (
+  SELECT ip, agent, session_number, section AS b,
+    lag(section) OVER (PARTITION BY ip, agent, session_number ORDER BY ts, request NULLS FIRST) AS a
+  FROM placed
+),
+judged AS (
+  SELECT m.*, s.robots OR s.trap OR s.hits > 50 OR s.blank_hits > 50 AS is_candidate FROM moves m JOIN sessions s
+  ON m.ip = s.ip AND m.agent IS NOT DISTINCT FROM s.agent AND m.session_number = s.session_number WHERE a IS NOT NULL
+),
+ways AS (SELECT a, b, count(*) AS n FROM judged WHERE NOT is_candidate GROUP BY a, b),
+lefts AS (SELECT a, sum(n) AS n FROM ways GROUP BY a)
+SELECT ip, agent, session_number, count(*),
+  avg(-ln((coalesce(w.n, 0) + 1) / (coalesce(l.n, 0) + (SELECT count(DISTINCT section) FROM placed)))), any_value(is_candidate)
+FROM judged j LEFT JOIN ways w ON j.a = w.a AND j.b = w.b LEFT JOIN lefts l ON j.a = l.a
+GROUP BY ip, agent, session_number"""

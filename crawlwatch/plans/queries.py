@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crawlwatch.operators import approx as A
 from crawlwatch.operators.address_blocks import heavy_address_blocks as address_blocks
 from crawlwatch.operators import blocklists as B
+from crawlwatch.operators import bursts as BU
 from crawlwatch.operators import classify as C
 from crawlwatch.operators import deny_list as D
 from crawlwatch.operators import groups as GR
@@ -21,8 +22,10 @@ from crawlwatch.operators import polling as PO
 from crawlwatch.operators import prefix_table as PT
 from crawlwatch.operators import profiles as P
 from crawlwatch.operators import quality as Q
+from crawlwatch.operators import referer_spam as RS
 from crawlwatch.operators import sessions as S
 from crawlwatch.operators import signals as G
+from crawlwatch.operators import walks as W
 from crawlwatch.plans.tables import SHOP_RULES, requests_table, table
 from crawlwatch.plans.reports import report_line_counts, report_lines, write_crawler_reports
 from crawlwatch.sources import logs as L
@@ -152,6 +155,10 @@ def session_profiles(spark: SparkSession, d: str) -> DataFrame:
     return P.session_profiles(requests_table(spark, d), R)
 
 
+def unlikely_walks(spark: SparkSession, d: str) -> DataFrame:
+    return W.unlikely_walks(requests_table(spark, d), R)
+
+
 def session_gap_histogram(spark: SparkSession, d: str) -> DataFrame:
     return P.session_gap_histogram(requests_table(spark, d), R)
 
@@ -327,6 +334,11 @@ def as_traffic(spark: SparkSession, d: str) -> DataFrame:
     return P.as_traffic(req, O.resolve_owners(req, table(spark, d, "prefixes")))
 
 
+def network_bursts(spark: SparkSession, d: str) -> DataFrame:
+    req = requests_table(spark, d)
+    return BU.network_bursts(req, O.resolve_owners(req, table(spark, d, "prefixes")))
+
+
 def country_candidates(spark: SparkSession, d: str) -> DataFrame:
     cand = cut_lineage(_candidates(spark, d))  # read for the addresses and for the sessions
     return P.country_candidates(cand, O.resolve_owners(cand, table(spark, d, "prefixes")))
@@ -350,6 +362,10 @@ def referer_hosts(spark: SparkSession, d: str) -> DataFrame:
     return P.referer_hosts(requests_table(spark, d), R)
 
 
+def referer_spam(spark: SparkSession, d: str) -> DataFrame:
+    return RS.referer_spam(requests_table(spark, d), _candidates(spark, d), R)
+
+
 # Table checks ---------------------------------------------------------------------
 
 def prefix_validation(spark: SparkSession, d: str) -> DataFrame:

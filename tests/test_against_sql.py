@@ -90,6 +90,8 @@ MORE = {
     "threshold_curve": sql.THRESHOLD_CURVE_SQL,
     "unlisted_monitors": sql.UNLISTED_MONITORS_SQL,
     "deny_list": sql.DENY_LIST_SQL,
+    "network_bursts": sql.NETWORK_BURSTS_SQL,
+    "unlikely_walks": sql.UNLIKELY_WALKS_SQL,
     "crawler_reports_content": sql.CRAWLER_REPORTS_CONTENT_SQL,
     "cross_site_crawlers": plan_sql.CROSS_SITE_CRAWLERS_SQL,
 }
