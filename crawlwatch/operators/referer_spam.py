@@ -12,7 +12,7 @@ from crawlwatch.spark import cut_lineage, store
 #: The share of an address's score that comes from its pages; the rest is its own start.
 PASSED_ON = 0.85
 #: No score is further than this from the solution.
-ERROR = 1e-7
+ERROR = 5e-7
 
 
 def address_scores(links: DataFrame, crawlers: DataFrame) -> DataFrame:
@@ -26,25 +26,35 @@ def address_scores(links: DataFrame, crawlers: DataFrame) -> DataFrame:
     by 0.44, because all factors of the passing-on lie between 0 and 0.85.
     What a round still leaves open, divided by 0.15, bounds every score's
     error; rounds end once that is below ``ERROR``.
+
+    Addresses that share their start and all their pages share their score, so
+    one of them stands for all, with their number as its weight.
     """
     start = F.when(F.col("crawler"), 1 - PASSED_ON).otherwise(0.0)
-    marked = links.select("ip").distinct().join(crawlers.select("ip", F.lit(True).alias("crawler")).distinct(), "ip", "left")
-    state = cut_lineage(marked.select("ip", start.alias("start"), start.alias("score"), F.lit(0.0).alias("step")))
+    pages_of = F.struct(F.count("page"), F.bit_xor(F.xxhash64("page")), F.sum(F.xxhash64(F.lit(1), "page").cast("decimal(38,0)")))
+    held = links.groupBy("ip").agg(pages_of.alias("pages"))
+    marked = held.join(crawlers.select("ip", F.lit(True).alias("crawler")).distinct(), "ip", "left").select("ip", "pages", start.alias("start"))
+    marked = store(marked, "referred-addresses")
+    alike = store(marked.groupBy("pages", "start").agg(F.min("ip").alias("ip"), F.count(F.lit(1)).alias("alike")), "alike-addresses")
+    links = store(links.join(alike.select("ip", "alike"), "ip"), "alike-links")
+
+    state = alike.select("ip", "start", F.col("start").alias("score"), F.lit(0.0).alias("step"))
     middle, reach = 1 - PASSED_ON / 2, PASSED_ON / 2
-    carried, pace = 0.0, 1 / middle
-    share = reach / middle
+    carried, pace, share = 0.0, 1 / middle, reach / middle
     while True:
-        pages = links.join(state.select("ip", "score"), "ip").groupBy("page").agg(F.avg("score").alias("passed"))
+        page_score = F.sum(F.col("score") * F.col("alike")) / F.sum("alike")
+        pages = links.join(state.select("ip", "score"), "ip").groupBy("page").agg(page_score.alias("passed"))
         passed = links.join(pages, "page").groupBy("ip").agg(F.avg("passed").alias("passed"))
         open_ = F.col("start") + PASSED_ON * F.col("passed") - F.col("score")
         step = carried * F.col("step") + pace * open_
-        state = cut_lineage(
-            state.join(passed, "ip").select("ip", "start", (F.col("score") + step).alias("score"), step.alias("step"), F.abs(open_).alias("open"), F.col("score").alias("judged"))
-        )
+        judged = state.join(passed, "ip").select("ip", "start", F.col("score").alias("judged"), (F.col("score") + step).alias("score"), step.alias("step"), F.abs(open_).alias("open"))
+        state = store(judged, "address-scores")
         if (state.agg(F.max("open")).first()[0] or 0.0) <= (1 - PASSED_ON) * ERROR:
-            return state.select("ip", F.col("judged").alias("score"))
+            break
         following = 1 / (2 * middle / reach - share)
         carried, pace, share = following * share, 2 * following / reach, following
+    scores = alike.join(state.select("ip", "judged"), "ip").select("pages", "start", F.col("judged").alias("score"))
+    return marked.join(scores, ["pages", "start"]).select("ip", "score")
 
 
 def referer_spam(requests: DataFrame, candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

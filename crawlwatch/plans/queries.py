@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlwatch.operators import alike_walkers as AW
 from crawlwatch.operators import approx as A
 from crawlwatch.operators.address_blocks import heavy_address_blocks as address_blocks
 from crawlwatch.operators import blocklists as B
@@ -217,6 +218,10 @@ def unlisted_monitors(spark: SparkSession, d: str) -> DataFrame:
     return PO.unlisted_monitors(requests_table(spark, d), _candidates(spark, d), R)
 
 
+def alike_walkers(spark: SparkSession, d: str) -> DataFrame:
+    return AW.alike_walkers(L.parse_access_log(_log_lines(spark, d)), R)
+
+
 def cross_site_crawlers(spark: SparkSession, d: str) -> DataFrame:
     return P.cross_site_crawlers(L.parse_access_log(_log_lines(spark, d)), requests_table(spark, d), R)
 
