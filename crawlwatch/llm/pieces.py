@@ -1,9 +1,9 @@
 """SentencePiece BPE encoding by vectorised merge rounds, and decoding.
 
 The distinct words of many texts lie behind one another in flat numpy arrays
-of symbols.  Each round finds the best-ranked neighbouring pair of every word
-and merges it in all words at once, from the left; merged symbols are
-compacted away and finished words leave the arrays.
+of symbols.  Each round finds the best-ranked neighbouring pair of every word,
+or part of a long one, and merges it in all at once, from the left; merged
+symbols are compacted away and finished words leave the arrays.
 """
 
 from __future__ import annotations
@@ -59,6 +59,8 @@ class PieceEncoder:
                             self.eager[self.symbols[part]] = True
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ranks, self.pair_ids = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int64).reshape(-1, 2).T.copy()
+        inside = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
+        self.joined = np.array(sorted(self.symbols[a] * (self.other + 1) + self.symbols[b] for a, b in inside), np.int64)
         self.word = re.compile(self._long_runs(pieces) + f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.forget()
 
@@ -85,34 +87,45 @@ class PieceEncoder:
         found = (self.pair_keys[at] == keys) & (words[:-1] == words[1:])
         return np.where(found, self.pair_ranks[at], NO_RANK), self.pair_ids[at]
 
+    def _parts(self, symbols: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """The number of each character's part of a word.
+
+        No merge ever reaches over two neighbours that stand together in no
+        piece.  Words fall apart there, so that a long text without spaces is
+        many short parts that merge side by side.
+        """
+        together = np.isin(symbols[:-1] * (self.other + 1) + symbols[1:], self.joined) & (owner[:-1] == owner[1:])
+        return np.append(0, np.cumsum(~together))[: len(symbols)]
+
     def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``words``, behind one another, and how many each has."""
         chars = "".join(words)
         symbols = np.fromiter((self.symbols.get(c, self.other) for c in chars), np.int64, len(chars))
         places = np.arange(len(chars))  # where a symbol begins, to put finished words back in order
         owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
-        done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        part = self._parts(symbols, owner)
+        done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            ranks, merged = self._pairs(symbols, owner)
+            ranks, merged = self._pairs(symbols, part)
             ranks = np.append(ranks, NO_RANK)
-            heads = np.flatnonzero(np.diff(owner, prepend=-1))
-            lengths = np.diff(np.append(heads, len(owner)))
+            heads = np.flatnonzero(np.diff(part, prepend=-1))
+            lengths = np.diff(np.append(heads, len(part)))
             best = np.repeat(np.minimum.reduceat(ranks, heads), lengths)
             active = best < NO_RANK
-            done.append((places[~active], symbols[~active], owner[~active]))
+            done.append((places[~active], symbols[~active]))
             hit = np.flatnonzero(active & (ranks == best))
             # Of pairs that share a symbol, as in "aaa", the left one merges: every second of a run.
             breaks = np.diff(hit, prepend=-2) != 1
             hit = hit[(np.arange(len(hit)) - np.maximum.accumulate(np.where(breaks, np.arange(len(hit)), 0))) % 2 == 0]
-            single = self.eager[merged[hit]] & (np.diff(owner[hit], prepend=-1) == 0)
+            single = self.eager[merged[hit]] & (np.diff(part[hit], prepend=-1) == 0)
             hit = hit[~single]
             symbols[hit] = merged[hit]
             stay = active
             stay[hit + 1] = False
-            symbols, places, owner = symbols[stay], places[stay], owner[stay]
-        places, symbols, owner = (np.concatenate([d[i] for d in done]) if done else np.zeros(0, np.int64) for i in range(3))
+            symbols, places, part = symbols[stay], places[stay], part[stay]
+        places, symbols = (np.concatenate([d[i] for d in done]) if done else np.zeros(0, np.int64) for i in range(2))
         order = np.argsort(places)
-        return self._spell(symbols[order], places[order], owner[order], chars, len(words))
+        return self._spell(symbols[order], places[order], owner[places[order]], chars, len(words))
 
     def _spell(self, symbols: np.ndarray, places: np.ndarray, owner: np.ndarray, chars: str, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters that are no pieces by the ids of their bytes."""

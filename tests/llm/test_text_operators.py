@@ -4,7 +4,9 @@ import collections
 import hashlib
 import math
 import os
+import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -26,6 +28,16 @@ def by_id(df, key="doc_id"):
     return out
 
 
+def test_long_texts_without_spaces_encode_like_the_library():
+    # Made up: a million letters and digits, and characters that few pieces or none hold.
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(string.ascii_letters + string.digits, k=1_000_000)), "".join(chr(rng.randrange(0x4E00, 0x5200)) for _ in range(50_000))]
+    texts += ["".join(rng.choices("aeinst", k=n)) for n in (0, 1, 2, 3, 300)]
+    encoder = pieces.PieceEncoder(tokenizer_file("piece_bpe_32k.model"))
+    ids, ends = encoder.encode(texts)
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [[encoder.begin, *encoder.library.encode(t), encoder.end] for t in texts]
+
+
 def test_pieces_equal_the_library_and_decode_back(docs, nothing):
     model = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
