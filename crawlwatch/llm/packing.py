@@ -12,13 +12,17 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,10 +31,13 @@ from crawlwatch.llm.texts import WordNumbers, gathered, slices, utf8
 from crawlwatch.spark import store
 
 #: Words whose ids one task keeps for later texts.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 1_000_000
 #: A split pattern with this alternative makes a mark that follows a letter or digit a word of its own.
 PUNCTUATION = r"[^\s\p{L}\p{N}]+"
-MARK = re.compile(rb"(?<=[A-Za-z0-9])([.,])(?=[\x20\n])")
+#: A word that is put between others when many are encoded together.
+BETWEEN = "\x01"
+#: Words that are encoded together.
+TOGETHER = 100
 FOLD = bytes.maketrans(*(bytes(range(a, a + 26)) for a in b"Aa"))
 #: Pieces that one task packs at about.
 PART_PIECES = 1 << 14
@@ -42,10 +49,18 @@ MULTIPLIERS = range(1, 65)
 PLACED = ("sequence_id", "offset", "room", "gap")
 
 
+def _marks(special: str) -> re.Pattern[bytes]:
+    """ASCII marks between a Latin letter or digit and a blank, but none that ``special`` tokens hold."""
+    one = "[" + re.escape("".join(m for m in string.punctuation if m not in special)) + "]"
+    after = rf"(?:(?<=[A-Za-z0-9]{one})|(?<=\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]{one}))"
+    return re.compile(f"{one}{after}{one}*+(?=[\\x20\\n])".encode("latin-1"))
+
+
 class WordEncoder:
     """Ids of texts from a tokenizer that drops white space and so encodes every word on its own."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and the library would start threads for all
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -55,7 +70,10 @@ class WordEncoder:
         if self._ids(["a \t\n b"]) != [sum(self._ids(["a", "b"]), [])] or not (first.get("behavior") == "Removed" and first.get("invert")):
             raise ValueError("the tokenizer must leave white space out")
         self.lowers = '{"type":"Lowercase"}' in re.sub(r"\s", "", definition)
-        self.parts_marks = PUNCTUATION in first["pattern"].get("Regex", "").split("|")
+        self.marks = None
+        if PUNCTUATION in first["pattern"].get("Regex", "").split("|"):
+            self.marks = _marks("".join(t["content"] for t in json.loads(definition)["added_tokens"]))
+        self.between = self._ids([BETWEEN])[0]
         self.words = WordNumbers(KEPT_WORDS)
         self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
@@ -66,19 +84,43 @@ class WordEncoder:
         """``text`` with fewer different words but the same ids, if the tokenizer allows it."""
         if self.lowers and b"<" not in text:  # special tokens have a case
             text = text.translate(FOLD)
-        return MARK.sub(rb" \1", text) if self.parts_marks else text
+        return self.marks.sub(rb" \g<0>", text) if self.marks else text
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words``, behind one another, and how many each has.
+
+        Many words in one text take half the time of as many texts.  The word
+        between them shows where each ends, unless its id turns up elsewhere.
+        """
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        joined = self._ids([f" {BETWEEN} ".join([*g, ""]) for g in groups])
+        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for group, found in zip(groups, joined):
+            found = np.array(found, np.int32)
+            ends = np.flatnonzero(found == self.between[0])
+            if len(self.between) == 1 and len(ends) == len(group):
+                ids.append(np.delete(found, ends))
+                sizes.append(np.diff(ends, prepend=-1) - 1)
+            else:
+                alone = self._ids(group)
+                ids.append(np.fromiter(chain.from_iterable(alone), np.int32))
+                sizes.append(np.array([len(a) for a in alone], np.int64))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, behind one another, and how many each text has."""
-        words, counts, new = self.words.number([self._plain(t).split() for t in texts])
+        plain = pa.array([self._plain(t) for t in texts], pa.large_binary()).view(pa.large_string())
+        split = pc.ascii_split_whitespace(plain)
+        distinct = split.flatten().dictionary_encode()
+        numbers, _, new = self.words.number([distinct.dictionary.view(pa.large_binary()).to_pylist()])
+        words, ends = numbers[distinct.indices.to_numpy()], split.offsets.to_numpy()[1:]
         if self.words.forgot:
             self.ids, self.sizes = self.ids[:0], self.sizes[:0]
-        ids = self._ids([w.decode("utf-8", "replace") for w in new])
-        self.sizes = np.append(self.sizes, np.fromiter(map(len, ids), np.int64, len(ids)))
-        self.ids = np.append(self.ids, np.fromiter((i for each in ids for i in each), np.int32))
+        new = [w.decode("utf-8", "replace") for w in new]
+        new_ids, new_sizes = self._word_ids(new)
+        self.ids, self.sizes = np.append(self.ids, new_ids), np.append(self.sizes, new_sizes)
         sizes = np.append(0, np.cumsum(self.sizes[words]))
-        ends = np.cumsum(counts)
-        return gathered(self.ids, self.sizes, words), sizes[ends] - sizes[ends - counts]
+        return gathered(self.ids, self.sizes, words), np.diff(sizes[ends], prepend=0)
 
 
 @lru_cache(maxsize=2)

@@ -88,6 +88,18 @@ def test_special_strings_and_odd_spaces_encode_as_in_the_whole_text():
         packing.WordEncoder(tokenizer_file("byte_bpe_50k.json").decode())
 
 
+def test_marks_make_no_words_of_their_own():
+    definition = tokenizer_file("word_bpe_49k.json").decode()
+    library, encoder = Tokenizer.from_str(definition), packing.WordEncoder(definition)
+    # Made up: one word before many marks, and the character that parts words encoded together.
+    texts = [" ".join(f"{w}{m}" for m in ("", ".", ",$$$", "###", "%%%", "'", "…,", "|>", "×.")) + " end" for w in ("stone", "Stone", "café", "a×")]
+    texts += ["x \x01 y\x01. z", "", " \x0b\x1c "]
+    ids, sizes = encoder.encode([t.encode() for t in texts])
+    whole = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(whole, []) and sizes.tolist() == [len(w) for w in whole]
+    assert not {b"stone.", b"stone,$$$", b"stone###", "café%%%".encode(), b"stone'"} & set(encoder.words.numbers)
+
+
 def test_exchange_comes_close_to_the_bound(spark):
     rng = np.random.default_rng(8)
     sizes = np.minimum(4096, rng.lognormal(6, 1, 4000).astype(int) + 1)
