@@ -28,6 +28,8 @@ PATTERNS = {
 NEXT_GROUP = r"(?<![,;:.!?])\x20(?=[A-Za-z]*+[0-9])"
 #: Words with digits, alone or in groups, can be identifiers that no form describes if they have four digits or more.
 IDENTIFIER = rf"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+(?:[0-9](?:[^0-9\x20\x09-\x0D]++|{NEXT_GROUP})*+){{4,}}+"
+#: A text without an at sign and with fewer than four digits holds nothing that the patterns above match.
+POSSIBLE = r"@|[0-9](?:[^0-9]*+[0-9]){3}"
 #: Numbers that are added up together before they are put into one array.
 BLOCK = 256
 WORD = r"[^\x20\x09-\x0D]+"
@@ -251,4 +253,7 @@ def mask_personal_data(docs: DataFrame, rules: ContextRules = ContextRules(), id
 
     covered = spans["masked_spans"]
     new = F.when(covered.isNull(), text).otherwise(_once(F.split(text, ""), masked)).alias(text_column)
-    return docs.join(spans, own == spans["row"], "left").select(*(new if c == text_column else docs[c] for c in docs.columns))
+    # Texts are large, so only those that can hold personal data are joined.
+    possible = F.coalesce(text.rlike(POSSIBLE), F.lit(False))
+    joined = docs.where(possible).join(spans, own == spans["row"], "left")
+    return joined.select(*(new if c == text_column else docs[c] for c in docs.columns)).union(docs.where(~possible))

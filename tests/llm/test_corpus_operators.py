@@ -281,3 +281,14 @@ def test_mixing_keeps_columns_with_its_own_names(spark):
     docs = spark.createDataFrame([(i, "a b c", "en", "own") for i in range(10)], "doc_id long, text string, mix_lang string, mix_plan string")
     mixed = mixing.mix_sources(docs, {"lang": docs["mix_lang"]}, {"lang": {}})
     assert mixed.drop("mix_epochs").exceptAll(docs).count() == 0 and mixed.count() == 10
+
+
+def test_masking_joins_no_text_without_digits_or_at_signs(spark, monkeypatch):
+    # Made up: texts with an address, with a number and with neither.
+    rows = [(1, "meadow a@b.example"), (2, "client AB-1234"), (3, "green hills"), (4, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    joined, join = [], type(df).join
+    monkeypatch.setattr(type(df), "join", lambda self, *args, **kwargs: joined.append(self) or join(self, *args, **kwargs))
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(df).collect()}
+    assert masked == {1: "meadow [email]", 2: "client AB-1234", 3: "green hills", 4: None}
+    assert joined and not any(r.asDict().get(c) == "green hills" for d in joined for r in d.collect() for c in d.columns)
