@@ -33,6 +33,8 @@ from crawlwatch.spark import store
 
 #: Text whose links are counted together before they leave a task, in bytes.
 PART_BYTES = 4 << 20
+#: Words that are aligned together: the libraries' results take about a kilobyte a word until then.
+ALIGNED_WORDS = 8192
 #: Words whose alignment one task keeps for later texts.
 KEPT_WORDS = 400_000
 #: Texts in which not every single space begins a new word, and the spaces that do.
@@ -110,10 +112,12 @@ class Aligner:
         if self.words.forgot:
             self.forget()
         if new:
-            self._align(new)
+            aligned = [self._align(new[i : i + ALIGNED_WORDS]) for i in range(0, len(new), ALIGNED_WORDS)]
+            self.whole, self.counts, self.links = (np.concatenate([kept, *more]) for kept, *more in zip((self.whole, self.counts, self.links), *aligned))
         return words, counts
 
-    def _align(self, words: list[str]) -> None:
+    def _align(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keeps the groups of ``words`` and returns which are whole, their counts and their links."""
         a = [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
         b = self.b.encode(words, num_threads=1)
         whole = np.zeros(len(words), bool)
@@ -144,9 +148,7 @@ class Aligner:
         spelled = list(map(self.spelled.__getitem__, code[np.argsort(group, kind="stable")].tolist()))
         at = np.append(0, np.cumsum(a_sizes + b_sizes)).tolist()
         self.groups += [b"".join(spelled[i:j]) for i, j in zip(at, at[1:])]
-        self.whole = np.append(self.whole, whole)
-        self.counts = np.concatenate([self.counts, np.stack([a_sizes, b_sizes, n_groups, n_links], 1)])
-        self.links = np.append(self.links, links)
+        return whole, np.stack([a_sizes, b_sizes, n_groups, n_links], 1), links
 
 
 def _byte_characters() -> dict[str, int]:

@@ -66,6 +66,26 @@ def test_alignment_equals_the_plain_version(spark, docs, nothing, monkeypatch):
     assert alignment.align_tokens(df.where("text IS NULL"), *files).count() == 2
 
 
+def test_many_new_words_are_aligned_a_few_at_a_time(monkeypatch):
+    files = tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model")
+    texts = [" ".join(f"word{i * j} {i}-x" for i in range(40)) for j in range(3)] + ODD
+    whole = alignment.Aligner(*files)
+    words, counts = whole.number(texts)
+    monkeypatch.setattr(alignment, "ALIGNED_WORDS", 7)
+    parts, sizes = alignment.Aligner(*files), []
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return whole.a.encode_batch_fast(words, **options)
+
+    parts.a = Watched()
+    got_words, got_counts = parts.number(texts)
+    assert max(sizes) == 7 and sum(sizes) == len(whole.groups)
+    assert (got_words == words).all() and (got_counts == counts).all() and parts.groups == whole.groups
+    assert all((getattr(parts, n) == getattr(whole, n)).all() for n in ("whole", "counts", "links"))
+
+
 def test_gallop_finds_the_first_place():
     rng = np.random.default_rng(2)
     ends = np.unique(rng.integers(0, 5000, 900))
