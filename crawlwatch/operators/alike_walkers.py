@@ -6,8 +6,10 @@ requested.  No alike pair is missed, yet few pairs are compared:
 1. addresses with equal sets of paths are one walk;
 2. MinHash finds most alike walks and joins them into first groups;
 3. the rest must share one of its rarest paths.  Walks are keyed by each of
-   those, and pairs from different groups under one key are compared.  A key
-   with too many walks is split by the next path that a pair shares, as often as needed.
+   those, and pairs from different groups under one key are compared: first by
+   small sketches, which rule out nearly all unlike pairs on the spot, then
+   path by path.  A key with too many walks is split by the next path that a
+   pair shares, as often as needed.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from crawlwatch.spark import store
 
 #: MinHash bands, each of two hashes.
 BANDS = 8
-#: Walks under one key that are compared pair by pair; keys with more are split.
-COMPARED = 50
+#: Numbers of 64 bits in the sketch of a walk.
+SKETCH = 16
+#: Walks under one key whose sketches are compared pair by pair; keys with more are split.
+COMPARED = 1000
 
 
 def walked_paths(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -41,11 +45,22 @@ def _digest(*parts: Column | str) -> Column:
 
 def _truly_alike(pairs: DataFrame, paths: DataFrame) -> DataFrame:
     """``a, b`` of those pairs of walks that share enough paths, counted one by one."""
-    held = pairs.distinct().join(paths.select(F.col("id").alias("a"), "path", F.col("size").alias("size_a")), "a")
+    pairs = store(pairs.distinct(), "walk-pairs")  # its size is known then, and few pairs are sent to the paths
+    held = pairs.join(paths.select(F.col("id").alias("a"), "path", F.col("size").alias("size_a")), "a")
     shared = held.join(paths.select(F.col("id").alias("b"), "path", F.col("size").alias("size_b")), ["b", "path"])
     return shared.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("size_a") + F.col("size_b")).alias("sizes")).where("3 * n >= sizes").select("a", "b")
 
 
+def _sketches(paths: DataFrame) -> DataFrame:
+    """``id, held, s0, s1, ...``: how many ``paths`` a walk has, and bits of which each path flips one.
+
+    Two walks differ in at least as many paths as bits.
+    """
+    bits = paths.select("id", F.xxhash64(F.lit(-1), "path").alias("h")).selectExpr("id", f"pmod(h, {SKETCH}) AS word", "shiftleft(1L, int(shiftrightunsigned(h, 58))) AS bit")
+    words = [F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(F.lit(0).cast("long"))).alias(f"s{i}") for i in range(SKETCH)]
+    return bits.groupBy("id").agg(F.count(F.lit(1)).alias("held"), *words)
+
+
 def _likely_links(paths: DataFrame) -> DataFrame:
     """Links from MinHash: every walk of a bucket to the bucket's first one, if they are alike."""
     least = [F.min(F.xxhash64(F.lit(i), "path")).alias(f"h{i}") for i in range(2 * BANDS)]
@@ -68,6 +83,9 @@ def _remaining_links(paths: DataFrame, groups: DataFrame, compared: int) -> Data
     meet = F.explode(F.array(band, band + 1)).alias("band")
     starts = paths.where("at <= size - (size + 1) div 2 + 1").join(groups, "id")
     keyed = starts.select("id", "grp", "size", "at", "path", meet).withColumn("key", _digest("path", F.col("band").cast("string"))).drop("path", "band")
+    sketches, drawn = store(_sketches(paths), "walk-sketches"), ["held", *(f"s{i}" for i in range(SKETCH))]
+    differing = reduce(Column.__add__, (F.bit_count(F.col(f"s{i}_a").bitwiseXOR(F.col(f"s{i}_b"))) for i in range(SKETCH)))
+    can_be_alike = 3 * (F.col("held_a") + F.col("held_b") - differing) >= 2 * (F.col("size_a") + F.col("size_b"))
     links, pairs, k = [], [], 1
     while True:
         keyed = store(keyed, "walk-keys")
@@ -78,10 +96,10 @@ def _remaining_links(paths: DataFrame, groups: DataFrame, compared: int) -> Data
         open_ = store(keyed.join(keys.where("low < high").drop("low", "high"), "key"), "open-walk-keys")
         # All under a key share k paths.  Where that is enough for two of them, it is enough for each with the shortest.
         links.append(open_.where((F.col("size") + F.col("first.size") <= 3 * k) & (F.col("id") != F.col("first.id"))).select(F.col("first.id").alias("a"), F.col("id").alias("b")))
-        few = open_.where(F.col("n") <= compared)
-        a, b = (few.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "grp", "size", "at"))) for side in "ab")
+        few = open_.where(F.col("n") <= compared).join(sketches, "id")
+        a, b = (few.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "grp", "size", "at", *drawn))) for side in "ab")
         most = k + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-        met = a.join(b, "key").where((F.col("id_a") < F.col("id_b")) & (F.col("grp_a") != F.col("grp_b")) & (3 * most >= F.col("size_a") + F.col("size_b")))
+        met = a.join(b, "key").where((F.col("id_a") < F.col("id_b")) & (F.col("grp_a") != F.col("grp_b")) & (3 * most >= F.col("size_a") + F.col("size_b")) & can_be_alike)
         pairs.append(met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
         k += 1
         many = open_.where(F.col("n") > compared).select("key", "id", "grp", "size", F.col("at").alias("last"))

@@ -55,3 +55,16 @@ def test_split_keys_lose_no_link(spark, compared, monkeypatch):
     want = plain_groups(rows)
     assert {tuple(r) for r in alike_walkers(requests, compared=compared).collect()} == want and len({g for _, g, _, _ in want}) > 1
     assert alike_walkers(requests.limit(0)).count() == 0
+
+
+def test_unlike_walks_are_not_compared_path_by_path(spark, monkeypatch):
+    counted, exact = [], operator._truly_alike
+    monkeypatch.setattr(operator, "_truly_alike", lambda pairs, paths: counted.append(pairs.distinct().count()) or exact(pairs, paths))
+    # Made up: walks over the same few pages, of which hardly two are alike, and two that are.
+    rng = random.Random(3)
+    walks = [rng.sample(range(90), 20) for _ in range(45)]
+    walks.append(walks[0][:14])
+    rows = [(f"10.0.0.{i}", None, f"GET /{p} HTTP/1.1") for i, walk in enumerate(walks) for p in walk]
+    got = {tuple(r) for r in alike_walkers(spark.createDataFrame(rows, "ip string, agent string, request string")).collect()}
+    assert got == plain_groups(rows) and ("10.0.0.45", "10.0.0.0", 2, 14) in got
+    assert len(counted) == 2 and counted[1] < 45  # the first count is of likely pairs, at most eight a walk
