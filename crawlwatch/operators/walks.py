@@ -46,7 +46,8 @@ def unlikely_walks(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     visits = drop_monitors(requests, rules).groupBy(*CLIENT, "ts", "request").agg(F.count(F.lit(1)).alias("k"))
     visits = store(visits.withColumn("section", section("request")), "visited-sections")
     sessions = session_buckets(requests, rules).select(*CLIENT, "_bucket", "session_number", is_candidate(rules).alias("is_candidate"))
-    steps = store(_steps(visits, sessions, rules), "section-steps")
+    # Small as files, the buckets are too many in memory for a copy in every task.
+    steps = store(_steps(visits, sessions.hint("shuffle_hash"), rules), "section-steps")
     sections = visits.select(F.count_distinct("section")).first()[0]
 
     ways = steps.groupBy("a", "b").agg(F.coalesce(F.sum(F.when(~F.col("is_candidate"), F.col("n"))), F.lit(0)).alias("taken"))

@@ -17,7 +17,8 @@ _PAGE_REQUEST = r"^GET ([^ ]+) [^ ]+\z"
 def visitor_requests(requests: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Requests with their ``session_number``, without monitors and without every session that a crawler rule flags."""
     kept = session_buckets(requests, rules).filter(~is_candidate(rules)).select("ip", "agent", "_bucket", "session_number")
-    return join_buckets(requests, kept, rules)
+    # Most buckets are kept.  Their files are small, but in memory they are too many for a copy in every task.
+    return join_buckets(requests, kept.hint("shuffle_hash"), rules)
 
 
 def page_views(visits: DataFrame) -> DataFrame:

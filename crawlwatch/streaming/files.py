@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crawlwatch.plans.ingest import parse_and_split, read_ingested, rejects_of, requests_of
+from crawlwatch.plans.ingest import parse_and_split, read_ingested, rejects_of, requests_of, write_kinds
 from crawlwatch.sources import logs as L
 
 
@@ -39,7 +39,7 @@ def ingest_new_files(spark: SparkSession, inbox: str, tables_dir: str, files_per
         if _committed(spark, batch_dir):
             return
         out = f"{batch_dir}/attempt={uuid.uuid4().hex}"
-        parse_and_split(L.read_logs(spark, paths)).write.partitionBy("kind").parquet(out)
+        write_kinds(parse_and_split(L.read_logs(spark, paths)), out)
 
     q = (
         listing.writeStream.foreachBatch(each)

@@ -222,6 +222,29 @@ def test_ingest_of_only_good_or_only_bad_lines(spark, lines, good, bad):
     assert ingest.ingested_rejects(spark, out).count() == bad
 
 
+def test_ingest_writes_lines_as_they_come(spark, tmp_path):
+    from crawlwatch.plans import ingest
+
+    out = str(tmp_path)
+
+    def source(_):
+        import pathlib
+
+        import pandas as pd
+
+        # Made up: 80 MB of good lines, then one that says whether a file was begun before all were read.
+        line = GOOD.replace("/a", "/" + "a" * 10_000)
+        for _ in range(40):
+            yield pd.DataFrame({"file_name": "a.log", "line_no": range(200), "value": line})
+        begun = any(pathlib.Path(out).rglob("*.parquet"))
+        yield pd.DataFrame({"file_name": ["a.log"], "line_no": [200], "value": [f"begun: {begun}"]})
+
+    lines = spark.range(1, numPartitions=1).mapInPandas(source, "file_name string, line_no long, value string")
+    ingest.write_ingest(lines, out)
+    assert [r.value for r in ingest.ingested_rejects(spark, out).collect()] == ["begun: True"]
+    assert ingest.ingested_requests(spark, out).count() == 8000
+
+
 def test_log_files_that_readers_pass_over_raise(spark):
     with pytest.raises(ValueError, match="begin with"):
         L.read_logs(spark, _folder_of([GOOD], "_web-access.log"))

@@ -18,6 +18,12 @@ def test_page_views_match_sql(spark, scale):
     assert_same(got, duck(d), sql.VISITOR_TRAFFIC_SQL)
 
 
+def test_kept_sessions_are_not_copied_into_every_task(spark, capsys):
+    visitors.visitor_requests(Q.parse_access_log(spark, os.path.join(data_root(), "sf0.001"))).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_clusters_are_tight_and_gather_candidates(spark):
     rows = Q.session_clusters_profile(spark, os.path.join(data_root(), "sf0.01")).toPandas()
     x = np.column_stack([np.log1p(rows[["hits", "duration_s", "distinct_requests"]]), rows[["blank_share", "error_share"]]])
