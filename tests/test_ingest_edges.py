@@ -232,16 +232,22 @@ def test_ingest_writes_lines_as_they_come(spark, tmp_path):
 
         import pandas as pd
 
-        # Made up: 80 MB of good lines, then one that says whether a file was begun before all were read.
-        line = GOOD.replace("/a", "/" + "a" * 10_000)
+        # Made up: a bad line, 80 MB of good ones, then one that says whether many were written before all were read.
+        yield pd.DataFrame({"file_name": ["a.log"], "line_no": [0], "value": ["garbage"]})
         for _ in range(40):
-            yield pd.DataFrame({"file_name": "a.log", "line_no": range(200), "value": line})
-        begun = any(pathlib.Path(out).rglob("*.parquet"))
-        yield pd.DataFrame({"file_name": ["a.log"], "line_no": [200], "value": [f"begun: {begun}"]})
+            values = [GOOD.replace("/a", "/" + os.urandom(5000).hex()) for _ in range(200)]
+            yield pd.DataFrame({"file_name": "a.log", "line_no": range(200), "value": values})
+        written = sum(p.stat().st_size for p in pathlib.Path(out).rglob("*.parquet")) > 1_000_000
+        yield pd.DataFrame({"file_name": ["a.log"], "line_no": [200], "value": [f"written: {written}"]})
 
     lines = spark.range(1, numPartitions=1).mapInPandas(source, "file_name string, line_no long, value string")
-    ingest.write_ingest(lines, out)
-    assert [r.value for r in ingest.ingested_rejects(spark, out).collect()] == ["begun: True"]
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("parquet.block.size", "1000000")  # so that files grow while they are written
+    try:
+        ingest.write_ingest(lines, out)
+    finally:
+        conf.unset("parquet.block.size")
+    assert sorted(r.value for r in ingest.ingested_rejects(spark, out).collect()) == ["garbage", "written: True"]
     assert ingest.ingested_requests(spark, out).count() == 8000
 
 
